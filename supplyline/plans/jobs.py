@@ -11,8 +11,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import filters, metrics, quality, staging
+from ..functions.expressions import month_label
+from ..operators import analysis, filters, metrics, quality, sketches, staging, windows
 from .models import Models
 
 # Date range and statuses of the sample dashboard filter.
@@ -130,3 +132,136 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def latest_order_versions(spark: SparkSession, folder: str) -> DataFrame:
     return staging.latest_order_versions(Models(spark, folder).raw("orders", with_position=True))
 
+
+
+# Further analyses -----------------------------------------------------------
+
+
+def order_payment_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.order_payment_totals(Models(spark, folder).stg_payments)
+
+
+def orders_without_payment(spark: SparkSession, folder: str) -> DataFrame:
+    m = Models(spark, folder)
+    return analysis.orders_without_payment(m.stg_orders, m.stg_payments)
+
+
+def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
+    m = Models(spark, folder)
+    return analysis.orphan_payments(m.stg_orders, m.stg_payments)
+
+
+def payment_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.payment_type_summary(Models(spark, folder).stg_payments)
+
+
+def late_rate_by_payment_type(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.late_rate_by_payment_type(Models(spark, folder).fulfillment)
+
+
+def delay_severity_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.delay_severity_by_month(Models(spark, folder).delays)
+
+
+def delivery_gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.delivery_gap_histogram(Models(spark, folder).stg_orders)
+
+
+def order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.order_status_counts(latest_order_versions(spark, folder))
+
+
+def customer_late_history(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.customer_late_history(Models(spark, folder).stg_orders)
+
+
+def seller_delay_rates(spark: SparkSession, folder: str) -> DataFrame:
+    m = Models(spark, folder)
+    return analysis.seller_delay_rates(m.raw("items"), m.stg_orders)
+
+
+def order_item_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.order_item_summary(Models(spark, folder).raw("items"))
+
+
+def fraud_signals_by_email_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.fraud_signals_by_email_domain(Models(spark, folder).stg_fraud)
+
+
+def fraud_signals_by_card_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.fraud_signals_by_card_category(Models(spark, folder).raw("fraud"))
+
+
+def fraud_trend_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.fraud_trend_weekly(Models(spark, folder).raw("fraud"))
+
+
+def _delivered_leads(spark: SparkSession, folder: str) -> DataFrame:
+    rows = Models(spark, folder).stg_orders.filter(
+        F.col("order_date").isNotNull() & F.col("delivered_date").isNotNull()
+    )
+    return rows.select(month_label("order_date").alias("month"), analysis.lead_days().alias("lead_days"))
+
+
+def delivery_lead_time_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order month: delivered rows, mean, exact median and maximum lead time in days."""
+    leads = _delivered_leads(spark, folder)
+    basic = leads.groupBy("month").agg(
+        F.count(F.lit(1)).alias("delivered_rows"),
+        F.avg("lead_days").alias("mean_lead_days"),
+        F.max("lead_days").alias("max_lead_days"),
+    )
+    med = sketches.exact_median_by(leads, ["month"], "lead_days").withColumnRenamed("median", "median_lead_days")
+    return basic.join(med, "month", "inner").select(
+        "month", "delivered_rows", "mean_lead_days", "median_lead_days", "max_lead_days"
+    )
+
+
+def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    q = sketches.approx_quantiles_by(
+        _delivered_leads(spark, folder), ["month"], "lead_days", [0.5, 0.9, 0.99],
+        ["p50_lead_days", "p90_lead_days", "p99_lead_days"],
+    )
+    return q.withColumnRenamed("n", "delivered_rows")
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    rows = Models(spark, folder).stg_orders.filter(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    )
+    d = sketches.approx_distinct_by(rows.withColumn("month", month_label("order_date")), ["month"], "customer_id")
+    return d.select("month", F.col("rows").alias("order_rows"), F.col("approx_distinct").alias("approx_customers"))
+
+
+def approx_amount_quantiles_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    tx = analysis.keyed_transactions(Models(spark, folder).raw("fraud")).withColumnRenamed(
+        "ProductCD", "product_code"
+    )
+    return sketches.approx_quantiles_by(
+        tx, ["product_code"], "TransactionAmt", [0.25, 0.5, 0.75, 0.95],
+        ["p25_amount", "p50_amount", "p75_amount", "p95_amount"],
+    )
+
+
+def heavy_hitter_cards(spark: SparkSession, folder: str) -> DataFrame:
+    tx = analysis.keyed_transactions(Models(spark, folder).raw("fraud"))
+    return sketches.heavy_hitters(tx, "card1", k=20)
+
+
+def stratified_transaction_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """About 1% of product W and 5% of every other product (NULL included), seed 42."""
+    raw = Models(spark, folder).raw("fraud", with_position=True)
+    keyed = raw.filter(F.col("TransactionID").isNotNull())
+    return sketches.stratified_sample(keyed, "ProductCD", {"W": 0.01}, default=0.05, seed=42)
+
+
+def card_velocity_24h(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.card_velocity_24h(Models(spark, folder).raw("fraud"))
+
+
+def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.customer_order_gaps(Models(spark, folder).stg_orders)
+
+
+def rolling_late_share_7d(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.rolling_late_share_7d(Models(spark, folder).fulfillment)
