@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import month_label
 from ..operators import analysis, filters, metrics, quality, sketches, staging, windows
+from ..session import shared_dir
+from . import pipeline
 from .models import Models
 
 # Date range and statuses of the sample dashboard filter.
@@ -265,3 +267,27 @@ def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_late_share_7d(spark: SparkSession, folder: str) -> DataFrame:
     return windows.rolling_late_share_7d(Models(spark, folder).fulfillment)
+
+
+# Loading and publishing -------------------------------------------------------
+
+
+def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the six raw tables of ``folder`` into tables ``raw_{name}``; rows written per table."""
+    m = Models(spark, folder)
+    datasets = {name: m.raw(name) for name in pipeline.SOURCE_NAMES}
+    return pipeline.load_raw_tables(spark, datasets, shared_dir(spark, "warehouse"))
+
+
+def refresh_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw tables of ``folder``, then re-create the six model views over them."""
+    load_raw_tables(spark, folder)
+    return pipeline.refresh_views(spark)
+
+
+def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the three marts of ``folder`` as tables in schema ``staging``."""
+    m = Models(spark, folder)
+    frames = {"mart_order_fulfillment": m.fulfillment, "mart_shipment_delays": m.mart_shipment_delays,
+              "mart_fraud_signals": m.mart_fraud_signals}
+    return pipeline.publish_marts(spark, frames, shared_dir(spark, "serving"))
