@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+def observed_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``df`` with a row-count observation that is filled when an action runs on it."""
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
 def parquet_sink(df: DataFrame, root: str, name: str) -> int:
     """Write ``df`` as the Parquet dataset ``{root}/{name}/``, replacing it; return rows written."""
-    counted, obs = _observed(df, f"parquet_{name}")
+    counted, obs = observed_count(df, f"parquet_{name}")
     counted.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
     return int(obs.get["rows"])
 
@@ -45,7 +46,7 @@ def table_sink(df: DataFrame, table: str, path: str | None = None, bucket_by: tu
     With ``path`` the table's files live there (an external table), which is
     how a shared warehouse folder is used on a cluster.
     """
-    counted, obs = _observed(df, f"table_{table}")
+    counted, obs = observed_count(df, f"table_{table}")
     writer = counted.write.mode("overwrite").format("parquet")
     if path:
         writer = writer.option("path", path)
@@ -66,7 +67,7 @@ def jdbc_sink(df: DataFrame, url: str, table: str, properties: Mapping[str, str]
 
     ``num_partitions`` bounds the concurrent connections to the database.
     """
-    counted, obs = _observed(df, f"jdbc_{table}")
+    counted, obs = observed_count(df, f"jdbc_{table}")
     out = counted.coalesce(num_partitions) if num_partitions else counted
     out.write.jdbc(url, table, mode="overwrite", properties=dict(properties or {}))
     return int(obs.get["rows"])
