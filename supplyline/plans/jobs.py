@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.expressions import month_label
-from ..operators import analysis, filters, metrics, quality, sketches, staging, windows
+from ..models import delivery, fraud, segments
+from ..operators import analysis, filters, graph, metrics, quality, sketches, staging, windows
+from ..sources import sinks
 from ..session import shared_dir
 from . import pipeline
 from .models import Models
@@ -291,3 +293,37 @@ def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
     frames = {"mart_order_fulfillment": m.fulfillment, "mart_shipment_delays": m.mart_shipment_delays,
               "mart_fraud_signals": m.mart_fraud_signals}
     return pipeline.publish_marts(spark, frames, shared_dir(spark, "serving"))
+
+
+# Quarantine, graph and models ------------------------------------------------
+
+
+def quarantine_invalid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Split raw orders into a clean staged table and a quarantine table with reasons; return the latter."""
+    clean, rejected = staging.split_valid_orders(Models(spark, folder).raw("orders"))
+    root = shared_dir(spark, "quarantine")
+    sinks.table_sink(clean, "clean_orders", path=f"{root}/clean_orders")
+    sinks.table_sink(rejected, "quarantined_orders", path=f"{root}/quarantined_orders")
+    spark.catalog.refreshTable("quarantined_orders")
+    return spark.table("quarantined_orders")
+
+
+def card_email_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.card_email_components(Models(spark, folder).raw("fraud"))
+
+
+def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores for the held-out period from a model trained on earlier transactions."""
+    return fraud.fraud_classifier(Models(spark, folder).raw("fraud"), shared_dir(spark, "fraud-model"))
+
+
+def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Late scores for orders from the holdout date on, from a model trained on earlier orders."""
+    m = Models(spark, folder)
+    latest = staging.latest_order_versions(m.raw("orders", with_position=True))
+    return delivery.late_delivery_classifier(latest, m.raw("orders"), m.raw("items"), m.stg_payments,
+                                             shared_dir(spark, "delivery-model"))
+
+
+def transaction_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.transaction_segments(Models(spark, folder).raw("fraud"), shared_dir(spark, "segments-model"))
