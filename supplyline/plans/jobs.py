@@ -18,7 +18,7 @@ from ..models import delivery, fraud, segments
 from ..operators import analysis, filters, graph, metrics, quality, sketches, staging, windows
 from ..sources import sinks
 from ..session import shared_dir
-from . import pipeline
+from . import dashboard, pipeline
 from .models import Models
 
 # Date range and statuses of the sample dashboard filter.
@@ -327,3 +327,10 @@ def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.transaction_segments(Models(spark, folder).raw("fraud"), shared_dir(spark, "segments-model"))
+
+
+def dashboard_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every figure of one dashboard refresh with the sample filter, as long-format rows."""
+    m = Models(spark, folder)
+    figs = dashboard.dashboard_figures(m.fulfillment, m.delays, m.signals, **SAMPLE_FILTER)
+    return dashboard.figures_long(figs, figs["kpis"])
