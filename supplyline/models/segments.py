@@ -13,6 +13,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.expressions import fraud_flag
+
 SEGMENT_FEATURES = ["log_amount", "hour_sin", "hour_cos", "log_c1", "log_c2", "log_d1"]
 
 
@@ -52,16 +54,14 @@ def transaction_segments(raw_fraud: DataFrame, model_path: str, k: int = 5) -> D
         F.col("segment").cast("int").alias("segment"),
         F.col("TransactionAmt").alias("transaction_amount"),
         F.col("ProductCD").alias("product_code"),
+        fraud_flag("isFraud").alias("is_fraud"),
     )
 
 
-def segment_profile(assigned: DataFrame, raw_fraud: DataFrame) -> DataFrame:
-    """Per segment: transactions, mean amount and fraud rate."""
-    labels = raw_fraud.filter(F.col("TransactionID").isNotNull()).select(
-        F.col("TransactionID").alias("transaction_id"), F.col("isFraud")
-    )
-    return assigned.join(labels, "transaction_id", "left").groupBy("segment").agg(
+def segment_profile(assigned: DataFrame) -> DataFrame:
+    """Per segment: transactions, mean amount and share flagged as fraud."""
+    return assigned.groupBy("segment").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.avg("transaction_amount").alias("mean_amount"),
-        F.avg(F.col("isFraud").cast("double")).alias("fraud_rate"),
+        F.avg(F.col("is_fraud").cast("double")).alias("fraud_rate"),
     )

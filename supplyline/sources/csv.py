@@ -33,6 +33,8 @@ def csv_options(multi_line: bool = False) -> dict[str, str]:
         "mode": "PERMISSIVE",
         "inferSchema": "false",
         "enforceSchema": "false",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
     }
 
 
@@ -120,6 +122,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
     return path
