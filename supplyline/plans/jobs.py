@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.expressions import month_label
+from ..functions import expressions
 from ..models import delivery, fraud, segments
-from ..operators import analysis, filters, graph, metrics, quality, sketches, staging, windows
+from ..operators import analysis, filters, graph, marts, metrics, quality, sketches, staging, windows
 from ..sources import sinks
 from ..session import shared_dir
 from . import dashboard, pipeline
@@ -204,7 +204,8 @@ def _delivered_leads(spark: SparkSession, folder: str) -> DataFrame:
     rows = Models(spark, folder).stg_orders.filter(
         F.col("order_date").isNotNull() & F.col("delivered_date").isNotNull()
     )
-    return rows.select(month_label("order_date").alias("month"), analysis.lead_days().alias("lead_days"))
+    return rows.select(expressions.month_label("order_date").alias("month"),
+                       analysis.lead_days().alias("lead_days"))
 
 
 def delivery_lead_time_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,7 +234,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> Data
     rows = Models(spark, folder).stg_orders.filter(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     )
-    d = sketches.approx_distinct_by(rows.withColumn("month", month_label("order_date")), ["month"], "customer_id")
+    d = sketches.approx_distinct_by(rows.withColumn("month", expressions.month_label("order_date")), ["month"], "customer_id")
     return d.select("month", F.col("rows").alias("order_rows"), F.col("approx_distinct").alias("approx_customers"))
 
 
@@ -334,3 +335,174 @@ def dashboard_figures(spark: SparkSession, folder: str) -> DataFrame:
     m = Models(spark, folder)
     figs = dashboard.dashboard_figures(m.fulfillment, m.delays, m.signals, **SAMPLE_FILTER)
     return dashboard.figures_long(figs, figs["kpis"])
+
+
+# Single operators over the tables ---------------------------------------------
+# Each building block of the marts and the page, applied on its own to the
+# tables, so it can be run and checked in isolation.
+
+
+def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw order export read as a Parquet dataset by name."""
+    return sinks.parquet_scan(spark, folder, "supply_orders.parquet")
+
+
+def parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw order export to the lake as ``raw/orders`` (replacing it) and read it back."""
+    root = f"{shared_dir(spark, 'lake')}/raw"
+    sinks.parquet_sink(Models(spark, folder).raw("orders"), root, "orders")
+    return sinks.parquet_scan(spark, root, "orders")
+
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw payments into table ``raw_payments`` and read the whole table back."""
+    sinks.table_sink(Models(spark, folder).raw("payments"), "raw_payments",
+                     path=f"{shared_dir(spark, 'warehouse')}/raw_payments")
+    spark.catalog.refreshTable("raw_payments")
+    return sinks.table_scan(spark, "raw_payments")
+
+
+def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw payments whose order id is present."""
+    return staging.drop_null_keys(Models(spark, folder).raw("payments"), "order_id")
+
+
+def join_order_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders left-joined to their payments, before status columns are added."""
+    m = Models(spark, folder)
+    return marts.join_order_payments(m.stg_orders, m.stg_payments)
+
+
+def _order_times(spark: SparkSession, folder: str) -> DataFrame:
+    return Models(spark, folder).stg_orders.select("order_id", "order_date", "delivered_date", "estimated_date")
+
+
+def delivery_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged order row's delivery status."""
+    return _order_times(spark, folder).select(
+        "order_id", expressions.delivery_status("delivered_date", "estimated_date").alias("delivery_status")
+    )
+
+
+def days_late(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged order row's calendar days past the promise (0 unless late)."""
+    return _order_times(spark, folder).select(
+        "order_id", expressions.days_late("delivered_date", "estimated_date").alias("days_late")
+    )
+
+
+def delay_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged order row's delay category from its days late."""
+    d = expressions.days_late("delivered_date", "estimated_date")
+    return _order_times(spark, folder).select(
+        "order_id", d.alias("days_late"), expressions.delay_category(d).alias("delay_category")
+    )
+
+
+def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Fulfillment rows ordered in the sample date range, any status."""
+    return filters.filter_date_range(Models(spark, folder).fulfillment, SAMPLE_FILTER["start"],
+                                     SAMPLE_FILTER["end"])
+
+
+def filter_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Fulfillment rows with the sample statuses, any date."""
+    return filters.filter_statuses(Models(spark, folder).fulfillment, SAMPLE_FILTER["statuses"])
+
+
+def limit_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 500 fulfillment rows in a fixed order of all columns."""
+    return filters.limit_rows(Models(spark, folder).fulfillment, 500)
+
+
+def fraud_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged transactions per product code and card network."""
+    return Models(spark, folder).signals.select("product_code", "card_type", "fraud_count")
+
+
+def fraud_rate_pct(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact fraud rate per product code and card network."""
+    return Models(spark, folder).signals.select("product_code", "card_type", "fraud_rate_pct")
+
+
+def avg_transaction_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact mean amount per product code and card network."""
+    return Models(spark, folder).signals.select("product_code", "card_type", "avg_transaction_amount")
+
+
+def kpi_total_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.kpi_total_orders(Models(spark, folder).fulfillment)
+
+
+def kpi_on_time(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.kpi_on_time(Models(spark, folder).fulfillment)
+
+
+def kpi_late(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.kpi_late(Models(spark, folder).fulfillment)
+
+
+def kpi_critical_delays(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.kpi_critical_delays(Models(spark, folder).delays)
+
+
+def kpi_avg_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.kpi_avg_fraud_rate(Models(spark, folder).signals)
+
+
+def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order purchase times typed as timestamps without zone."""
+    raw = Models(spark, folder).raw("orders")
+    return raw.select("order_id", expressions.parse_timestamp("order_purchase_timestamp").alias("order_date"))
+
+
+def parse_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw payment values as 64-bit amounts."""
+    raw = Models(spark, folder).raw("payments")
+    return raw.select("order_id", expressions.parse_amount("payment_value").alias("payment_amount"))
+
+
+def fraud_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction's fraud label as a never-NULL flag."""
+    raw = Models(spark, folder).raw("fraud")
+    return raw.select("TransactionID", expressions.fraud_flag("isFraud").alias("is_fraud"))
+
+
+def calendar_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged order's purchase day."""
+    return _order_times(spark, folder).select("order_id", expressions.calendar_date("order_date").alias("order_day"))
+
+
+def day_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar days from purchase to delivery for delivered staged orders."""
+    t = _order_times(spark, folder).filter(F.col("delivered_date").isNotNull())
+    days = expressions.day_difference(expressions.calendar_date("delivered_date"),
+                                      expressions.calendar_date("order_date"))
+    return t.select("order_id", days.alias("days"))
+
+
+def round_decimal(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean payment per payment type rounded to cents, halves away from zero."""
+    p = Models(spark, folder).stg_payments
+    g = p.groupBy("payment_type").agg(
+        F.sum(expressions.amount_as_decimal("payment_amount")).alias("_s"), F.count("payment_amount").alias("_n")
+    )
+    return g.select("payment_type", expressions.exact_mean("_s", "_n").alias("avg_payment"))
+
+
+def round_percent(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each payment type among payments, rounded to one decimal as on the page."""
+    p = Models(spark, folder).stg_payments
+    total = p.count()
+    share = F.count(F.lit(1)).cast("double") / F.lit(float(max(total, 1))) * F.lit(100.0)
+    return p.groupBy("payment_type").agg(expressions.round_percent(share).alias("share_pct"))
+
+
+def week_ending(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged order's week-ending Sunday."""
+    return _order_times(spark, folder).select("order_id", expressions.week_ending("order_date").alias("week_ending"))
+
+
+def month_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged order's purchase month as yyyy-MM."""
+    return _order_times(spark, folder).select("order_id", expressions.month_label("order_date").alias("month"))
