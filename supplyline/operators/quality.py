@@ -90,21 +90,15 @@ def _failure_count(rule: Rule):
 
 
 def _rule_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One pass over ``df`` computing the failure count of each rule, then unpivoted."""
+    """One aggregate over ``df`` for its row-level rules, unpivoted with ``stack``; one more per unique rule."""
     one_pass = [r for r in rules if r.rule != "unique"]
     parts = []
     if one_pass:
         wide = df.agg(*[_failure_count(r).cast("bigint").alias(f"r{i}") for i, r in enumerate(one_pass)])
-        stacked = None
-        for i, r in enumerate(one_pass):
-            row = wide.select(
-                F.lit(r.model).alias("model"),
-                F.lit(r.column).alias("column_name"),
-                F.lit(r.rule).alias("rule"),
-                F.col(f"r{i}").alias("failures"),
-            )
-            stacked = row if stacked is None else stacked.unionByName(row)
-        parts.append(stacked)
+        triples = ", ".join(f"'{r.model}', '{r.column}', '{r.rule}', r{i}" for i, r in enumerate(one_pass))
+        parts.append(wide.select(
+            F.expr(f"stack({len(one_pass)}, {triples}) AS (model, column_name, rule, failures)")
+        ))
     for r in rules:
         if r.rule == "unique":
             dup = check_unique(df, r.column).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
@@ -125,9 +119,8 @@ def _rule_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def quality_report(models: Mapping[str, DataFrame], rules: Sequence[Rule] = RULES) -> DataFrame:
     """Run ``rules`` over the named models: one row per rule with failures and pass flag.
 
-    The per-model aggregate is cached by Spark's exchange reuse only within a
-    query, so callers that run the report next to other work may persist the
-    fulfillment mart first.
+    Each model is aggregated once for all of its not-null and accepted-value
+    rules, plus one group-by per uniqueness rule.
     """
     by_model: dict[str, list[Rule]] = {}
     for r in rules:

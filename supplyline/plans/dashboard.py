@@ -3,6 +3,12 @@
 Filters reach only the fulfillment mart; the delay and fraud figures always
 read their whole marts. When the filter leaves no rows the page shows no
 figure at all, so every figure is then empty.
+
+The fulfillment mart is read once: it is pre-aggregated into a cube of row
+counts by order day, delivery status and delay category (at most a few rows
+per calendar day), and every order figure - filtered or not - is a small
+aggregate of that cube. The join behind the mart therefore runs once per
+refresh however many figures the page has.
 """
 
 from __future__ import annotations
@@ -12,27 +18,136 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.expressions import (
+    LATE,
+    ON_TIME,
+    calendar_date,
+    delay_category,
+    month_label,
+    round_percent,
+    week_ending,
+)
 from ..operators import filters, metrics
 
 FIGURE_COLUMNS = ["figure", "label", "series", "value"]
 
 
-def dashboard_figures(fulfillment: DataFrame, delays: DataFrame, signals: DataFrame, start=None, end=None,
+def page_cube(fulfillment: DataFrame) -> DataFrame:
+    """Fulfillment rows counted by order day, delivery status and delay category (late rows only)."""
+    category = F.when(F.col("delivery_status") == LATE, delay_category("days_late"))
+    with_id = F.col("order_id").isNotNull()
+    return fulfillment.groupBy(
+        calendar_date("order_date").alias("order_day"), "delivery_status", category.alias("delay_category")
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("order_id").alias("rows_with_id"),
+        F.sum(F.when(with_id, F.col("days_late"))).alias("days_late_sum"),
+        F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("last_order"),
+    )
+
+
+def filter_cube(cube: DataFrame, start=None, end=None, statuses: Sequence[str] | None = None) -> DataFrame:
+    """The dashboard filter applied to cube rows (order day in range, status chosen)."""
+    out = cube
+    if start is not None and end is not None:
+        out = out.filter(F.col("order_day").between(F.lit(filters._as_date(start)), F.lit(filters._as_date(end))))
+    return filters.filter_statuses(out, statuses)
+
+
+def _status_rows(status: str):
+    return F.sum(F.when(F.col("delivery_status") == status, F.col("rows")).otherwise(0))
+
+
+def cube_kpis(filtered_cube: DataFrame, cube: DataFrame, signals: DataFrame, target: float = 80.0) -> DataFrame:
+    """The five headline figures from the cube; no row when the filter leaves no rows."""
+    counts = filtered_cube.agg(
+        F.sum("rows").cast("bigint").alias("total_orders"),
+        _status_rows(ON_TIME).cast("bigint").alias("on_time_orders"),
+        _status_rows(LATE).cast("bigint").alias("late_orders"),
+    )
+    crit = cube.agg(
+        F.sum(F.when(F.col("delay_category") == "critical", F.col("rows")).otherwise(0)).cast("bigint")
+        .alias("critical_delays")
+    )
+    fraud = metrics.kpi_avg_fraud_rate(signals)
+    stacked = counts.unionByName(crit, allowMissingColumns=True).unionByName(fraud, allowMissingColumns=True)
+    row = stacked.agg(*[F.max(c).alias(c) for c in
+                        ["total_orders", "on_time_orders", "late_orders", "critical_delays", "avg_fraud_rate"]])
+    row = row.filter(F.col("total_orders") > 0)
+    pct = metrics._pct
+    on_time_rate = round_percent(pct(F.col("on_time_orders"), F.col("total_orders")))
+    return row.select(
+        "total_orders",
+        "on_time_orders",
+        on_time_rate.alias("on_time_rate"),
+        round_percent(on_time_rate - F.lit(float(target))).alias("vs_target"),
+        "late_orders",
+        round_percent(pct(F.col("late_orders"), F.col("total_orders"))).alias("late_pct"),
+        "critical_delays",
+        "avg_fraud_rate",
+    )
+
+
+def cube_weekly_volume(filtered_cube: DataFrame) -> DataFrame:
+    weekly = filtered_cube.groupBy(week_ending("order_day").alias("week_ending"), "delivery_status").agg(
+        F.sum("rows").cast("bigint").alias("row_count")
+    )
+    return metrics.sort_group_keys(weekly, ["week_ending", "delivery_status"])
+
+
+def cube_breakdown(filtered_cube: DataFrame) -> DataFrame:
+    return metrics.sort_status_counts(
+        filtered_cube.groupBy("delivery_status").agg(F.sum("rows").cast("bigint").alias("row_count"))
+    )
+
+
+def cube_delay_severity(cube: DataFrame) -> DataFrame:
+    late = cube.filter(F.col("delivery_status") == LATE)
+    sev = late.groupBy("delay_category").agg(
+        F.sum("rows_with_id").cast("bigint").alias("row_count"),
+        (F.sum("days_late_sum").cast("double") / F.sum("rows_with_id").cast("double")).alias("avg_days_late"),
+    )
+    return metrics.sort_group_keys(sev, ["delay_category"])
+
+
+def cube_monthly_on_time_rate(filtered_cube: DataFrame, target: float = 80.0) -> DataFrame:
+    monthly = filtered_cube.groupBy(month_label("order_day").alias("month")).agg(
+        _status_rows(ON_TIME).alias("_on_time"), F.sum("rows").alias("_rows")
+    )
+    out = monthly.select(
+        "month",
+        round_percent(metrics._pct(F.col("_on_time"), F.col("_rows"))).alias("on_time_rate"),
+        F.lit(float(target)).alias("target"),
+    )
+    return metrics.sort_group_keys(out, ["month"])
+
+
+def cube_date_bounds(cube: DataFrame) -> DataFrame:
+    return cube.agg(F.min("first_order").alias("min_order_date"), F.max("last_order").alias("max_order_date"))
+
+
+def dashboard_figures(fulfillment: DataFrame, signals: DataFrame, start=None, end=None,
                       statuses: Sequence[str] | None = None, target: float = 80.0, preview_rows: int = 500
                       ) -> dict[str, DataFrame]:
-    """Figure name -> lazy DataFrame, for the given filter."""
-    filtered = filters.filter_orders(fulfillment, start, end, statuses)
-    breakdown = metrics.delivery_breakdown(filtered)
+    """Figure name -> lazy DataFrame, for the given filter.
+
+    Order figures come from one cube of the fulfillment mart; the raw-data
+    preview is the only figure that reads fulfillment rows themselves.
+    """
+    cube = page_cube(fulfillment)
+    chosen = filter_cube(cube, start, end, statuses)
+    breakdown = cube_breakdown(chosen)
     return {
-        "date_bounds": metrics.order_date_bounds(fulfillment),
-        "kpis": metrics.kpi_summary(filtered, delays, signals, target),
-        "weekly_volume": metrics.weekly_order_volume(filtered),
+        "date_bounds": cube_date_bounds(cube),
+        "kpis": cube_kpis(chosen, cube, signals, target),
+        "weekly_volume": cube_weekly_volume(chosen),
         "delivery_breakdown": breakdown,
         "delivery_share": metrics.delivery_share(breakdown),
-        "delay_severity": metrics.delay_severity(delays),
+        "delay_severity": cube_delay_severity(cube),
         "fraud_by_card_type": metrics.fraud_by_card_type(signals),
-        "monthly_on_time_rate": metrics.monthly_on_time_rate(filtered, target),
-        "preview": filters.order_preview(filtered, preview_rows),
+        "monthly_on_time_rate": cube_monthly_on_time_rate(chosen, target),
+        "preview": filters.order_preview(filters.filter_orders(fulfillment, start, end, statuses), preview_rows),
     }
 
 

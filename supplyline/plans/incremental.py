@@ -35,7 +35,9 @@ def create_keyed_table(spark: SparkSession, table: str, schema: StructType | str
     """Create an empty Parquet table bucketed by ``key`` at ``path`` if it does not exist.
 
     ``buckets`` fixes how many key ranges the table is split into; joins on the
-    key then read each bucket in place instead of shuffling the table.
+    key then read each bucket in place instead of shuffling the table. Use at
+    least ``spark.sql.shuffle.partitions`` buckets, or the planner shuffles
+    the table anyway to match the other side.
     """
     if table_exists(spark, table):
         return

@@ -54,8 +54,10 @@ def monthly_on_time_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures; the fulfillment join runs once, through the page cube."""
     m = Models(spark, folder)
-    return metrics.kpi_summary(filters.filter_orders(m.fulfillment), m.delays, m.signals)
+    cube = dashboard.page_cube(m.fulfillment)
+    return dashboard.cube_kpis(dashboard.filter_cube(cube), cube, m.signals)
 
 
 def weekly_order_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,7 +335,7 @@ def transaction_segments(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Every figure of one dashboard refresh with the sample filter, as long-format rows."""
     m = Models(spark, folder)
-    figs = dashboard.dashboard_figures(m.fulfillment, m.delays, m.signals, **SAMPLE_FILTER)
+    figs = dashboard.dashboard_figures(m.fulfillment, m.signals, **SAMPLE_FILTER)
     return dashboard.figures_long(figs, figs["kpis"])
 
 

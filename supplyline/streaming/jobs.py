@@ -165,7 +165,8 @@ def start_transaction_dedup(spark: SparkSession, raw_fraud_stream: DataFrame, ta
                             checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Ingest the transaction stream into ``table`` with each transaction id exactly once."""
     cols = [c for c in raw_fraud_stream.columns if c not in (SOURCE_FILE, SOURCE_ROW)]
-    create_keyed_table(spark, table, raw_fraud_stream.select(*cols).schema, "TransactionID", table_path)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    create_keyed_table(spark, table, raw_fraud_stream.select(*cols).schema, "TransactionID", table_path, buckets)
     return _start(raw_fraud_stream, checkpoint, first_occurrence_writer(spark, table, "TransactionID"),
                   "append", available_now)
 
@@ -193,7 +194,8 @@ def critical_records(raw_orders_stream: DataFrame, critical: int = 7) -> DataFra
 def start_critical_delay_alerts(spark: SparkSession, raw_orders_stream: DataFrame, table: str, table_path: str,
                                 checkpoint: str, critical: int = 7, available_now: bool = True) -> StreamingQuery:
     """One alert per order, from its first critical record in export order, across restarts."""
-    create_keyed_table(spark, table, ALERT_SCHEMA, "order_id", table_path)
+    create_keyed_table(spark, table, ALERT_SCHEMA, "order_id", table_path,
+                       int(spark.conf.get("spark.sql.shuffle.partitions")))
     return _start(critical_records(raw_orders_stream, critical), checkpoint,
                   first_occurrence_writer(spark, table, "order_id"), "append", available_now)
 
