@@ -148,8 +148,13 @@ def seller_delay_rates(order_items: DataFrame, stg_orders: DataFrame) -> DataFra
 
 
 def order_item_summary(order_items: DataFrame) -> DataFrame:
-    """Per order: lines, distinct sellers, goods value and freight; a repeated line counts once."""
-    lines = order_items.dropDuplicates(["order_id", "order_item_id"])
+    """Per order: lines, distinct sellers, goods value and freight; a repeated line counts once.
+
+    Hashing the lines on ``order_id`` once satisfies the line de-duplication,
+    the distinct-seller count and the per-order sums, so the whole summary
+    costs one shuffle (order ids are uniform keys).
+    """
+    lines = order_items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
     return lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.count_distinct("seller_id").alias("seller_count"),
@@ -202,7 +207,8 @@ def first_record_per_key(df: DataFrame, key: str) -> DataFrame:
     """The first row in stored order for each non-NULL key.
 
     ``df`` carries the stored position columns; ``min_by`` over the position
-    keeps whole rows without sorting and with a partial aggregate per task.
+    keeps whole rows with a partial aggregate per task, so each task forwards
+    at most one row per key.
     """
     cols = [c for c in df.columns if c != key and not c.startswith("_source_")]
     rec = F.struct(*[F.col(c) for c in cols])

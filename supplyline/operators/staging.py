@@ -48,7 +48,8 @@ def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
     return df.filter(F.col(key).isNotNull())
 
 
-def _typed_order_columns(parse=parse_timestamp) -> list:
+def typed_order_columns(parse=parse_timestamp) -> list:
+    """The six staged order columns from raw ones, times parsed with ``parse``."""
     return [F.col("order_id"), F.col("customer_id"), F.col("order_status")] + [
         parse(F.col(raw)).alias(name) for raw, name in ORDER_TIME_COLUMNS.items()
     ]
@@ -60,7 +61,7 @@ def stg_orders(raw_orders: DataFrame) -> DataFrame:
     Repeated rows and re-exported versions of an order all stay, as the
     fulfillment mart multiplies them. A malformed time fails the job.
     """
-    return drop_null_keys(raw_orders, "order_id").select(*_typed_order_columns())
+    return drop_null_keys(raw_orders, "order_id").select(*typed_order_columns())
 
 
 def stg_payments(raw_payments: DataFrame) -> DataFrame:
@@ -89,15 +90,16 @@ def latest_order_versions(raw_orders: DataFrame) -> DataFrame:
     """The last exported record of every order id, typed as in ``stg_orders``.
 
     ``raw_orders`` must carry the stored position (see
-    ``sources.tables.with_stored_position``). One ``max_by`` per order id is a
-    hash aggregate with a map-side partial step, so an order exported many
-    times never gathers its versions in one place, and no sort is needed.
+    ``sources.tables.with_stored_position``). One ``max_by`` per order id
+    runs as an aggregate with a map-side partial step (sort-based, since the
+    kept record is a struct), so each task forwards at most one record per
+    order id and no window over all versions is needed.
     """
     keyed = drop_null_keys(raw_orders, "order_id")
     record = F.struct(*[F.col(c) for c in _RAW_ORDER_COLUMNS if c != "order_id"])
     last = keyed.groupBy("order_id").agg(F.max_by(record, position_struct()).alias("r"))
     flat = last.select("order_id", "r.*")
-    return flat.select(*_typed_order_columns())
+    return flat.select(*typed_order_columns())
 
 
 _RAW_ORDER_COLUMNS = [
@@ -137,6 +139,6 @@ def split_valid_orders(raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     raw_cols = [c for c in raw_orders.columns if c not in (SOURCE_FILE, SOURCE_ROW)]
     tagged = raw_orders.withColumn("reason", order_rejection_reason())
-    clean = tagged.filter(F.col("reason").isNull()).select(*_typed_order_columns(try_parse_timestamp))
+    clean = tagged.filter(F.col("reason").isNull()).select(*typed_order_columns(try_parse_timestamp))
     rejected = tagged.filter(F.col("reason").isNotNull()).select(*raw_cols, "reason")
     return clean, rejected

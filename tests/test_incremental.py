@@ -32,7 +32,7 @@ def test_merge_by_key_equals_latest_versions_and_is_idempotent(spark, odd, scrat
                                     f"{scratch_dir}/t")
 
     def prepare(df):
-        return df.select(*staging._typed_order_columns())
+        return df.select(*staging.typed_order_columns())
 
     for _ in range(2):
         incremental.merge_by_key(spark, "orders_probe", second, "order_id", f"{scratch_dir}/t", prepare)
