@@ -13,7 +13,8 @@ from ..functions.expressions import DELIVERY_STATUSES
 PREVIEW_COLUMNS = ["order_id", "order_date", "delivery_status", "days_late", "payment_amount", "payment_type"]
 
 
-def _as_date(value) -> dt.date:
+def as_date(value) -> dt.date:
+    """A date from a date, datetime or ISO text."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -29,8 +30,8 @@ def filter_date_range(df: DataFrame, start=None, end=None, column: str = "order_
     """
     if start is None or end is None:
         return df
-    lo = dt.datetime.combine(_as_date(start), dt.time())
-    hi = dt.datetime.combine(_as_date(end) + dt.timedelta(days=1), dt.time())
+    lo = dt.datetime.combine(as_date(start), dt.time())
+    hi = dt.datetime.combine(as_date(end) + dt.timedelta(days=1), dt.time())
     c = F.col(column)
     return df.filter((c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz")))
 

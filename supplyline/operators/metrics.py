@@ -20,7 +20,8 @@ from ..functions.expressions import (
 )
 
 
-def _pct(part, whole):
+def percent(part, whole):
+    """``part / whole * 100`` as 64-bit floats in that order; NULL when ``whole`` is 0."""
     return F.when(whole > 0, part.cast("double") / whole.cast("double") * F.lit(100.0))
 
 
@@ -48,7 +49,7 @@ def kpi_total_orders(filtered: DataFrame) -> DataFrame:
 def kpi_on_time(filtered: DataFrame, target: float = 80.0) -> DataFrame:
     """On-time rows, their rounded percentage, and that percentage minus the target."""
     c = kpi_counts(filtered)
-    rate = F.coalesce(round_percent(_pct(F.col("on_time_orders"), F.col("total_orders"))), F.lit(0.0))
+    rate = F.coalesce(round_percent(percent(F.col("on_time_orders"), F.col("total_orders"))), F.lit(0.0))
     return c.select("on_time_orders", rate.alias("on_time_rate")).withColumn(
         "vs_target", round_percent(F.col("on_time_rate") - F.lit(float(target)))
     )
@@ -57,7 +58,7 @@ def kpi_on_time(filtered: DataFrame, target: float = 80.0) -> DataFrame:
 def kpi_late(filtered: DataFrame) -> DataFrame:
     """Late rows and their rounded share of all rows (0 with no rows)."""
     c = kpi_counts(filtered)
-    share = F.coalesce(round_percent(_pct(F.col("late_orders"), F.col("total_orders"))), F.lit(0.0))
+    share = F.coalesce(round_percent(percent(F.col("late_orders"), F.col("total_orders"))), F.lit(0.0))
     return c.select("late_orders", share.alias("late_pct"))
 
 
@@ -92,14 +93,14 @@ def kpi_summary(filtered: DataFrame, delays: DataFrame, signals: DataFrame, targ
         F.max("critical_delays").alias("critical_delays"),
         F.max("avg_fraud_rate").alias("avg_fraud_rate"),
     ).filter(F.col("total_orders") > 0)
-    on_time_rate = round_percent(_pct(F.col("on_time_orders"), F.col("total_orders")))
+    on_time_rate = round_percent(percent(F.col("on_time_orders"), F.col("total_orders")))
     return row.select(
         "total_orders",
         "on_time_orders",
         on_time_rate.alias("on_time_rate"),
         round_percent(on_time_rate - F.lit(float(target))).alias("vs_target"),
         "late_orders",
-        round_percent(_pct(F.col("late_orders"), F.col("total_orders"))).alias("late_pct"),
+        round_percent(percent(F.col("late_orders"), F.col("total_orders"))).alias("late_pct"),
         "critical_delays",
         "avg_fraud_rate",
     )
@@ -176,7 +177,7 @@ def monthly_on_time_rate(filtered: DataFrame, target: float = 80.0) -> DataFrame
     )
     out = monthly.select(
         "month",
-        round_percent(_pct(F.col("_on_time"), F.col("_rows"))).alias("on_time_rate"),
+        round_percent(percent(F.col("_on_time"), F.col("_rows"))).alias("on_time_rate"),
         F.lit(float(target)).alias("target"),
     )
     return sort_group_keys(out, ["month"])

@@ -51,7 +51,7 @@ def filter_cube(cube: DataFrame, start=None, end=None, statuses: Sequence[str] |
     """The dashboard filter applied to cube rows (order day in range, status chosen)."""
     out = cube
     if start is not None and end is not None:
-        out = out.filter(F.col("order_day").between(F.lit(filters._as_date(start)), F.lit(filters._as_date(end))))
+        out = out.filter(F.col("order_day").between(F.lit(filters.as_date(start)), F.lit(filters.as_date(end))))
     return filters.filter_statuses(out, statuses)
 
 
@@ -75,7 +75,7 @@ def cube_kpis(filtered_cube: DataFrame, cube: DataFrame, signals: DataFrame, tar
     row = stacked.agg(*[F.max(c).alias(c) for c in
                         ["total_orders", "on_time_orders", "late_orders", "critical_delays", "avg_fraud_rate"]])
     row = row.filter(F.col("total_orders") > 0)
-    pct = metrics._pct
+    pct = metrics.percent
     on_time_rate = round_percent(pct(F.col("on_time_orders"), F.col("total_orders")))
     return row.select(
         "total_orders",
@@ -117,7 +117,7 @@ def cube_monthly_on_time_rate(filtered_cube: DataFrame, target: float = 80.0) ->
     )
     out = monthly.select(
         "month",
-        round_percent(metrics._pct(F.col("_on_time"), F.col("_rows"))).alias("on_time_rate"),
+        round_percent(metrics.percent(F.col("_on_time"), F.col("_rows"))).alias("on_time_rate"),
         F.lit(float(target)).alias("target"),
     )
     return metrics.sort_group_keys(out, ["month"])
