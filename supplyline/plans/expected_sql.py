@@ -12,11 +12,11 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have expected-result SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "models")
 
 
-def reference_sql(job: str) -> str:
+def expected_sql(job: str) -> str:
     """Complete DuckDB query text for ``job``."""
     body = (SQL_DIR / f"{job}.sql").read_text()
     return (SQL_DIR / "models.sql").read_text() + "\n" + body

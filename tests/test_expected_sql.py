@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each job with expected-result SQL returns the same rows as DuckDB over the same tables."""
 
 import datetime as dt
 from decimal import Decimal
@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from supplyline.plans import jobs
-from supplyline.plans.reference_sql import available, reference_sql
+from supplyline.plans.expected_sql import available, expected_sql
 
 TABLES = ["supply_orders", "order_payments", "order_items", "card_transactions", "patients", "encounters"]
 
@@ -31,16 +31,16 @@ def duck(folder):
 
 @pytest.mark.parametrize("name", available())
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
-def test_job_matches_reference_sql(spark, request, name, folder_fixture):
+def test_job_matches_expected_sql(spark, request, name, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     got = getattr(jobs, name)(spark, folder)
-    expected = duck(folder).execute(reference_sql(name)).fetchall()
+    expected = duck(folder).execute(expected_sql(name)).fetchall()
     rows = [tuple(_norm(x) for x in r) for r in got.collect()]
     exp = [tuple(_norm(x) for x in r) for r in expected]
     assert sorted(rows, key=_key) == sorted(exp, key=_key)
 
 
-def test_reference_sql_covers_core_jobs():
+def test_expected_sql_covers_core_jobs():
     for name in ["stg_orders", "mart_order_fulfillment", "mart_fraud_signals", "kpi_summary",
                  "monthly_on_time_rate", "card_velocity_24h", "customer_order_gaps"]:
         assert name in available()

@@ -3,7 +3,7 @@
 import pytest
 
 from supplyline.plans import jobs
-from supplyline.plans.reference_sql import available
+from supplyline.plans.expected_sql import available
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
