@@ -53,7 +53,7 @@ def approx_quantiles_by(
 
 
 def exact_median_by(df: DataFrame, keys: Sequence[str], column: str, margin: float = 0.01,
-                    accuracy: int = 10000) -> DataFrame:
+                    accuracy: int = 10000, extra_aggs: Sequence = ()) -> DataFrame:
     """Exact median of ``column`` per group (mean of the two middle values for even counts).
 
     Pass 1 finds per group its count and a value bracket [lo, hi] around the
@@ -62,13 +62,18 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], column: str, margin: flo
     only rows inside the bracket, counts the rows below it, and ranks the
     bracket's distinct values exactly. Only about ``2 * margin`` of the rows
     reach the ranking window, and no group's full value list is ever held.
-    NULL values are ignored.
+    NULL values are ignored. ``extra_aggs`` (over the non-NULL value column
+    ``_v``) ride along in pass 1 and appear in the result, so a caller needing
+    counts or means beside the median reads the data no more often.
     """
     vals = df.select(*keys, F.col(column).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    bounds = vals.groupBy(*keys).agg(
+    stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
-    ).select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+        *extra_aggs,
+    )
+    extra_cols = [c for c in stats.columns if c not in (*keys, "_n", "_b")]
+    bounds = stats.select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
     tagged = vals.join(bounds, list(keys), "inner")
     below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
     inside = (
@@ -88,9 +93,12 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], column: str, margin: flo
     m2 = F.floor(F.col("_n") / 2) + 1
     hit1 = (F.col("_start") <= m1) & (F.col("_end") >= m1)
     hit2 = (F.col("_start") <= m2) & (F.col("_end") >= m2)
-    return ranked.groupBy(*keys).agg(
+    medians = ranked.groupBy(*keys).agg(
         ((F.max(F.when(hit1, F.col("_v"))) + F.max(F.when(hit2, F.col("_v")))) / 2.0).alias("median")
     )
+    if not extra_cols:
+        return medians
+    return medians.join(stats.select(*keys, *extra_cols), list(keys), "inner")
 
 
 def heavy_hitters(df: DataFrame, key: str, k: int = 20) -> DataFrame:

@@ -139,12 +139,14 @@ def rolling_late_share_7d(fulfillment: DataFrame, days: int = 7) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("delivery_status") == LATE).alias("_late")
     )
     credited = daily.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
-        F.date_add("day", F.col("_k")).alias("day"), "_n", "_late"
+        F.date_add("day", F.col("_k")).alias("day"), "_n", "_late", (F.col("_k") == 0).alias("_own")
     )
-    rolled = credited.groupBy("day").agg(F.sum("_n").alias("rows_7d"), F.sum("_late").alias("late_7d"))
-    present = daily.select("day")
-    out = rolled.join(present, "day", "left_semi")
-    return out.select(
+    # A day is reported when it received its own counts (offset 0), so no
+    # second pass is needed to find the days that have rows.
+    rolled = credited.groupBy("day").agg(
+        F.sum("_n").alias("rows_7d"), F.sum("_late").alias("late_7d"), F.max("_own").alias("_has_rows")
+    )
+    return rolled.filter("_has_rows").select(
         "day",
         F.col("rows_7d").cast("bigint").alias("rows_7d"),
         F.col("late_7d").cast("bigint").alias("late_7d"),

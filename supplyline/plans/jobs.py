@@ -213,15 +213,11 @@ def _delivered_leads(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_lead_time_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per order month: delivered rows, mean, exact median and maximum lead time in days."""
     leads = _delivered_leads(spark, folder)
-    basic = leads.groupBy("month").agg(
-        F.count(F.lit(1)).alias("delivered_rows"),
-        F.avg("lead_days").alias("mean_lead_days"),
-        F.max("lead_days").alias("max_lead_days"),
-    )
-    med = sketches.exact_median_by(leads, ["month"], "lead_days").withColumnRenamed("median", "median_lead_days")
-    return basic.join(med, "month", "inner").select(
-        "month", "delivered_rows", "mean_lead_days", "median_lead_days", "max_lead_days"
-    )
+    extra = [F.count(F.lit(1)).alias("delivered_rows"), F.avg("_v").alias("mean_lead_days"),
+             F.max("_v").alias("max_lead_days")]
+    med = sketches.exact_median_by(leads, ["month"], "lead_days", extra_aggs=extra)
+    return med.select("month", "delivered_rows", "mean_lead_days", F.col("median").alias("median_lead_days"),
+                      "max_lead_days")
 
 
 def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
