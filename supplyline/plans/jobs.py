@@ -504,3 +504,36 @@ def week_ending(spark: SparkSession, folder: str) -> DataFrame:
 def month_label(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged order's purchase month as yyyy-MM."""
     return _order_times(spark, folder).select("order_id", expressions.month_label("order_date").alias("month"))
+
+
+def sort_fraud_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud-signal groups, highest fraud rate first."""
+    return marts.sort_fraud_signals(Models(spark, folder).signals)
+
+
+def sort_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Late rows, longest delay first."""
+    return marts.sort_delays(Models(spark, folder).delays)
+
+
+def sort_card_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Card networks, riskiest first."""
+    return metrics.fraud_by_card_type(Models(spark, folder).signals)
+
+
+def sort_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery statuses, most frequent first."""
+    return metrics.delivery_breakdown(Models(spark, folder).fulfillment)
+
+
+def sort_group_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay severity in ascending category order."""
+    return metrics.delay_severity(Models(spark, folder).delays)
+
+
+def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the six raw exports to the lake and report the rows each write produced."""
+    m = Models(spark, folder)
+    root = f"{shared_dir(spark, 'lake')}/raw"
+    counts = {name: sinks.parquet_sink(m.raw(name), root, name) for name in pipeline.SOURCE_NAMES}
+    return sinks.load_row_counts(spark, counts)
