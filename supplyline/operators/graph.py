@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_lineage_checkpoints
 from .analysis import normalized_domain
 
 
@@ -34,6 +35,7 @@ def min_label_components(cards: DataFrame, edges: DataFrame, max_rounds: int = 1
     """Per card: the smallest card id in its component (``component_id``)."""
     labels = cards.select("card1", F.col("card1").alias("label"))
     if checkpoint:
+        ensure_lineage_checkpoints(cards.sparkSession)
         edges = edges.checkpoint()
     for _ in range(max_rounds):
         domain_label = edges.join(labels, "card1").groupBy("domain").agg(F.min("label").alias("dlabel"))

@@ -180,12 +180,16 @@ def publish_marts(spark: SparkSession, mart_frames: Mapping[str, DataFrame], war
                   schema: str = "staging") -> DataFrame:
     """Copy the marts to ``{schema}.{mart}`` tables, creating the schema if needed and replacing old copies.
 
-    Rates and averages keep their decimal types. Returns rows written per mart.
+    Rates and averages keep their decimal types. The order marts are
+    clustered by order time inside each file, so the dashboard's date filter
+    skips row groups of the published copy. Returns rows written per mart.
     """
     sinks.create_schema(spark, schema)
     rows = []
     for name, df in mart_frames.items():
-        n = sinks.table_sink(df, f"{schema}.{name}", path=f"{warehouse.rstrip('/')}/{schema}/{name}")
+        cluster = "order_date" if "order_date" in df.columns else None
+        n = sinks.table_sink(df, f"{schema}.{name}", path=f"{warehouse.rstrip('/')}/{schema}/{name}",
+                             cluster_by=cluster)
         rows.append((name, n))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 

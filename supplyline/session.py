@@ -14,9 +14,13 @@ from pyspark.sql import SparkSession
 
 # Settings for large runs: adaptive execution re-plans joins and shuffle
 # partition counts from runtime sizes and splits skewed join partitions.
+# The advisory size lets a job start with many shuffle partitions (sized
+# for the largest stage) and merge the small ones, so partitions stay near
+# 128 MB whatever the input size and spill stays rare.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
 }
@@ -39,6 +43,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def ensure_lineage_checkpoints(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint()`` at the session's shared checkpoint folder.
+
+    The context reads ``spark.checkpoint.dir`` only at start-up; a session
+    that received the setting later still needs it handed to the context.
+    """
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def shared_dir(spark: SparkSession, label: str, unique: bool = True) -> str:
     """A folder for ``label`` under the shared checkpoint folder (fresh per call when ``unique``)."""
     suffix = f"-{uuid.uuid4().hex[:12]}" if unique else ""

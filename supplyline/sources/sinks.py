@@ -40,12 +40,17 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(schema)}{loc}")
 
 
-def table_sink(df: DataFrame, table: str, path: str | None = None, bucket_by: tuple[str, int] | None = None) -> int:
+def table_sink(df: DataFrame, table: str, path: str | None = None, bucket_by: tuple[str, int] | None = None,
+               cluster_by: str | None = None) -> int:
     """Replace catalog table ``table`` with ``df`` (rows and schema); return rows written.
 
     With ``path`` the table's files live there (an external table), which is
-    how a shared warehouse folder is used on a cluster.
+    how a shared warehouse folder is used on a cluster. ``cluster_by`` sorts
+    rows within each output file, so Parquet row-group statistics on that
+    column let later range filters skip most of a file.
     """
+    if cluster_by:
+        df = df.sortWithinPartitions(cluster_by)
     counted, obs = observed_count(df, f"table_{table}")
     writer = counted.write.mode("overwrite").format("parquet")
     if path:
