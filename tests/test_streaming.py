@@ -65,3 +65,29 @@ def test_stream_alerts_once_per_order(spark, odd, scratch_dir):
     first = analysis.first_record_per_key(crit, "order_id").select(*got.columns)
     assert got.exceptAll(first).count() == 0 and first.exceptAll(got).count() == 0
     assert got.filter(F.col("days_late") < 7).count() == 0
+
+
+def test_stream_weekly_volume_with_generous_bound_equals_batch(spark, odd, scratch_dir):
+    from supplyline.operators import metrics
+
+    payments = staging.stg_payments(read_table(spark, odd, "order_payments"))
+    _land_and_run(spark, odd, "supply_orders", scratch_dir,
+                  lambda s: streaming.start_weekly_volume(s, payments, f"{scratch_dir}/sink", f"{scratch_dir}/ck",
+                                                          lateness="3650 days"))
+    got = streaming.weekly_volume_view(spark, f"{scratch_dir}/sink")
+    fulfillment = marts.mart_order_fulfillment(staging.stg_orders(read_table(spark, odd, "supply_orders")), payments)
+    batch = metrics.weekly_order_volume(fulfillment)
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_stream_weekly_volume_tight_bound_only_drops_rows(spark, odd, scratch_dir):
+    from supplyline.operators import metrics
+
+    payments = staging.stg_payments(read_table(spark, odd, "order_payments"))
+    _land_and_run(spark, odd, "supply_orders", scratch_dir,
+                  lambda s: streaming.start_weekly_volume(s, payments, f"{scratch_dir}/sink", f"{scratch_dir}/ck",
+                                                          lateness="1 day"))
+    got = {(r[0], r[1]): r[2] for r in streaming.weekly_volume_view(spark, f"{scratch_dir}/sink").collect()}
+    fulfillment = marts.mart_order_fulfillment(staging.stg_orders(read_table(spark, odd, "supply_orders")), payments)
+    batch = {(r[0], r[1]): r[2] for r in metrics.weekly_order_volume(fulfillment).collect()}
+    assert all(got[k] <= batch[k] for k in got)
