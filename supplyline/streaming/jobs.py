@@ -92,7 +92,10 @@ def _start(df: DataFrame, checkpoint: str, fn, mode: str = "update", available_n
 
 
 def fraud_signal_sums(raw_fraud_stream: DataFrame) -> DataFrame:
-    """Running per-(product, card network) sums from staged transactions (additive state)."""
+    """Per-(product, card network) sums from staged transactions (additive state).
+
+    Works on a stream (running sums) and on a static batch alike.
+    """
     tx = staging.stg_fraud(raw_fraud_stream)
     return tx.groupBy("product_code", "card_type").agg(
         F.count(F.lit(1)).alias("total_transactions"),

@@ -91,3 +91,48 @@ def test_stream_weekly_volume_tight_bound_only_drops_rows(spark, odd, scratch_di
     fulfillment = marts.mart_order_fulfillment(staging.stg_orders(read_table(spark, odd, "supply_orders")), payments)
     batch = {(r[0], r[1]): r[2] for r in metrics.weekly_order_volume(fulfillment).collect()}
     assert all(got[k] <= batch[k] for k in got)
+
+
+def test_replayed_batches_are_written_once(spark, odd, scratch_dir):
+    """A batch that fails after its sink write is replayed on restart without duplicates."""
+    df = read_table(spark, odd, "card_transactions", with_position=True)
+    n = df.count()
+    df = df.withColumn("_piece", (F.col("_source_row") * 4 / n).cast("int"))
+    schema = df.drop("_piece").schema
+    for k in range(4):
+        df.filter(F.col("_piece") == k).drop("_piece").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+    cols = [c for c in schema.fieldNames() if not c.startswith("_source_")]
+    incremental_table = "replay_probe"
+    from supplyline.plans.incremental import create_keyed_table
+
+    create_keyed_table(spark, incremental_table, df.select(*cols).schema, "TransactionID", f"{scratch_dir}/t", 8)
+    write_dedup = streaming.first_occurrence_writer(spark, incremental_table, "TransactionID")
+    write_sums = streaming.upsert_log_writer(f"{scratch_dir}/sums")
+    state = {"failed": False}
+
+    def flaky(batch, batch_id):
+        write_dedup(batch, batch_id)
+        write_sums(streaming.fraud_signal_sums(batch), batch_id)
+        if batch_id == 2 and not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError("stopped after the sink write")  # made-up failure for the test
+
+    def run():
+        stream = streaming.stream_files(spark, f"{scratch_dir}/in", schema, max_files_per_trigger=1)
+        q = (stream.writeStream.option("checkpointLocation", f"{scratch_dir}/ck").foreachBatch(flaky)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        return q.exception()
+
+    try:
+        assert run() is not None
+    except Exception:
+        pass
+    assert state["failed"]
+    assert run() is None
+    spark.catalog.refreshTable(incremental_table)
+    got = spark.table(incremental_table)
+    assert got.count() == got.select("TransactionID").distinct().count()
+    assert got.count() == df.filter("TransactionID IS NOT NULL").select("TransactionID").distinct().count()
+    per_batch = spark.read.parquet(f"{scratch_dir}/sums")
+    assert per_batch.groupBy("batch_id").count().count() == 4
