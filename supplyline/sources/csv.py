@@ -109,10 +109,12 @@ def csv_scan_head(
     return apply_types(null_tokens_to_null(kept), types)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write ``df`` as CSV with a header, quoting as the sources do; NULL becomes an empty field.
 
-    Returns the path of the written folder.
+    By default every task writes its own part file. ``single_file`` funnels
+    all rows through one task to produce one file in row order; use it only
+    for small extracts that must be a single file. Returns the folder path.
     """
     out = df.coalesce(1) if single_file else df
     (

@@ -8,7 +8,8 @@ from supplyline.sources.tables import RAW_TABLES, read_table
 
 
 def _csv_manifest(spark, folder, root):
-    return {name: write_csv(read_table(spark, folder, t), f"{root}/csv/{name}") for name, t in RAW_TABLES.items()}
+    return {name: write_csv(read_table(spark, folder, t), f"{root}/csv/{name}", single_file=True)
+            for name, t in RAW_TABLES.items()}
 
 
 def test_full_refresh_twice_gives_same_models(spark, sf001, scratch_dir):
