@@ -78,9 +78,10 @@ def ordered_sequence(
     local = parted.withColumn("_lseq", F.row_number().over(local_w)).withColumn(
         "_lprev", F.lag(value_col).over(local_w)
     )
-    order_key = F.struct(*[F.col(c) for c in order_cols])
-    summary = parted.groupBy(group, "_part").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.max_by(F.col(value_col), order_key).alias("_last")
+    # The summary is built from the windowed rows, which are already hashed
+    # on (partition, group), so it needs no shuffle of the full data.
+    summary = local.groupBy(group, "_part").agg(
+        F.count(F.lit(1)).alias("_cnt"), F.max_by(F.col(value_col), F.col("_lseq")).alias("_last")
     )
     sw = Window.partitionBy(group).orderBy("_part")
     summary = summary.withColumn(
