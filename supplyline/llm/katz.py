@@ -39,7 +39,11 @@ _BUCKET_TOKENS = 4_000_000
 _NO_ID = np.iinfo(np.int64).min
 _BLOCK = "kind int, bucket int, first long, keys binary, vals binary"
 _WORDS, _PAIRS, _WORD_USES, _PAIR_USES, _TEXTS = range(5)
+_SLICE = 1 << 12  # texts handled at once
 _TEXT = np.dtype([("doc_id", "<i8"), ("n", "<i8"), ("known", "<i8"), ("base", "<f8"), ("score", "<f8")])
+# What a task found out about some texts: their places in the slice, and sums for each.
+_WORD_SUM = np.dtype([("text", "<u2"), ("known", "<i4"), ("base", "<f8"), ("score", "<f4")])
+_PAIR_SUM = np.dtype([("text", "<u2"), ("score", "<f4")])
 _TABLE = f"bucket int, keys binary, counts binary, total long, {', '.join(f'n{r} long' for r in range(DISCOUNTED + 2))}"
 
 
@@ -53,6 +57,10 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(hashes(words), _END), owner, token
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(k, _SLICE) for batch in batches for k in range(0, len(batch), _SLICE))
+
+
 def _split(keys: np.ndarray, bucket: np.ndarray, *more: np.ndarray) -> Iterator[tuple]:
     """Cut arrays into one part per bucket."""
     order = np.argsort(bucket.astype(np.uint16), kind="stable") if len(bucket) and bucket.max() < 1 << 16 else np.argsort(bucket, kind="stable")
@@ -70,7 +78,7 @@ def _count(texts: DataFrame, path: str, keys_of, bucket_of, dtype: str, rare: in
     """Count ``keys_of(texts)`` over all texts and store the counts at ``path``, a row per bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             keys, n = keys_of(batch.column("text"))
             rows = [(b, k.tobytes(), c.tobytes()) for b, k, c in _split(keys, bucket_of(keys), n)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
@@ -246,7 +254,7 @@ def score(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
         from pyspark import TaskContext
 
         known, first = shipped.value, TaskContext.get().partitionId() << 36
-        for batch in (b.slice(k, 1 << 14) for b in batches for k in range(0, len(b), 1 << 14)):
+        for batch in _slices(batches):
             distinct, owner, token, place, pairs = known.pairs_of(batch.column("text"))
             texts = np.zeros(len(batch), _TEXT)
             texts["doc_id"] = batch.column("doc_id").fill_null(_NO_ID).to_numpy()
@@ -257,7 +265,7 @@ def score(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
             texts["base"] = np.bincount(owner[often], known.base(counts), len(batch))
             own = np.log10(known.word_probability(counts)) * after_rare[often]  # a rare word has no pairs to look up
             texts["score"] = np.bincount(owner[often], own, len(batch))
-            rows = [(_TEXTS, first // (1 << 14) % known.buckets, first, b"", texts.tobytes())]
+            rows = [(_TEXTS, first // _SLICE % known.buckets, first, b"", texts.tobytes())]
             at, rare = owner.astype("<u2"), distinct[token[~often]]
             for b, keys, who in _split(rare, (rare % np.uint64(known.buckets)).astype(np.int64), at[~often]):
                 rows.append((_WORD_USES, b, first, keys.tobytes(), who.tobytes()))
@@ -265,7 +273,7 @@ def score(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
             for b, keys, who in _split(paired, _pair_bucket(paired, known.buckets), at[~after_rare]):
                 rows.append((_PAIR_USES, b, first, keys.tobytes(), who.tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), columns)], names)
-            first += 1 << 14
+            first += _SLICE
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shipped.value
@@ -277,23 +285,18 @@ def score(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
                 else:
                     waiting[first].append((kind, bucket, keys, vals))
         for first, parts in waiting.items():
-            sums = np.zeros(1 << 14, _TEXT)
-            touched = np.zeros(1 << 14, bool)
+            sums = {_WORD_USES: np.zeros(_SLICE, _TEXT), _PAIR_USES: np.zeros(_SLICE, _TEXT)}
+            rows = []
             for kind, bucket, keys, vals in parts:
                 if kind == _TEXTS:
-                    own = np.frombuffer(vals, _TEXT)
-                    touched[:len(own)] = True
-                    sums["doc_id"][:len(own)] = own["doc_id"]
-                    for c in ("n", "known", "base", "score"):
-                        sums[c][:len(own)] += own[c]
+                    rows.append((_TEXTS, first, vals))
                     continue
-                who = np.frombuffer(vals, "<u2")
-                touched[who] = True
+                who, total = np.frombuffer(vals, "<u2"), sums[kind]
                 if kind == _WORD_USES:
                     counts = _find(tables.get((_WORDS, bucket)), np.frombuffer(keys, "<u8"))
-                    sums["known"] += np.bincount(who, counts > 0, 1 << 14).astype(np.int64)
-                    sums["base"] += np.bincount(who, known.base(counts), 1 << 14)
-                    sums["score"] += np.bincount(who, np.log10(known.word_probability(counts)), 1 << 14)
+                    total["known"] += np.bincount(who, counts > 0, _SLICE).astype(np.int64)
+                    total["base"] += np.bincount(who, known.base(counts), _SLICE)
+                    total["score"] += np.bincount(who, np.log10(known.word_probability(counts)), _SLICE)
                 else:
                     pairs = np.frombuffer(keys, "<u4")
                     before, second = pairs >> np.uint32(16), pairs & np.uint32(_RARE)
@@ -301,22 +304,41 @@ def score(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
                     counts = np.where(rare, 0, _find(tables.get((_PAIRS, bucket)), pairs))
                     seen = known.pair_discount[np.minimum(counts, DISCOUNTED + 1)] * counts / known.context_total[before]
                     own = np.where(rare, 1.0, known.word_probability(known.frequent_counts[np.where(rare, 0, second)]))
-                    sums["score"] += np.bincount(who, np.log10(np.where(counts > 0, seen, known.backoff[before] * own)), 1 << 14)
-            at = np.flatnonzero(touched)
-            found = sums[at]
-            has_id = (found["n"] > 0) & (found["doc_id"] != _NO_ID)  # only the text's own row counts its tokens
+                    total["score"] += np.bincount(who, np.log10(np.where(counts > 0, seen, known.backoff[before] * own)), _SLICE)
+                total["n"] += np.bincount(who, minlength=_SLICE)
+            for kind, layout in ((_WORD_USES, _WORD_SUM), (_PAIR_USES, _PAIR_SUM)):
+                at = np.flatnonzero(sums[kind]["n"])
+                found = np.empty(len(at), layout)
+                found["text"] = at
+                for c in layout.names[1:]:
+                    found[c] = sums[kind][c][at]
+                rows.append((kind, first, found.tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary()))],
+                                             ["kind", "first", "sums"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, texts = defaultdict(lambda: np.zeros(_SLICE, _TEXT)), {}
+        for batch in batches:
+            for kind, first, found in zip(*(c.to_pylist() for c in batch.columns)):
+                part, total = np.frombuffer(found, (_WORD_SUM, _PAIR_SUM, _TEXT)[(_WORD_USES, _PAIR_USES, _TEXTS).index(kind)]), sums[first]
+                if kind == _TEXTS:
+                    texts[first] = part["doc_id"]
+                at = slice(len(part)) if kind == _TEXTS else part["text"]
+                for c in ("n", "known", "base", "score"):
+                    if c in part.dtype.names:
+                        total[c][at] += part[c]
+        for first, ids in texts.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array(first + at), pa.array(found["doc_id"], mask=~has_id), *(pa.array(found[c]) for c in ("n", "known", "base", "score"))],
-                ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
+                [pa.array(ids, mask=ids == _NO_ID), *(pa.array(sums[first][c][:len(ids)]) for c in ("n", "known", "base", "score"))],
+                ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     tables = [t.select(F.lit(k).alias("kind"), "bucket", F.lit(0).cast("long").alias("first"), "keys", F.col("counts").alias("vals"))
               for k, t in ((_WORDS, model.words), (_PAIRS, model.pairs))]
     blocks = texts.mapInArrow(uses, _BLOCK).unionByName(tables[0]).unionByName(tables[1])
-    found = blocks.repartition(model.buckets, "bucket").mapInArrow(
-        look_up, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return found.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))).drop("row")
+    found = blocks.repartition(model.buckets, "bucket").mapInArrow(look_up, "kind int, first long, sums binary")
+    return found.repartition("first").mapInArrow(
+        add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def _find(table: tuple | None, keys: np.ndarray) -> np.ndarray:
