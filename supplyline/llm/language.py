@@ -93,8 +93,8 @@ class Profiles:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The closest language, and the runner-up's share of both distances: a half for a tie, 1 for a perfect match."""
-        own = top_ranks(*grams(text or ""), self.size)
-        if not self.languages or not len(own):
+        own = top_ranks(*grams(text or ""), self.size) if self.languages else []
+        if not len(own):
             return UNKNOWN, 0.0
         at = np.searchsorted(self.codes, own)
         at[(at == len(self.codes)) | (self.codes[np.minimum(at, len(self.codes) - 1)] != own)] = len(self.codes)
