@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,16 +44,19 @@ def transaction_features(raw_fraud: DataFrame) -> DataFrame:
 
 
 def fraud_pipeline(max_iter: int = 60, max_depth: int = 5, seed: int = 7) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in CATEGORICAL_FEATURES
-    ]
+    """Indexed features and boosted trees. Mail domains enter as their rank by frequency, a number, so there may be any
+    number of them; the other text features have a few values each."""
+    indexer = StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=[f"{c}_ix" for c in CATEGORICAL_FEATURES],
+                            handleInvalid="keep", stringOrderType="frequencyDesc")
+    ranks = SQLTransformer(statement="SELECT *, p_domain_ix + 0.0D AS p_domain_rank, r_domain_ix + 0.0D AS r_domain_rank "
+                                     "FROM __THIS__")
     features = NUMERIC_FEATURES + ["log_amount", "hour_of_day", "cents", "p_missing", "r_missing",
-                                   "m4_missing"] + [f"{c}_ix" for c in CATEGORICAL_FEATURES]
+                                   "m4_missing"] + [f"{c}_ix" for c in CATEGORICAL_FEATURES if "domain" not in c]
+    features += ["p_domain_rank", "r_domain_rank"]
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
                         maxBins=64, stepSize=0.1, subsamplingRate=0.8, seed=seed)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    return Pipeline(stages=[indexer, ranks, assembler, gbt])
 
 
 def split_periods(raw_fraud: DataFrame, holdout_start: int = HOLDOUT_START_DT) -> tuple[DataFrame, DataFrame]:

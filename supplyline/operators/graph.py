@@ -1,63 +1,29 @@
-"""Connected components of the card / mail-domain graph, by iterative min-label propagation.
-
-Nodes are cards and normalized purchaser domains; each row links its card to
-its domain. Every card starts labelled with its own id. Each round, a domain
-takes the smallest label among its cards, then each card takes the smallest
-label among itself and its domains; rounds repeat until no label changes.
-Each round is two hash aggregates over the distinct edges (partial
-aggregation absorbs a domain shared by a third of all cards) and the label
-table is checkpointed to the session's checkpoint folder to cut lineage.
-"""
+"""Groups of cards that are linked through shared purchaser mail domains."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_lineage_checkpoints
 from .analysis import normalized_domain
+from .components import connected_components
 
 
-def card_domain_edges(raw_fraud: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(distinct cards, distinct card-domain edges) among transactions with an id."""
-    tx = raw_fraud.filter(F.col("TransactionID").isNotNull() & F.col("card1").isNotNull())
-    cards = tx.select("card1").distinct()
-    edges = (
-        tx.select("card1", normalized_domain("P_emaildomain").alias("domain"))
-        .filter(F.col("domain").isNotNull())
-        .distinct()
-    )
-    return cards, edges
-
-
-def min_label_components(cards: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint: bool = True) -> DataFrame:
-    """Per card: the smallest card id in its component (``component_id``)."""
-    labels = cards.select("card1", F.col("card1").alias("label"))
-    if checkpoint:
-        ensure_lineage_checkpoints(cards.sparkSession)
-        edges = edges.checkpoint()
-    for _ in range(max_rounds):
-        domain_label = edges.join(labels, "card1").groupBy("domain").agg(F.min("label").alias("dlabel"))
-        via_domain = edges.join(domain_label, "domain").groupBy("card1").agg(F.min("dlabel").alias("nlabel"))
-        updated = labels.join(via_domain, "card1", "left").select(
-            "card1",
-            F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("nlabel"), F.col("label")) < F.col("label")).alias("_changed"),
-        )
-        updated = updated.checkpoint() if checkpoint else updated.cache()
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component_id")
-
+def card_email_components(raw_fraud: DataFrame) -> DataFrame:
+    """Per card: component_id (smallest card in its component) and component_cards.
 
-def card_email_components(raw_fraud: DataFrame, max_rounds: int = 100, checkpoint: bool = True) -> DataFrame:
-    """Per card: component_id (smallest card in its component) and component_cards."""
-    cards, edges = card_domain_edges(raw_fraud)
-    comp = min_label_components(cards, edges, max_rounds, checkpoint)
-    sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_cards"))
-    return comp.join(sizes, "component_id").select("card1", "component_id", "component_cards")
+    Only transactions with an id count. Each domain links its cards to the
+    smallest of them, which connects the same cards as all their pairs would.
+    That takes one row per card and domain, found by aggregates, so a domain
+    shared by most cards is no hot key.
+    """
+    pairs = (
+        raw_fraud.filter(F.col("TransactionID").isNotNull() & F.col("card1").isNotNull())
+        .select("card1", normalized_domain("P_emaildomain").alias("domain")).distinct()
+    )
+    smallest = pairs.filter("domain IS NOT NULL").groupBy("domain").agg(F.min("card1").alias("b"))
+    found = connected_components(pairs.join(smallest, "domain").select(F.col("card1").alias("a"), "b"))
+    cards = pairs.select("card1").distinct().join(found, F.col("card1") == F.col("node"), "left")
+    cards = cards.select("card1", F.coalesce("component", "card1").alias("component_id"))
+    sizes = cards.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_cards"))
+    return cards.join(sizes, "component_id").select("card1", "component_id", "component_cards")

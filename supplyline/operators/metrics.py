@@ -160,7 +160,7 @@ def fraud_by_card_type(signals: DataFrame) -> DataFrame:
         signals.filter(F.col("card_type").isNotNull())
         .groupBy("card_type")
         .agg(
-            F.avg("fraud_rate_pct").cast("double").alias("fraud_rate"),
+            (F.sum("fraud_rate_pct").cast("double") / F.count("fraud_rate_pct")).alias("fraud_rate"),
             F.sum("total_transactions").cast("bigint").alias("total"),
         )
     )

@@ -111,9 +111,10 @@ def uniform_from_position(seed: int):
     """A repeatable uniform number in [0, 1) per row from its stored position.
 
     Repeated rows sit at different positions, so they are drawn
-    independently; the draw does not depend on how the scan is split.
+    independently; the draw does not depend on how the scan is split, nor on
+    the folder that the file lies in.
     """
-    h = F.xxhash64(F.lit(seed), F.col(SOURCE_FILE), F.col(SOURCE_ROW))
+    h = F.xxhash64(F.lit(seed), F.substring_index(SOURCE_FILE, "/", -1), F.col(SOURCE_ROW))
     return (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
 
 

@@ -5,9 +5,9 @@ with one card holding a tenth of all transactions, or one customer group
 placing a large share of orders, that task dominates the job. The helpers
 here split such groups:
 
-* ``trailing_window_stats`` partitions by (key, time bucket) and copies each
-  row into the following bucket(s) as read-only context, so each task holds at
-  most a few buckets of one key, and every trailing frame is still complete.
+* ``trailing_window_stats`` keeps running sums per (key, time bucket), with the
+  totals of the bucket(s) before as context, so each task holds at most a few
+  buckets of one key, and every trailing frame is still complete.
 * ``ordered_sequence`` range-partitions on (group, time, tie-breaker), numbers
   rows locally inside each partition, and adds per-partition offsets from a
   small summary, so even a single huge group is numbered in parallel.
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import LATE, calendar_date
+from ..session import ensure_lineage_checkpoints
 
 
 def trailing_window_stats(
@@ -36,21 +37,30 @@ def trailing_window_stats(
     """Per row: rows and sum of ``value_col`` with the same key in [t - span, t].
 
     Both ends are included, as is the row itself and every row with the same
-    time. Time buckets are ``span / slices`` wide; each row appears once as an
-    output row in its own bucket and once as context in each of the next
-    ``slices`` buckets, which together cover any frame that ends in the row's
-    bucket. The input grows ``slices + 1`` times; raise ``slices`` when a
-    single key is dense in time.
+    time. Rows are first totalled per key and time. Each total enters a running
+    sum at its time and leaves it right after the frame's end, so the work is
+    linear in the rows however dense a key is. Running sums start anew in each
+    time bucket of width ``span / slices``, with the totals of the ``slices``
+    buckets before as context, so that one key's rows are spread over tasks.
+    Sums are exact for values of up to six decimals.
     """
     if span % slices:
         raise ValueError("span must be a multiple of slices")
-    width = span // slices
-    bucket = F.floor(F.col(time_col) / F.lit(width)).cast("bigint")
-    copies = F.sequence(F.lit(0), F.lit(slices))
-    spread = df.withColumn("_shift", F.explode(copies)).withColumn("_bucket", bucket + F.col("_shift"))
-    w = Window.partitionBy(key, "_bucket").orderBy(F.col(time_col)).rangeBetween(-span, 0)
-    stats = spread.withColumn(count_name, F.count(F.lit(1)).over(w)).withColumn(sum_name, F.sum(value_col).over(w))
-    return stats.filter(F.col("_shift") == 0).drop("_shift", "_bucket")
+    totals = df.groupBy(F.col(key).alias("_key"), F.col(time_col).alias("_time")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col(value_col).cast("decimal(28,6)")).alias("_sum")
+    )
+    bucket = F.floor(F.col("_time") / F.lit(span // slices)).cast("bigint")
+    spread = totals.withColumn("_shift", F.explode(F.sequence(F.lit(0), F.lit(slices))))
+    changes = spread.select("_key", (bucket + F.col("_shift")).alias("_bucket"), F.inline(F.array(
+        F.struct((F.col("_shift") == 0).alias("_own"), "_time", "_n", "_sum"),
+        F.struct(F.lit(False).alias("_own"), (F.col("_time") + span + 1).alias("_time"), (-F.col("_n")).alias("_n"),
+                 (-F.col("_sum")).alias("_sum")),
+    )))
+    w = Window.partitionBy("_key", "_bucket").orderBy("_time").rangeBetween(Window.unboundedPreceding, 0)
+    stats = changes.withColumn(count_name, F.sum("_n").over(w)).withColumn(
+        sum_name, F.sum("_sum").over(w).cast("double")).filter("_own")
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col(time_col).eqNullSafe(F.col("_time"))
+    return df.join(stats.select("_key", "_time", count_name, sum_name), same).drop("_key", "_time")
 
 
 def ordered_sequence(
@@ -69,11 +79,12 @@ def ordered_sequence(
     unique tie-breaker).
     """
     spark = df.sparkSession
+    ensure_lineage_checkpoints(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, *order_cols]
     parted = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]).withColumn(
         "_part", F.spark_partition_id()
-    )
+    ).checkpoint()  # partition numbers are read twice below and must not be drawn anew
     local_w = Window.partitionBy("_part", group).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     local = parted.withColumn("_lseq", F.row_number().over(local_w)).withColumn(
         "_lprev", F.lag(value_col).over(local_w)

@@ -38,9 +38,6 @@ SOURCE_TYPES: dict[str, dict[str, str]] = {
     },
 }
 
-# Records kept from the head of the card-transaction export by default.
-FRAUD_ROW_CAP = 50000
-
 VIEW_NAMES = ("stg_orders", "stg_payments", "stg_fraud", "mart_order_fulfillment", "mart_shipment_delays",
               "mart_fraud_signals")
 MART_NAMES = ("mart_order_fulfillment", "mart_shipment_delays", "mart_fraud_signals")
@@ -57,9 +54,9 @@ class Source:
     row_cap: int | None = None
 
 
-def manifest_sources(paths: Mapping[str, str], multi_line: bool = False, fraud_row_cap: int | None = FRAUD_ROW_CAP
+def manifest_sources(paths: Mapping[str, str], multi_line: bool = False, fraud_row_cap: int | None = None
                      ) -> list[Source]:
-    """Sources for a name -> path manifest, with the known types and the fraud cap."""
+    """Sources for a name -> path manifest, with their known types; every record counts unless a fraud cap is given."""
     return [
         Source(name, path, SOURCE_TYPES.get(name), multi_line, fraud_row_cap if name == "fraud" else None)
         for name, path in paths.items()

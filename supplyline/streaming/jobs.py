@@ -39,17 +39,21 @@ from ..functions.expressions import (
 )
 from ..operators import marts, staging
 from ..plans.incremental import append_new_keys, create_keyed_table
-from ..sources.tables import SOURCE_FILE, SOURCE_ROW
+from ..sources.tables import SOURCE_FILE, SOURCE_ROW, with_stored_position
 
 BATCH_COL = "batch_id"
 
 
 def stream_files(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet landing folder as a stream; each new file is new input."""
+    """A Parquet landing folder as a stream; each new file is new input.
+
+    Rows carry their stored position, unless the files hold one already.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    return stream if SOURCE_ROW in stream.columns else with_stored_position(stream)
 
 
 def run_to_completion(query: StreamingQuery) -> None:

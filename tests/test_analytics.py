@@ -175,3 +175,34 @@ def test_components_chain_needs_several_rounds(spark):
     raw = spark.createDataFrame(rows, "TransactionID bigint, card1 bigint, P_emaildomain string")
     got = {r["card1"]: (r["component_id"], r["component_cards"]) for r in graph.card_email_components(raw).collect()}
     assert got == {10: (10, 5), 11: (10, 5), 12: (10, 5), 13: (10, 5), 14: (10, 5), 15: (15, 1)}
+
+
+def test_components_of_a_long_chain(spark):
+    from supplyline.operators.components import connected_components
+
+    edges = spark.createDataFrame([(k + 1, k) for k in range(1000)] + [(5001, 5000), (7, 7), (None, 3)], "a long, b long")
+    got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
+    assert got == {**{k: 0 for k in range(1001)}, 5000: 5000, 5001: 5000}
+
+
+def test_card_ranking_keeps_the_unrounded_mean(spark):
+    from decimal import Decimal
+
+    from supplyline.operators.metrics import fraud_by_card_type
+
+    rates = [("visa", Decimal(r), 1) for r in ("1.00", "1.00", "1.01")]
+    signals = spark.createDataFrame(rates, "card_type string, fraud_rate_pct decimal(5,2), total_transactions long")
+    assert abs(fraud_by_card_type(signals).first()["fraud_rate"] - 3.01 / 3) < 1e-12
+
+
+def test_customer_gaps_do_not_depend_on_shuffle_reuse(spark, sf1):
+    from supplyline.plans import jobs
+
+    want = jobs.customer_order_gaps(spark, sf1).count()
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        gaps = jobs.customer_order_gaps(spark, sf1)
+        assert gaps.count() == want
+        assert gaps.groupBy("customer_id", "order_seq").count().filter("count > 1").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
