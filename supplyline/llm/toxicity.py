@@ -92,6 +92,7 @@ def train(texts: pa.Array, labels: np.ndarray, buckets: int = 1 << 17, size: int
     rng = np.random.default_rng(seed)
     layers = [rng.normal(0, 0.1, (len(used), size)), rng.normal(0, 0.1, (size, 2)), np.zeros(2)]
     first, second = [np.zeros_like(x) for x in layers], [np.zeros_like(x) for x in layers]
+    best = np.inf, layers.copy()  # such fast steps can overshoot, so the best layers are kept, not the last
     target = np.stack([1 - labels, labels], axis=1)
     balance = (0.5 / target.mean(axis=0))[labels.astype(int)][:, None] / len(labels)
     for step in range(1, steps + 1):
@@ -100,15 +101,19 @@ def train(texts: pa.Array, labels: np.ndarray, buckets: int = 1 << 17, size: int
         text_vectors = _sums(text, word_vectors[word] * share[:, None], len(labels))
         logits = text_vectors @ out + bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error = (odds / odds.sum(axis=1, keepdims=True) - target) * balance
+        chance = odds / odds.sum(axis=1, keepdims=True)
+        loss = -np.sum(balance * target * np.log(chance + 1e-12))
+        if loss < best[0]:
+            best = loss, layers.copy()
+        error = (chance - target) * balance
         to_words = _sums(word, (error @ out.T)[text] * share[:, None], n_words) / per_word
         slopes = [_sums(bucket, to_words[place], len(used)) + decay / len(labels) * embeddings, text_vectors.T @ error, error.sum(axis=0)]
         for k, slope in enumerate(slopes):
             first[k] = 0.9 * first[k] + 0.1 * slope
             second[k] = 0.99 * second[k] + 0.01 * slope**2
             move = first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
-            layers[k] = layers[k] - (output_rate if k else rate) * move
-    embeddings, out, bias = layers
+            layers[k] = layers[k] - (output_rate if k else rate) * (1 - step / (steps + 1)) * move
+    embeddings, out, bias = best[1]
     weight = np.zeros(buckets)
     weight[used] = embeddings @ (out[:, 1] - out[:, 0])
     return Model(weight, float(bias[1] - bias[0]))
