@@ -35,9 +35,8 @@ from ..functions.expressions import (
     exact_rate_pct,
     fraud_flag,
     parse_timestamp,
-    week_ending,
 )
-from ..operators import marts, staging
+from ..operators import marts, metrics, staging
 from ..plans.incremental import append_new_keys, create_keyed_table
 from ..sources.tables import SOURCE_FILE, SOURCE_ROW, with_stored_position
 
@@ -69,6 +68,11 @@ def _write_batch(updated: DataFrame, batch_id: int, sink: str) -> None:
     )
 
 
+def _write_empty(rows: DataFrame, sink: str) -> None:
+    """Make a sink readable before its first batch."""
+    _write_batch(rows.sparkSession.createDataFrame([], rows.schema), -1, sink)
+
+
 def upsert_log_writer(sink: str):
     """foreachBatch function writing each batch's updated groups to its own folder."""
 
@@ -210,27 +214,6 @@ def start_critical_delay_alerts(spark: SparkSession, raw_orders_stream: DataFram
 # Fulfillment from streams ----------------------------------------------------
 
 
-def stream_fulfillment_rows(raw_orders_stream: DataFrame, raw_payments_stream: DataFrame) -> DataFrame:
-    """Order x payment fact rows from two streams, emitted as soon as both sides have arrived.
-
-    An inner stream-stream join on ``order_id``: each side's rows wait in the
-    join state for matches from the other side. Orders that never receive a
-    payment are not emitted here; the batch mart carries them.
-    """
-    o = staging.stg_orders(raw_orders_stream)
-    p = staging.stg_payments(raw_payments_stream).select(
-        F.col("order_id").alias("_pay_order_id"), "payment_amount", "payment_type"
-    )
-    joined = o.join(p, o["order_id"] == p["_pay_order_id"], "inner").drop("_pay_order_id")
-    return joined.select(
-        *staging.STG_ORDERS_COLUMNS,
-        "payment_amount",
-        "payment_type",
-        delivery_status("delivered_date", "estimated_date").alias("delivery_status"),
-        days_late("delivered_date", "estimated_date").alias("days_late"),
-    )
-
-
 def append_writer(path: str):
     """foreachBatch function writing each batch to its own folder (idempotent on replay)."""
 
@@ -241,49 +224,73 @@ def append_writer(path: str):
 
 
 def start_order_fulfillment(raw_orders_stream: DataFrame, raw_payments_stream: DataFrame, sink: str,
-                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start(stream_fulfillment_rows(raw_orders_stream, raw_payments_stream), checkpoint,
-                  append_writer(sink), "append", available_now)
+                            checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Store staged orders and staged payments as they arrive, one query each.
 
+    A payment may come long before or after its order, so a join inside the
+    stream would have to remember every row for ever. Here neither query keeps
+    state; ``order_fulfillment_view`` joins what has arrived.
+    """
+    sides = {"orders": staging.stg_orders(raw_orders_stream), "payments": staging.stg_payments(raw_payments_stream)}
+    for name, rows in sides.items():
+        _write_empty(rows, f"{sink}/{name}")
+    return [_start(rows, f"{checkpoint}/{name}", append_writer(f"{sink}/{name}"), "append", available_now)
+            for name, rows in sides.items()]
 
-def wall_clock_instant(ts_ntz) -> "F.Column":
-    """A zone-less time as the instant with the same UTC wall-clock reading.
 
-    Watermarks need a zoned timestamp; this conversion is exact and does not
-    depend on the session time zone, so weeks stay aligned to local dates.
-    """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, ts_ntz))
+def order_fulfillment_view(spark: SparkSession, sink: str) -> DataFrame:
+    """The fulfillment mart over all orders and payments that have arrived, unpaid orders included."""
+    orders, payments = (spark.read.parquet(f"{sink}/{name}").drop(BATCH_COL) for name in ("orders", "payments"))
+    return marts.mart_order_fulfillment(orders, payments)
 
 
-def weekly_volume(raw_orders_stream: DataFrame, payments: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Running fulfillment rows per order week (Monday to Sunday) and delivery status.
+# Weekly volume with a lateness bound -------------------------------------------
 
-    Streamed orders are joined to the payments table (a stream-static left
-    join, so unpaid orders count once, as in the mart). The watermark on the
-    order time lets rows up to ``lateness`` behind the latest order time still
-    update their week; older weeks are closed and their state dropped.
+
+def weekly_volume_writer(payments: DataFrame, sink: str, lateness: str):
+    """foreachBatch function counting a batch's fulfillment rows per week and setting late ones aside.
+
+    A row is late if its order time lies more than ``lateness`` behind the
+    latest one of all batches before. Each batch stores that latest time for
+    the next, so a replayed batch decides as it did before.
     """
-    o = staging.stg_orders(raw_orders_stream).withColumn("_event", wall_clock_instant(F.col("order_date")))
-    o = o.withWatermark("_event", lateness)
-    p = payments.select("order_id", "payment_amount", "payment_type")
-    rows = o.join(p, "order_id", "left").withColumn(
-        "delivery_status", delivery_status("delivered_date", "estimated_date")
-    )
-    # Seven-day windows aligned to Mondays (the epoch is a Thursday); the
-    # week's Sunday is carried as a key so no zone conversion is needed.
-    week = F.window("_event", "7 days", "7 days", "4 days")
-    return rows.groupBy(week.alias("w"), week_ending("order_date").alias("week_ending"), "delivery_status").agg(
-        F.count(F.lit(1)).alias("row_count")
-    ).select("week_ending", "delivery_status", "row_count")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = marts.mart_order_fulfillment(staging.stg_orders(batch), payments).persist()
+        try:
+            latest = spark.read.parquet(f"{sink}/latest/{BATCH_COL}={batch_id - 1}").first()["order_date"]
+            late = F.coalesce(F.col("order_date") < F.lit(latest).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness}"),
+                              F.lit(False))
+            _write_batch(metrics.weekly_order_volume(rows.filter(~late)), batch_id, f"{sink}/weekly")
+            _write_batch(rows.filter(late), batch_id, f"{sink}/late")
+            newest = F.greatest(F.max("order_date"), F.lit(latest).cast("timestamp_ntz"))
+            _write_batch(rows.agg(newest.alias("order_date")), batch_id, f"{sink}/latest")
+        finally:
+            rows.unpersist()
+
+    return write
 
 
 def start_weekly_volume(raw_orders_stream: DataFrame, payments: DataFrame, sink: str, checkpoint: str,
-                        lateness: str = "30 days", available_now: bool = True) -> StreamingQuery:
-    return _start(weekly_volume(raw_orders_stream, payments, lateness), checkpoint, upsert_log_writer(sink),
-                  "update", available_now)
+                        lateness: str, available_now: bool = True) -> StreamingQuery:
+    """Running fulfillment rows per order week and delivery status, from streamed orders and the payments table.
+
+    Orders up to ``lateness`` (such as "30 days") behind the latest order time
+    still count in their week. Later ones leave published weeks as they are
+    and go to a side table (``late_order_rows``), so no row is lost.
+    """
+    nothing_yet = raw_orders_stream.sparkSession.sql("SELECT CAST(NULL AS TIMESTAMP_NTZ) AS order_date")
+    _write_batch(nothing_yet, -1, f"{sink}/latest")
+    return _start(raw_orders_stream, checkpoint, weekly_volume_writer(payments, sink, lateness), "append", available_now)
 
 
 def weekly_volume_view(spark: SparkSession, sink: str) -> DataFrame:
-    return current_groups(spark, sink, ["week_ending", "delivery_status"]).orderBy("week_ending",
-                                                                                     "delivery_status")
+    """Rows per week and delivery status over all batches, without the late ones."""
+    weekly = spark.read.parquet(f"{sink}/weekly").groupBy("week_ending", "delivery_status")
+    return metrics.sort_group_keys(weekly.agg(F.sum("row_count").alias("row_count")), ["week_ending", "delivery_status"])
+
+
+def late_order_rows(spark: SparkSession, sink: str) -> DataFrame:
+    """Fulfillment rows that came too late for the weekly volume."""
+    return spark.read.parquet(f"{sink}/late").drop(BATCH_COL)

@@ -80,17 +80,39 @@ def test_stream_weekly_volume_with_generous_bound_equals_batch(spark, odd, scrat
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
-def test_stream_weekly_volume_tight_bound_only_drops_rows(spark, odd, scratch_dir):
+def test_stream_weekly_volume_and_late_rows_add_up_to_the_batch(spark, odd, scratch_dir):
     from supplyline.operators import metrics
 
     payments = staging.stg_payments(read_table(spark, odd, "order_payments"))
     _land_and_run(spark, odd, "supply_orders", scratch_dir,
                   lambda s: streaming.start_weekly_volume(s, payments, f"{scratch_dir}/sink", f"{scratch_dir}/ck",
                                                           lateness="1 day"))
-    got = {(r[0], r[1]): r[2] for r in streaming.weekly_volume_view(spark, f"{scratch_dir}/sink").collect()}
+    got = streaming.weekly_volume_view(spark, f"{scratch_dir}/sink")
+    late = streaming.late_order_rows(spark, f"{scratch_dir}/sink")
+    assert got.count() > 0 and late.count() > 0
+    both = got.unionByName(metrics.weekly_order_volume(late)).groupBy("week_ending", "delivery_status").agg(
+        F.sum("row_count").alias("row_count"))
     fulfillment = marts.mart_order_fulfillment(staging.stg_orders(read_table(spark, odd, "supply_orders")), payments)
-    batch = {(r[0], r[1]): r[2] for r in metrics.weekly_order_volume(fulfillment).collect()}
-    assert all(got[k] <= batch[k] for k in got)
+    batch = metrics.weekly_order_volume(fulfillment)
+    assert both.exceptAll(batch).count() == 0 and batch.exceptAll(both).count() == 0
+
+
+def test_stream_fulfillment_holds_unpaid_orders_and_early_payments(spark, odd, scratch_dir):
+    def start(part):
+        streams = []
+        for table in ("supply_orders", "order_payments"):
+            rows = read_table(spark, odd, table, with_position=True)
+            rows.filter(F.col("_source_row") % 2 == part).write.mode("append").parquet(f"{scratch_dir}/{table}")
+            streams.append(streaming.stream_files(spark, f"{scratch_dir}/{table}", rows.schema))
+        return streaming.start_order_fulfillment(*streams, f"{scratch_dir}/sink", f"{scratch_dir}/ck")
+
+    for part in range(2):
+        for query in start(part):
+            streaming.run_to_completion(query)
+    got = streaming.order_fulfillment_view(spark, f"{scratch_dir}/sink")
+    batch = marts.mart_order_fulfillment(staging.stg_orders(read_table(spark, odd, "supply_orders")),
+                                         staging.stg_payments(read_table(spark, odd, "order_payments")))
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
 def test_replayed_batches_are_written_once(spark, odd, scratch_dir):
