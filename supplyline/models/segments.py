@@ -63,5 +63,5 @@ def segment_profile(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("segment").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.avg("transaction_amount").alias("mean_amount"),
-        F.avg(F.col("is_fraud").cast("double")).alias("fraud_rate"),
+        F.avg(F.col("is_fraud").cast("double")).alias("fraud_share"),
     )

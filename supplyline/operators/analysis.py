@@ -15,6 +15,7 @@ from ..functions.expressions import (
     LATE,
     calendar_date,
     day_difference,
+    days_late,
     delivery_status,
     fraud_flag,
     month_label,
@@ -147,6 +148,53 @@ def seller_delay_rates(order_items: DataFrame, stg_orders: DataFrame) -> DataFra
     return g.withColumn("late_pct", F.col("late_orders").cast("double") / F.col("orders").cast("double") * 100.0)
 
 
+def carrier_delay_rates(shipments: DataFrame, stg_orders: DataFrame, critical: int = 7) -> DataFrame:
+    """Per carrier: distinct orders with a staged order row, how many were late or critically late, worst share first.
+
+    Carrier names are compared without case and surrounding white space; NULL
+    is a carrier of its own. Orders are flagged once each and joined on their
+    uniform id, so a carrier with most parcels does not skew the join.
+    """
+    late = delivery_status("delivered_date", "estimated_date") == LATE
+    is_critical = late & (days_late("delivered_date", "estimated_date") >= critical)
+    flags = stg_orders.groupBy("order_id").agg(
+        F.max(late.cast("int")).alias("_late"), F.max(is_critical.cast("int")).alias("_critical"))
+    carrier = F.lower(F.regexp_replace("carrier_name", r"^\s+|\s+$", ""))
+    rows = shipments.select(carrier.alias("carrier"), "order_id").distinct().join(flags, "order_id")
+    rates = rows.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("_late"), F.lit(0)).alias("late_orders"),
+        F.coalesce(F.sum("_critical"), F.lit(0)).alias("critical_orders"),
+    )
+    late_pct = F.col("late_orders").cast("double") / F.col("orders").cast("double") * 100.0
+    return rates.withColumn("late_pct", late_pct).orderBy(F.desc("late_pct"), "carrier")
+
+
+def payment_reconciliation(order_items: DataFrame, order_payments: DataFrame) -> DataFrame:
+    """Per order: cost of its lines, sum of its payments, and what was paid too much (negative: too little).
+
+    A line or payment exported twice counts once. Amounts are rounded to cents
+    and summed exactly. Each side is shuffled once by order id, which serves
+    its de-duplication, its sums and the join of both.
+    """
+
+    def cents(name: str):
+        return F.round(name, 2).cast("decimal(18,2)")
+
+    def total(rows: DataFrame, keys: list[str], amount, name: str) -> DataFrame:
+        distinct = rows.repartition("order_id").dropDuplicates(keys)
+        return distinct.groupBy("order_id").agg(F.sum(amount).cast("decimal(18,2)").alias(name))
+
+    lines = order_items.select("order_id", "order_item_id", "price", "freight_value")
+    payments = order_payments.select("order_id", "payment_sequential", "payment_value").dropna(
+        subset=["order_id", "payment_value"])
+    due = total(lines, ["order_id", "order_item_id"], cents("price") + cents("freight_value"), "due")
+    paid = total(payments, payments.columns, cents("payment_value"), "paid")
+    nothing = F.lit(0).cast("decimal(18,2)")
+    difference = F.coalesce("paid", nothing) - F.coalesce("due", nothing)
+    return due.join(paid, "order_id", "full").withColumn("difference", difference.cast("decimal(18,2)"))
+
+
 def order_item_summary(order_items: DataFrame) -> DataFrame:
     """Per order: lines, distinct sellers, goods value and freight; a repeated line counts once.
 

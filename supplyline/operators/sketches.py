@@ -4,8 +4,7 @@
   register array per group, merged map-side.
 * Quantiles use ``percentile_approx`` (a mergeable Greenwald-Khanna style
   summary) with rank error below ``1 / accuracy``.
-* The exact median uses that sketch only to bracket the middle ranks, then
-  ranks the few rows inside the bracket exactly.
+* The exact median takes a running total over the counts of distinct values.
 * Heavy hitters are exact: a partial aggregate per task collapses a hot key
   before the shuffle, and the top-k is a per-partition top-k plus one merge.
 * Sampling draws a per-row uniform number from a hash of the seed and the
@@ -52,53 +51,27 @@ def approx_quantiles_by(
     return agg.select(*keys, "n", *[F.col("_q")[i].cast("double").alias(nm) for i, nm in enumerate(names)])
 
 
-def exact_median_by(df: DataFrame, keys: Sequence[str], column: str, margin: float = 0.01,
-                    accuracy: int = 10000, extra_aggs: Sequence = ()) -> DataFrame:
-    """Exact median of ``column`` per group (mean of the two middle values for even counts).
+def exact_stats_by(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Count, mean, exact median (mean of the two middle values for even counts) and maximum of ``column`` per group.
 
-    Pass 1 finds per group its count and a value bracket [lo, hi] around the
-    middle ranks from a quantile sketch (quantiles 0.5 -/+ ``margin``, whose
-    rank error 1/``accuracy`` is far smaller than the margin). Pass 2 keeps
-    only rows inside the bracket, counts the rows below it, and ranks the
-    bracket's distinct values exactly. Only about ``2 * margin`` of the rows
-    reach the ranking window, and no group's full value list is ever held.
-    NULL values are ignored. ``extra_aggs`` (over the non-NULL value column
-    ``_v``) ride along in pass 1 and appear in the result, so a caller needing
-    counts or means beside the median reads the data no more often.
+    The data is read once: equal values are counted before the shuffle, and a
+    running total over those counts finds the middle ranks. A group thus costs
+    its distinct values, however many rows it has, and the window can spill.
+    NULL values are ignored.
     """
-    vals = df.select(*keys, F.col(column).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
-        *extra_aggs,
+    counts = df.select(*keys, F.col(column).cast("double").alias("_v")).filter(F.col("_v").isNotNull()).groupBy(
+        *keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys)
+    ranked = counts.withColumn("_end", F.sum("_c").over(group.orderBy("_v"))).withColumn("_n", F.sum("_c").over(group))
+    # The middle ranks are (n + 1) // 2 and n // 2 + 1, equal for odd n.
+    first, second = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    return ranked.groupBy(*keys).agg(
+        F.sum("_c").alias("count"),
+        (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("mean"),
+        ((F.min(F.when(F.col("_end") >= first, F.col("_v"))) + F.min(F.when(F.col("_end") >= second, F.col("_v")))) / 2.0
+         ).alias("median"),
+        F.max("_v").alias("max"),
     )
-    extra_cols = [c for c in stats.columns if c not in (*keys, "_n", "_b")]
-    bounds = stats.select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    tagged = vals.join(bounds, list(keys), "inner")
-    below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    inside = (
-        tagged.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        inside.join(below, list(keys), "inner")
-        .join(bounds.select(*keys, "_n"), list(keys), "inner")
-        .withColumn("_end", F.col("_below") + F.sum("_c").over(w))
-        .withColumn("_start", F.col("_end") - F.col("_c") + 1)
-    )
-    # Middle ranks: m1 = (n + 1) // 2 and m2 = n // 2 + 1 (equal for odd n).
-    m1 = F.floor((F.col("_n") + 1) / 2)
-    m2 = F.floor(F.col("_n") / 2) + 1
-    hit1 = (F.col("_start") <= m1) & (F.col("_end") >= m1)
-    hit2 = (F.col("_start") <= m2) & (F.col("_end") >= m2)
-    medians = ranked.groupBy(*keys).agg(
-        ((F.max(F.when(hit1, F.col("_v"))) + F.max(F.when(hit2, F.col("_v")))) / 2.0).alias("median")
-    )
-    if not extra_cols:
-        return medians
-    return medians.join(stats.select(*keys, *extra_cols), list(keys), "inner")
 
 
 def heavy_hitters(df: DataFrame, key: str, k: int = 20) -> DataFrame:

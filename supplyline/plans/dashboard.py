@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import (
@@ -28,6 +28,7 @@ from ..functions.expressions import (
     week_ending,
 )
 from ..operators import filters, metrics
+from ..session import ensure_lineage_checkpoints
 
 FIGURE_COLUMNS = ["figure", "label", "series", "value"]
 
@@ -47,6 +48,12 @@ def page_cube(fulfillment: DataFrame) -> DataFrame:
     )
 
 
+def stored_cube(fulfillment: DataFrame) -> DataFrame:
+    """The page cube, computed once and kept in the shared checkpoint folder for all figures that use it."""
+    ensure_lineage_checkpoints(fulfillment.sparkSession)
+    return page_cube(fulfillment).checkpoint()
+
+
 def filter_cube(cube: DataFrame, start=None, end=None, statuses: Sequence[str] | None = None) -> DataFrame:
     """The dashboard filter applied to cube rows (order day in range, status chosen)."""
     out = cube
@@ -135,7 +142,7 @@ def dashboard_figures(fulfillment: DataFrame, signals: DataFrame, start=None, en
     Order figures come from one cube of the fulfillment mart; the raw-data
     preview is the only figure that reads fulfillment rows themselves.
     """
-    cube = page_cube(fulfillment)
+    cube = stored_cube(fulfillment)
     chosen = filter_cube(cube, start, end, statuses)
     breakdown = cube_breakdown(chosen)
     return {
@@ -151,6 +158,44 @@ def dashboard_figures(fulfillment: DataFrame, signals: DataFrame, start=None, en
     }
 
 
+def key_insights(fulfillment: DataFrame, signals: DataFrame, target: float = 80.0) -> DataFrame:
+    """The page's key insights in one row.
+
+    Critical delays; the riskiest card network and how its fraud rate compares
+    with the mean of all groups; growth of the last twelve months over the
+    twelve before; and the month since when the on-time rate has stayed below
+    ``target`` (NULL if the last month reaches it). Everything but the fraud
+    figures comes from the page cube, which has a few rows per day.
+    """
+    cube = stored_cube(fulfillment)
+    everything = Window.partitionBy()
+    critical = cube.agg(F.coalesce(F.sum(F.when(F.col("delay_category") == "critical", F.col("rows"))), F.lit(0))
+                        .alias("critical_delays"))
+
+    mean_rate = signals.agg((F.sum("fraud_rate_pct").cast("double") / F.nullif(F.count("fraud_rate_pct"), F.lit(0)))
+                            .alias("_mean"))
+    top_card = metrics.fraud_by_card_type(signals).limit(1).select(
+        F.col("card_type").alias("top_card_type"), F.col("fraud_rate").alias("_top"))
+
+    month = F.year("order_day") * 12 + F.month("order_day")
+    monthly = cube.groupBy(month.alias("_month")).agg(F.sum("rows").alias("_rows"))
+    ago = F.max("_month").over(everything) - F.col("_month")
+    recent, prior = (F.sum(F.when(F.col("_ago").between(k, k + 11), F.col("_rows"))).cast("double") for k in (0, 12))
+    growth = monthly.withColumn("_ago", ago).agg(((F.try_divide(recent, prior) - 1) * 100).alias("order_growth_pct"))
+
+    rates = cube_monthly_on_time_rate(cube, target)
+    reached = F.max(F.when(F.col("on_time_rate") >= F.col("target"), F.col("month"))).over(everything)
+    since = rates.withColumn("_reached", reached).filter("_reached IS NULL OR month > _reached").agg(
+        F.min("month").alias("below_target_since"))
+
+    row = critical
+    for part in (mean_rate, top_card, growth, since):
+        row = row.unionByName(part, allowMissingColumns=True)
+    row = row.agg(*[F.max(c).alias(c) for c in row.columns])
+    return row.select("critical_delays", "top_card_type", F.try_divide("_top", "_mean").alias("top_card_ratio"),
+                      "order_growth_pct", "below_target_since")
+
+
 def _long(figure: str, df: DataFrame, label, series, value) -> DataFrame:
     return df.select(
         F.lit(figure).alias("figure"),

@@ -17,6 +17,7 @@ from ..functions import expressions
 from ..models import delivery, fraud, segments
 from ..operators import analysis, filters, graph, marts, metrics, quality, sketches, staging, windows
 from ..sources import sinks
+from ..sources.tables import read_table
 from ..session import shared_dir
 from . import dashboard, pipeline
 from .models import Models
@@ -56,10 +57,16 @@ def monthly_on_time_rate(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures; the fulfillment join runs once, through the page cube."""
     m = Models(spark, folder)
-    cube = dashboard.page_cube(m.fulfillment)
+    cube = dashboard.stored_cube(m.fulfillment)
     return dashboard.cube_kpis(dashboard.filter_cube(cube), cube, m.signals)
 
 
+def key_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's key insights, computed instead of written by hand."""
+    m = Models(spark, folder)
+    return dashboard.key_insights(m.fulfillment, m.signals)
+
+
 def weekly_order_volume(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.weekly_order_volume(filters.filter_orders(Models(spark, folder).fulfillment))
 
@@ -186,6 +193,17 @@ def seller_delay_rates(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.seller_delay_rates(m.raw("items"), m.stg_orders)
 
 
+def carrier_delay_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Carriers ranked by the share of their orders that arrive late."""
+    return analysis.carrier_delay_rates(read_table(spark, folder, "order_shipments"), Models(spark, folder).stg_orders)
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What each order's lines cost against what was paid for it."""
+    m = Models(spark, folder)
+    return analysis.payment_reconciliation(m.raw("items"), m.raw("payments"))
+
+
 def order_item_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.order_item_summary(Models(spark, folder).raw("items"))
 
@@ -212,12 +230,9 @@ def _delivered_leads(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_lead_time_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per order month: delivered rows, mean, exact median and maximum lead time in days."""
-    leads = _delivered_leads(spark, folder)
-    extra = [F.count(F.lit(1)).alias("delivered_rows"), F.avg("_v").alias("mean_lead_days"),
-             F.max("_v").alias("max_lead_days")]
-    med = sketches.exact_median_by(leads, ["month"], "lead_days", extra_aggs=extra)
-    return med.select("month", "delivered_rows", "mean_lead_days", F.col("median").alias("median_lead_days"),
-                      "max_lead_days")
+    stats = sketches.exact_stats_by(_delivered_leads(spark, folder), ["month"], "lead_days")
+    return stats.select("month", F.col("count").alias("delivered_rows"), F.col("mean").alias("mean_lead_days"),
+                        F.col("median").alias("median_lead_days"), F.col("max").alias("max_lead_days"))
 
 
 def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,6 +343,11 @@ def transaction_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.transaction_segments(Models(spark, folder).raw("fraud"), shared_dir(spark, "segments-model"))
 
 
+def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, mean amount and fraud share of each behaviour segment of card transactions."""
+    return segments.segment_profile(transaction_segments(spark, folder))
+
+
 def dashboard_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Every figure of one dashboard refresh with the sample filter, as long-format rows."""
     m = Models(spark, folder)

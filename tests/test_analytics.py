@@ -60,7 +60,7 @@ def test_exact_median_even_odd_and_ties(spark):
     rows += [("c", float(rng.randint(0, 30))) for _ in range(3001)]
     rows += [("d", 7.0)] * 10 + [("d", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r["median"] for r in sketches.exact_median_by(df, ["g"], "v").collect()}
+    got = {r["g"]: r["median"] for r in sketches.exact_stats_by(df, ["g"], "v").collect()}
     pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna()
     exp = pdf.groupby("g")["v"].median().to_dict()
     assert got == exp

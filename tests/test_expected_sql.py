@@ -9,7 +9,8 @@ import pytest
 from supplyline.plans import jobs
 from supplyline.plans.expected_sql import available, expected_sql
 
-TABLES = ["supply_orders", "order_payments", "order_items", "card_transactions", "patients", "encounters"]
+TABLES = ["supply_orders", "order_payments", "order_items", "card_transactions", "patients", "encounters",
+          "order_shipments"]
 
 
 def _norm(v):

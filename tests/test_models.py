@@ -43,3 +43,5 @@ def test_segments_cover_every_transaction(spark, sf01, scratch_dir):
     assert {r[0] for r in assigned.select("segment").distinct().collect()} <= {0, 1, 2, 3}
     prof = segments.segment_profile(assigned).collect()
     assert sum(r["transactions"] for r in prof) == assigned.count()
+    frauds = sum(r["transactions"] * r["fraud_share"] for r in prof)
+    assert abs(frauds - assigned.filter("is_fraud").count()) < 1e-6

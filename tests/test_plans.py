@@ -55,3 +55,12 @@ def test_delay_severity_has_no_global_sort(spark, sf001):
 def test_card_velocity_partitions_by_card_and_bucket(spark, sf001):
     text = plan_text(jobs.card_velocity_24h(spark, sf001))
     assert "hashpartitioning(card1" in text and "_bucket" in text
+
+
+def test_lead_time_stats_read_orders_once(spark, sf001):
+    assert len(scan_lines(jobs.delivery_lead_time_stats(spark, sf001), "supply_orders")) == 1
+
+
+def test_headline_figures_join_orders_to_payments_before_the_final_plan(spark, sf001):
+    text = plan_text(jobs.kpi_summary(spark, sf001))
+    assert "supply_orders.parquet" not in text and "order_payments.parquet" not in text
