@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import expressions
-from ..models import delivery, fraud, segments
-from ..operators import analysis, filters, graph, marts, metrics, quality, sketches, staging, windows
+from ..models import delivery, demand, fraud, segments
+from ..operators import analysis, changes, filters, graph, marts, metrics, quality, sketches, staging, windows
 from ..sources import sinks
 from ..sources.tables import read_table
 from ..session import shared_dir
@@ -348,6 +348,16 @@ def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
     return segments.segment_profile(transaction_segments(spark, folder))
 
 
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines expected per product in the next quarter, beside those that came."""
+    return demand.product_demand_forecast(Models(spark, folder).raw("items"), shared_dir(spark, "demand-model"))
+
+
+def order_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every insert and update of each order over its repeated exports."""
+    return changes.change_log(Models(spark, folder).raw("orders", with_position=True), "order_id")
+
+
 def dashboard_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Every figure of one dashboard refresh with the sample filter, as long-format rows."""
     m = Models(spark, folder)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import marts, staging
+from ..operators import marts, quality, staging
 from ..sources import sinks
 from ..sources.audit import path_exists
 from ..sources.csv import csv_scan, csv_scan_head
@@ -191,6 +191,56 @@ def publish_marts(spark: SparkSession, mart_frames: Mapping[str, DataFrame], war
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def store_models(spark: SparkSession, database: str, warehouse: str) -> dict[str, int]:
+    """Store the six models over the raw tables of ``database`` and show them as lasting views; return their rows.
+
+    A lasting view can't hold a DataFrame, so each model is written once to
+    the table ``model_{name}`` and the view reads that. Marts are built from
+    the stored staging models, and delays from the stored fulfillment rows, so the join runs once.
+    """
+    raws = [spark.table(raw_table_name(n, database)) for n in ("orders", "payments", "fraud")]
+    builders = {
+        "stg_orders": lambda: staging.stg_orders(raws[0]),
+        "stg_payments": lambda: staging.stg_payments(raws[1]),
+        "stg_fraud": lambda: staging.stg_fraud(raws[2]),
+        "mart_order_fulfillment": lambda: marts.mart_order_fulfillment(stored("stg_orders"), stored("stg_payments")),
+        "mart_shipment_delays": lambda: marts.mart_shipment_delays(stored("mart_order_fulfillment")),
+        "mart_fraud_signals": lambda: marts.mart_fraud_signals(stored("stg_fraud")),
+    }
+
+    def stored(name: str) -> DataFrame:
+        return spark.table(f"{database}.model_{name}")
+
+    rows = {}
+    for name, build in builders.items():
+        rows[name] = sinks.table_sink(build(), f"{database}.model_{name}", path=f"{warehouse.rstrip('/')}/models/{name}")
+    for name in builders:
+        spark.sql(f"CREATE OR REPLACE VIEW {sinks.quoted(f'{database}.{name}')} AS "
+                  f"SELECT * FROM {sinks.quoted(f'{database}.model_{name}')}")
+    return rows
+
+
+def daily_refresh(spark: SparkSession, sources: list[Source], lake_root: str, warehouse: str, database: str,
+                  schema: str = "staging") -> DataFrame:
+    """The whole daily run: load every source, rebuild the views of ``database``, test them, publish the marts that pass.
+
+    A mart with a failing rule of its own is held back and its published copy
+    stays. A missing source fails the run before it changes anything. Returns
+    each model's rows, failed rules and whether it was published.
+    """
+    require_sources(spark, sources)
+    sinks.create_schema(spark, database)
+    ingest_sources(spark, sources, lake_root)
+    load_raw_tables(spark, lake_datasets(spark, lake_root, [s.name for s in sources]), warehouse, database)
+    rows = store_models(spark, database, warehouse)
+    report = quality.quality_report({name: spark.table(f"{database}.{name}") for name in rows})
+    failed = [r["model"] for r in report.filter(~F.col("passed")).collect()]
+    passing = [name for name in MART_NAMES if name not in failed]
+    publish_marts(spark, {name: spark.table(f"{database}.{name}") for name in passing}, warehouse, schema)
+    return spark.createDataFrame([(name, n, failed.count(name), name in passing) for name, n in rows.items()],
+                                 "model string, row_count bigint, failed_rules bigint, published boolean")
+
+
 def publish_marts_jdbc(spark: SparkSession, mart_frames: Mapping[str, DataFrame], url: str,
                        schema: str = "staging", properties: Mapping[str, str] | None = None) -> DataFrame:
     """Copy the marts to a database over JDBC as ``{schema}.{mart}``, replacing old copies."""

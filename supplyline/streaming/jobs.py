@@ -294,3 +294,50 @@ def weekly_volume_view(spark: SparkSession, sink: str) -> DataFrame:
 def late_order_rows(spark: SparkSession, sink: str) -> DataFrame:
     """Fulfillment rows that came too late for the weekly volume."""
     return spark.read.parquet(f"{sink}/late").drop(BATCH_COL)
+
+
+# Unpaid orders ----------------------------------------------------------------
+
+
+def time_range_writer(time: str, path: str):
+    """foreachBatch function storing each order's first and last ``time`` within the batch."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        times = batch.groupBy("order_id").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        _write_batch(times, batch_id, path)
+
+    return write
+
+
+def start_unpaid_orders(raw_orders_stream: DataFrame, payment_events_stream: DataFrame, sink: str, checkpoint: str,
+                        available_now: bool = True) -> list[StreamingQuery]:
+    """Store order and payment times as they arrive, one query each, for ``unpaid_orders_view``.
+
+    Each batch leaves one small row per order, and a replayed batch replaces
+    its own, so restarts and repeated records change nothing.
+    """
+    paid = staging.drop_null_keys(payment_events_stream, "order_id").select(
+        "order_id", parse_timestamp("paid_at").alias("paid_at"))
+    sides = {"orders": (staging.stg_orders(raw_orders_stream).select("order_id", "order_date"), "order_date"),
+             "payments": (paid, "paid_at")}
+    nothing_yet = raw_orders_stream.sparkSession.createDataFrame(
+        [], "order_id string, first timestamp_ntz, last timestamp_ntz")
+    for name in sides:
+        _write_batch(nothing_yet, -1, f"{sink}/{name}")
+    return [_start(rows, f"{checkpoint}/{name}", time_range_writer(time, f"{sink}/{name}"), "append", available_now)
+            for name, (rows, time) in sides.items()]
+
+
+def unpaid_orders_view(spark: SparkSession, sink: str, window: str = "7 days") -> DataFrame:
+    """Orders without a payment within ``window`` of their first order time, once that window has closed.
+
+    The clock is the latest payment time so far. Late orders and payments
+    correct the report at the next read, whatever their delay.
+    """
+    orders, payments = (spark.read.parquet(f"{sink}/{name}").groupBy("order_id") for name in ("orders", "payments"))
+    clock = spark.read.parquet(f"{sink}/payments").agg(F.max("last")).first()[0]
+    deadline = F.col("order_date") + F.expr(f"INTERVAL {window}")
+    closed = orders.agg(F.min("first").alias("order_date")).filter(deadline < F.lit(clock).cast("timestamp_ntz"))
+    paid = payments.agg(F.min("first").alias("first_paid_at"))
+    return closed.join(paid, "order_id", "left").filter(
+        F.col("first_paid_at").isNull() | (F.col("first_paid_at") > deadline))

@@ -3,7 +3,7 @@
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from supplyline.models import delivery, fraud, segments
+from supplyline.models import delivery, demand, fraud, segments
 from supplyline.operators import staging
 from supplyline.plans.models import Models
 
@@ -45,3 +45,17 @@ def test_segments_cover_every_transaction(spark, sf01, scratch_dir):
     assert sum(r["transactions"] for r in prof) == assigned.count()
     frauds = sum(r["transactions"] * r["fraud_share"] for r in prof)
     assert abs(frauds - assigned.filter("is_fraud").count()) < 1e-6
+
+
+def test_demand_forecast_beats_last_quarter_and_ignores_holdout(spark, sf1, scratch_dir):
+    items = spark.read.parquet(f"{sf1}/order_items.parquet")
+    got = {r["product_id"]: r for r in demand.product_demand_forecast(items, f"{scratch_dir}/demand").collect()}
+    lines = items.dropDuplicates(["order_id", "order_item_id"])
+    last = dict(lines.filter("shipping_limit_date >= '2024-07-01' AND shipping_limit_date < '2024-10-01'")
+                .groupBy("product_id").count().collect())
+    before = lines.filter("shipping_limit_date < '2024-10-01'")
+    assert set(got) == {r[0] for r in before.select("product_id").distinct().collect()}
+    error = sum((r["forecast_lines"] - r["actual_lines"]) ** 2 for r in got.values())
+    assert error <= 0.9 * sum((last.get(p, 0) - r["actual_lines"]) ** 2 for p, r in got.items())
+    blind = demand.product_demand_forecast(items.filter("shipping_limit_date < '2024-10-01'"), f"{scratch_dir}/blind")
+    assert all(abs(r["forecast_lines"] - got[r["product_id"]]["forecast_lines"]) < 1e-9 for r in blind.collect())

@@ -69,3 +69,23 @@ def test_publish_marts_keeps_types(spark, sf001, scratch_dir):
     assert dict(back.dtypes)["fraud_rate_pct"] == "decimal(5,2)"
     assert back.exceptAll(m.mart_fraud_signals).count() == 0
     assert spark.table("staging.mart_order_fulfillment").exceptAll(m.fulfillment).count() == 0
+
+
+def test_daily_refresh_holds_back_failing_marts(spark, sf001, scratch_dir):
+    manifest = _csv_manifest(spark, sf001, scratch_dir)
+    sources = pipeline.manifest_sources(manifest, multi_line=True)
+    args = (f"{scratch_dir}/lake", f"{scratch_dir}/wh", "daily_test", "daily_serving")
+    first = [tuple(r) for r in pipeline.daily_refresh(spark, sources, *args).collect()]
+    assert first == [tuple(r) for r in pipeline.daily_refresh(spark, sources, *args).collect()]
+    assert {r[0]: r[1] for r in first} == {n: getattr(jobs, n)(spark, sf001).count() for n in pipeline.VIEW_NAMES}
+    rules = jobs.quality_report(spark, sf001).filter("NOT passed").groupBy("model").count()
+    assert {r[0]: r[2] for r in first if r[2]} == dict(rules.collect())
+    assert [r[0] for r in first if r[3]] == [n for n in pipeline.MART_NAMES if n not in dict(rules.collect())]
+    other = spark.newSession()
+    assert other.table("daily_test.stg_orders").count() == first[0][1]
+    published = other.table("daily_serving.mart_fraud_signals").count()
+
+    absent = pipeline.manifest_sources({**manifest, "items": f"{scratch_dir}/csv/absent"}, multi_line=True)
+    with pytest.raises(FileNotFoundError):
+        pipeline.daily_refresh(spark, absent, *args)
+    assert other.table("daily_serving.mart_fraud_signals").count() == published

@@ -158,3 +158,33 @@ def test_replayed_batches_are_written_once(spark, odd, scratch_dir):
     assert got.count() == df.filter("TransactionID IS NOT NULL").select("TransactionID").distinct().count()
     per_batch = spark.read.parquet(f"{scratch_dir}/sums")
     assert per_batch.groupBy("batch_id").count().count() == 4
+
+
+def test_unpaid_orders_equal_batch_report_after_restart(spark, odd, scratch_dir):
+    orders, events = (read_table(spark, odd, t, with_position=True) for t in ("supply_orders", "payment_events"))
+    for half in (0, 1):
+        streams = []
+        for name, rows in (("orders", orders), ("events", events)):
+            # The later half of each table lands first, so that the second run brings late rows.
+            middle = rows.count() // 2
+            part = rows.filter((F.col("_source_row") < middle) == F.lit(half == 1))
+            part.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{name}")
+            streams.append(streaming.stream_files(spark, f"{scratch_dir}/{name}", part.schema))
+        for query in streaming.start_unpaid_orders(*streams, f"{scratch_dir}/sink", f"{scratch_dir}/ck"):
+            streaming.run_to_completion(query)
+    got = streaming.unpaid_orders_view(spark, f"{scratch_dir}/sink")
+
+    orders.createOrReplaceTempView("unpaid_orders_input")
+    events.createOrReplaceTempView("unpaid_events_input")
+    expected = spark.sql("""
+        WITH o AS (SELECT order_id, min(CAST(order_purchase_timestamp AS TIMESTAMP_NTZ)) AS order_date
+                   FROM unpaid_orders_input WHERE order_id IS NOT NULL GROUP BY order_id),
+             p AS (SELECT order_id, CAST(paid_at AS TIMESTAMP_NTZ) AS paid_at
+                   FROM unpaid_events_input WHERE order_id IS NOT NULL)
+        SELECT o.order_id, order_date, min(paid_at) AS first_paid_at
+        FROM o LEFT JOIN p ON o.order_id = p.order_id
+        WHERE order_date + INTERVAL 7 DAYS < (SELECT max(paid_at) FROM p)
+        GROUP BY o.order_id, order_date
+        HAVING count_if(paid_at <= order_date + INTERVAL 7 DAYS) = 0""")
+    assert expected.count() > 0
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
