@@ -30,7 +30,7 @@ from ..functions.expressions import (
 from ..operators import filters, metrics
 from ..session import ensure_lineage_checkpoints
 
-FIGURE_COLUMNS = ["figure", "label", "series", "value"]
+FIGURE_COLUMNS = ["figure", "label", "series", "value", "detail"]
 
 
 def page_cube(fulfillment: DataFrame) -> DataFrame:
@@ -196,17 +196,21 @@ def key_insights(fulfillment: DataFrame, signals: DataFrame, target: float = 80.
                       "order_growth_pct", "below_target_since")
 
 
-def _long(figure: str, df: DataFrame, label, series, value) -> DataFrame:
+def _long(figure: str, df: DataFrame, label, series, value, detail=None) -> DataFrame:
     return df.select(
         F.lit(figure).alias("figure"),
         label.cast("string").alias("label"),
         series.cast("string").alias("series"),
         value.cast("double").alias("value"),
+        (F.lit(None) if detail is None else detail).cast("string").alias("detail"),
     )
 
 
 def figures_long(figs: dict[str, DataFrame], guard: DataFrame) -> DataFrame:
-    """All numeric figures as (figure, label, series, value) rows; none when ``guard`` is empty.
+    """All figures as (figure, label, series, value, detail) rows; none when ``guard`` is empty.
+
+    ``detail`` holds what isn't a number: the date bounds, and each preview
+    row as JSON.
 
     ``guard`` is the one-row KPI frame, which has no row for an empty
     selection; a left-semi join on a constant key gates every figure on it.
@@ -236,6 +240,10 @@ def figures_long(figs: dict[str, DataFrame], guard: DataFrame) -> DataFrame:
               F.col("total")),
         _long("monthly_on_time_rate", figs["monthly_on_time_rate"], F.col("month"), F.lit("on_time_rate"),
               F.col("on_time_rate")),
+        *[_long("date_bounds", figs["date_bounds"], F.lit(c), F.lit(None), F.lit(None), F.col(c))
+          for c in figs["date_bounds"].columns],
+        _long("preview", figs["preview"], F.col("order_id"), F.col("delivery_status"), F.col("days_late"),
+              F.to_json(F.struct("*"))),
     ]
     out = parts[0]
     for p in parts[1:]:

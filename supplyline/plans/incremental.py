@@ -6,8 +6,10 @@ the same table.
 
 * ``append_new_keys`` keeps the first record of each key ever loaded. The
   batch is reduced to its first row per key (by stored position), anti-joined
-  against the target's key column only, and appended. The target is bucketed
-  by key, so the anti join shuffles only the batch, never the stored history.
+  against the target's key column only, and appended. Only stored keys within
+  the batch's own range are read: files are sorted by key, so with rising ids
+  a new batch skips the history. The target is bucketed by key, so the anti
+  join shuffles only the batch.
 * ``merge_by_key`` replaces or inserts each key's last batch record. The new
   table version is written to a fresh folder and the table is pointed at it
   in one catalog update, so a reader sees either the old or the new version.
@@ -57,7 +59,8 @@ def append_new_keys(spark: SparkSession, table: str, batch: DataFrame, key: str)
     """
     first = first_record_per_key(batch, key)
     spark.catalog.refreshTable(table)
-    known = spark.table(table).select(key)
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    known = spark.table(table).select(key).filter(F.col(key).between(lowest, highest))
     new_rows = first.join(known, key, "left_anti")
     target_cols = spark.table(table).columns
     counted, obs = observed_count(new_rows.select(*target_cols), f"append_{table}")

@@ -1,6 +1,7 @@
 """Figures derived from the page cube equal the figures computed from fulfillment rows."""
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -38,3 +39,20 @@ def test_empty_selection_gives_no_figures(spark, odd):
     m = Models(spark, odd)
     figs = dashboard.dashboard_figures(m.fulfillment, m.signals, dt.date(2019, 1, 1), dt.date(2019, 1, 31))
     assert dashboard.figures_long(figs, figs["kpis"]).count() == 0
+
+
+def test_long_form_holds_every_figure(spark, odd):
+    m = Models(spark, odd)
+    figs = dashboard.dashboard_figures(m.fulfillment, m.signals, **FILTERS[1])
+    rows = dashboard.figures_long(figs, figs["kpis"]).collect()
+    values = {(r["figure"], r["label"], r["series"]): r["value"] for r in rows if r["figure"] != "preview"}
+    assert {r["figure"] for r in rows} == {"kpi" if name == "kpis" else name for name in figs}
+    kpis = figs["kpis"].first().asDict()
+    assert all(values["kpi", c, None] == float(kpis[c]) for c in ("total_orders", "late_pct", "avg_fraud_rate"))
+    for r in figs["weekly_volume"].collect():
+        assert values["weekly_volume", str(r["week_ending"]), r["delivery_status"]] == r["row_count"]
+    bounds = figs["date_bounds"].first()
+    details = {r["label"]: r["detail"] for r in rows if r["figure"] == "date_bounds"}
+    assert details == {c: str(bounds[c]) for c in figs["date_bounds"].columns}
+    shown = [json.loads(r["detail"]) for r in rows if r["figure"] == "preview"]
+    assert sorted(r["order_id"] for r in shown) == sorted(r["order_id"] for r in figs["preview"].collect())
