@@ -112,6 +112,15 @@ def _squared_distance() -> Column:
     return sum((y * y for y in white[1:]), white[0] * white[0])
 
 
+SLICES = 16  # over so many tasks a join spreads the rows of one group
+
+
+def _join_spread(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join one row of ``facts`` per ``key`` to ``rows``, whose ``slice`` keeps a large group from meeting in one task."""
+    copies = facts.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+    return rows.join(copies, [key, "slice"], how)
+
+
 def _pools(rows: DataFrame, min_rows: int) -> DataFrame:
     """Per language and source (``own``): the ``pool`` it is judged in.
 
@@ -141,9 +150,9 @@ def _minimum_covariance(rows: DataFrame, coverage: float, steps: int) -> DataFra
     estimate = _cholesky(start, 1.0).checkpoint()
     scale = coverage / _chi2_cdf(chi2_quantile(coverage, n), n + 2)  # what is cut off would widen a normal sample so much
     for _ in range(steps):
-        near = rows.join(estimate, "pool").select("pool", *names, _squared_distance().alias("d"))
+        near = _join_spread(rows, estimate, "pool").select("pool", "slice", *names, _squared_distance().alias("d"))
         limit = near.groupBy("pool").agg(F.percentile_approx("d", coverage, 1000).alias("limit"))
-        subset = near.join(limit, "pool").filter("d <= limit").groupBy("pool").agg(
+        subset = _join_spread(near, limit, "pool").filter("d <= limit").groupBy("pool").agg(
             *(F.avg(c).alias(f"m{i}") for i, c in enumerate(names)),
             *(F.covar_pop(names[i], names[j]).alias(f"c{i}_{j}") for i in range(n) for j in range(i + 1)))
         estimate = _cholesky(subset, scale).checkpoint()
@@ -168,17 +177,19 @@ def judge(spark: SparkSession, docs: DataFrame, min_words: int = 50, max_repeat_
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     own = F.to_json(F.struct("lang", "source"))
     judged = with_statistics(docs.select("doc_id", "text", "lang", "source")).drop("text")
-    judged = judged.withColumns({"base_failed": failed, "own": own}).checkpoint()
+    # Stored before any join uses it, so that a recomputed task can't deal rows differently.
+    slice_no = F.pmod(F.monotonically_increasing_id(), F.lit(SLICES)).cast("int")
+    judged = judged.withColumns({"base_failed": failed, "own": own, "slice": slice_no}).checkpoint()
     learnt = judged.filter("NOT base_failed")
     pools = _pools(learnt, min_rows).checkpoint()
     features = {name: F.expr(value) for name, (value, _) in FEATURES.items()}
-    rows = learnt.join(pools, "own").select("pool", *(v.alias(k) for k, v in features.items()))
+    rows = _join_spread(learnt, pools, "own").select("pool", "slice", *(v.alias(k) for k, v in features.items()))
     estimate = _minimum_covariance(rows, coverage, steps)
     limits = pools.join(estimate, "pool").drop("pool")
     distance = F.when(~F.col("base_failed"), _squared_distance())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= chi2_quantile(1 - outliers, len(FEATURES)))
     return (
-        judged.join(limits, "own", "left")
+        _join_spread(judged, limits, "own", "left")
         .withColumns({k: F.when(~F.col("base_failed"), v) for k, v in features.items()})
         .withColumn("distance", distance).withColumn("kept", kept)
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept")
