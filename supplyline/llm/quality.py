@@ -197,6 +197,12 @@ def judge(spark: SparkSession, docs: DataFrame, min_words: int = 50, max_repeat_
 
 
 def keep_good(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents that pass ``judge``, whole and with their columns. Documents without id are dropped."""
-    good = judge(spark, docs.filter("doc_id IS NOT NULL")).filter("kept").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    """The documents that pass ``judge``, whole and with their columns.
+
+    Documents are told apart by all that their verdict depends on, so those
+    without an id, or with an id that others have too, get their own verdict.
+    """
+    content = [F.col("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")), F.to_json(F.struct("lang", "source"))]
+    key = F.struct(F.xxhash64(*content).alias("a"), F.xxhash64(F.lit(1), *content).alias("b"))
+    good = judge(spark, docs.withColumn("doc_id", key)).filter("kept").select(F.col("doc_id").alias("_key")).distinct()
+    return docs.join(good, key == F.col("_key"), "left_semi").select(docs.columns)

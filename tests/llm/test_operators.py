@@ -128,6 +128,14 @@ def test_quality_statistics_and_outliers(spark, docs, nothing):
     assert [r.doc_id for r in quality.judge(spark, table).filter("NOT kept").collect()] == [150]
 
 
+def test_good_documents_need_no_id_of_their_own(spark):
+    good = [" ".join(f"w{k}x{n}" for n in range(60)) for k in range(4)]  # made-up prose
+    rows = [(None, good[0]), (None, good[1]), (None, "short"), (None, None), (7, good[2]), (7, "short too"), (8, good[3])]
+    table = spark.createDataFrame([(k, t, "en", None, 0) for k, t in rows], SCHEMA)
+    kept = quality.keep_good(spark, table).collect()
+    assert sorted(r.text for r in kept) == good and sorted(str(r.doc_id) for r in kept) == ["7", "8", "None", "None"]
+
+
 def test_mix_reaches_targets(spark, nothing):
     rows = [(k, "w " * (k % 17), None, [None, "a", "b", "c"][k % 4 if k < 60 else 1], 0) for k in range(400)]
     mixed = mixing.mix(spark, spark.createDataFrame(rows, SCHEMA)).toPandas()
