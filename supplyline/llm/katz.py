@@ -10,18 +10,23 @@ probability after the one before it (the first follows an end mark):
 - a word's own probability is again its discounted count over all tokens, and
   all unseen words together have what is left.
 
-Pairs are counted between frequent tokens, which make up at least
-``PAIR_SHARE`` of the training tokens each; there can be no more than 60,000 of
-them at any corpus size. Pairs with a rarer word count as unseen. Words of any
-frequency have exact counts. Counts travel and are stored as sorted arrays, in
-buckets of keys, so that no bucket holds a whole frequent word.
+All words and pairs are counted, whatever their frequency. Words lie in buckets
+by their hash, and a pair lies in the bucket of its second token, next to that
+token's count. Only the few tokens that would outgrow a bucket have their pairs
+spread over all of them; their counts are sent to every task.
+
+A text's score is a plain sum, so that each bucket can add its part: every token
+has its own probability and its weight for backing off (each token of a text is
+the one before another, the end mark before the first), and every pair seen in
+training has what its probability differs from that.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,20 +36,18 @@ from pyspark.sql import functions as F
 from supplyline.llm.words import hashes, mix, plain_words
 from supplyline.session import shared_dir
 
-PAIR_SHARE = 1 / 60_000
 DISCOUNTED = 5  # counts up to this one are discounted
-_RARE = 0xFFFF
 _END = np.uint64(0x9E3779B97F4A7C15)  # the end mark, in place of a word's hash
 _BUCKET_TOKENS = 4_000_000
 _NO_ID = np.iinfo(np.int64).min
-_BLOCK = "kind int, bucket int, first long, keys binary, vals binary"
-_WORDS, _PAIRS, _WORD_USES, _PAIR_USES, _TEXTS = range(5)
-_SLICE = 1 << 12  # texts handled at once
-_TEXT = np.dtype([("doc_id", "<i8"), ("n", "<i8"), ("known", "<i8"), ("base", "<f8"), ("score", "<f8")])
-# What a task found out about some texts: their places in the slice, and sums for each.
-_WORD_SUM = np.dtype([("text", "<u2"), ("known", "<i4"), ("base", "<f8"), ("score", "<f4")])
-_PAIR_SUM = np.dtype([("text", "<u2"), ("score", "<f4")])
-_TABLE = f"bucket int, keys binary, counts binary, total long, {', '.join(f'n{r} long' for r in range(DISCOUNTED + 2))}"
+_WORDS, _PAIRS, _LINKS, _USES, _TEXTS = range(5)
+_SLICE = 1 << 11  # texts handled at once
+_TEXT = np.dtype([("doc_id", "<i8"), ("n", "<i8")])
+_SUM = np.dtype([("text", "<u2"), ("known", "<i4"), ("base", "<f8"), ("score", "<f4")])  # what a task adds to a text
+_KINDS = ", ".join(f"n{r} long" for r in range(DISCOUNTED + 2))
+_WORD_TABLE = f"bucket int, keys binary, counts binary, total long, {_KINDS}"
+_PAIR_TABLE = f"bucket int, before binary, keys binary, counts binary, own binary, {_KINDS}"
+_LINK_TABLE = "kind int, bucket int, home long, keys binary, counts binary, weights binary"
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,52 +72,63 @@ def _split(keys: np.ndarray, bucket: np.ndarray, *more: np.ndarray) -> Iterator[
         yield (b, *parts)
 
 
-def _pair_bucket(pairs: np.ndarray, buckets: int) -> np.ndarray:
-    """A token's pairs lie in up to eight buckets."""
-    return (mix((pairs >> np.uint32(16)).astype(np.uint64) * np.uint64(8) + (pairs % np.uint32(8))) % np.uint64(buckets)).astype(np.int64)
+def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """A batch of some rows; ``schema`` as for Spark, of int, long and binary columns."""
+    names, types = zip(*(c.split() for c in schema.split(", ")))
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kinds[t]) for k, t in enumerate(types)], list(names))
 
 
-def _count(texts: DataFrame, path: str, keys_of, bucket_of, dtype: str, rare: int | None = None) -> DataFrame:
-    """Count ``keys_of(texts)`` over all texts and store the counts at ``path``, a row per bucket."""
+def _sum(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, with the sums of their counts and a place where each was."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], np.add.reduceat(counts[order], starts), order[starts]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            keys, n = keys_of(batch.column("text"))
-            rows = [(b, k.tobytes(), c.tobytes()) for b, k, c in _split(keys, bucket_of(keys), n)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
-                                             ["bucket", "keys", "counts"]) if rows else _empty("bucket keys counts", 1)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = defaultdict(list)
-        for batch in batches:
-            for row in batch.to_pylist():
-                found[row["bucket"]].append((np.frombuffer(row["keys"], dtype), np.frombuffer(row["counts"], "<i8")))
-        for b, parts in found.items():
-            keys, n = _sum([k for k, _ in parts], [c for _, c in parts])
-            kept = n if rare is None else n[(keys & rare) != rare]
-            kinds = np.bincount(kept[kept <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)
-            kinds[0] = len(n)
-            yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array([b], pa.int32()), "keys": [keys.tobytes()], "counts": [n.tobytes()], "total": [int(n.sum())],
-                **{f"n{r}": [int(x)] for r, x in enumerate(kinds)}})
+def _kinds(counts: np.ndarray) -> list[int]:
+    """How many keys there are, and how many were seen 1, 2, ... times."""
+    return [len(counts), *np.bincount(counts[counts <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)[1:].tolist()]
 
-    blocks = texts.mapInArrow(count, "bucket int, keys binary, counts binary")
-    blocks.repartition("bucket").mapInArrow(merge, _TABLE).write.option("compression", "zstd").parquet(path)
-    return texts.sparkSession.read.schema(_TABLE).parquet(path)
 
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where ``wanted`` are in a sorted array; its length for those that it lacks."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, len(keys))
 
-def _empty(names: str, ints: int) -> pa.RecordBatch:
-    columns = names.split()
-    return pa.RecordBatch.from_arrays([pa.array([], pa.int32() if k < ints else pa.binary()) for k in range(len(columns))], columns)
 
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The values of ``wanted`` in a sorted table; 0 for those that it lacks."""
+    return np.append(values, 0)[_places(keys, wanted)]
 
-def _sum(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, sorted, with the sums of their counts."""
-    all_keys, n = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(all_keys, kind="stable")
-    all_keys = all_keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], all_keys[1:] != all_keys[:-1]]))
-    return all_keys[starts], np.add.reduceat(n[order], starts)
+
+def _sorted(codes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes from 0 to below ``limit`` in order, and where each was."""
+    width = len(codes).bit_length()
+    if limit.bit_length() + width < 64:  # sorting plain numbers is several times faster than finding their order
+        packed = np.sort(codes << width | np.arange(len(codes)))
+        return packed >> width, packed & ((1 << width) - 1)
+    order = np.argsort(codes, kind="stable")
+    return codes[order], order
+
+
+def _pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(3) + token)
+
+
+@contextmanager
+def _shuffles_dropped(spark: SparkSession):
+    """Let Spark delete the shuffle files of each query that ends in here; its result is stored."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
 def good_turing(kinds: list[int]) -> np.ndarray:
@@ -138,21 +152,21 @@ def good_turing(kinds: list[int]) -> np.ndarray:
 
 @dataclass
 class Model:
-    """The counts that every task needs. ``words`` and ``pairs`` are the stored tables with all others."""
+    """The figures that every task needs. ``words``, ``pairs`` and ``links`` are the stored tables with all counts and weights."""
 
     words: DataFrame | None
     pairs: DataFrame | None
+    links: DataFrame | None
     buckets: int
     total: int  # training tokens
     kinds: int  # distinct ones
     word_discount: np.ndarray
     divisor: int  # training tokens, or one more to leave something for unseen words
     unseen: float  # probability of all unseen words together
-    frequent: np.ndarray  # hashes, sorted
-    frequent_counts: np.ndarray
+    spread: np.ndarray  # tokens whose pairs lie in all buckets: hashes, sorted
+    spread_counts: np.ndarray
+    spread_weights: np.ndarray | None = None
     pair_discount: np.ndarray | None = None
-    context_total: np.ndarray | None = None  # by place in ``frequent``
-    backoff: np.ndarray | None = None
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         return np.where(counts > 0, self.word_discount[np.minimum(counts, DISCOUNTED + 1)] * counts / self.divisor, self.unseen)
@@ -160,80 +174,179 @@ class Model:
     def base(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.5) / (self.total + 0.5 * (self.kinds + 1)))
 
-    def places(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's place among the frequent ones, or ``_RARE``."""
-        if not len(self.frequent):
-            return np.full(len(tokens), _RARE, np.uint32)
-        at = np.minimum(np.searchsorted(self.frequent, tokens), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == tokens, at, _RARE).astype(np.uint32)
+    def discounted(self, counts: np.ndarray) -> np.ndarray:
+        return self.pair_discount[np.minimum(counts, DISCOUNTED + 1)] * counts
+
+    def is_spread(self, tokens: np.ndarray) -> np.ndarray:
+        return _find(self.spread, self.spread_counts, tokens) > 0
 
-    def pairs_of(self, texts: pa.Array) -> tuple:
-        """Tokens as by ``_tokens``, then each token's place and the pair it makes with the one before it."""
+    def tokens(self, keys: np.ndarray, *columns: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+        """A bucket's tokens and those known to every task, sorted, with columns of both; a last zero stands for all others."""
+        keys, at = np.unique(np.concatenate([keys, self.spread]), return_index=True)
+        return [keys, *(np.append(np.concatenate(column)[at], 0) for column in columns)]
+
+    def pairs_of(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """First and second token, bucket and uses of each distinct pair, the text of each use, and the tokens of each text."""
         distinct, owner, token = _tokens(texts)
-        place = self.places(distinct)[token]
-        before = np.concatenate([self.places(np.array([_END])), place[:-1]]) if len(place) else place
-        return distinct, owner, token, place, before << np.uint32(16) | place
+        code = token * len(distinct) + np.concatenate([[len(distinct) - 1], token[:-1]])
+        code, order = _sorted(code, len(distinct) ** 2)
+        starts = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]]))
+        second, first = np.divmod(code[starts], len(distinct))
+        before, after = distinct[first], distinct[second]
+        home = np.where(self.is_spread(distinct)[second], _pair(before, after), after) % np.uint64(self.buckets)
+        sizes = np.diff(np.append(starts, len(code)))
+        return before, after, home.astype(np.int64), sizes, owner[order], np.bincount(owner, minlength=len(texts))
 
     def for_tasks(self) -> Model:
-        return Model(**{**self.__dict__, "words": None, "pairs": None})
-
+        return replace(self, words=None, pairs=None, links=None)
 
-def train(spark: SparkSession, texts: DataFrame) -> Model:
-    """Count all words and frequent pairs of column ``text`` and store them in the session's shared folder."""
-    texts, root = texts.select(F.col("text").cast("string").alias("text")), shared_dir(spark, "language-model")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 8 + size // (5 * _BUCKET_TOKENS)
 
-    def word_counts(batch: pa.Array):
-        distinct, _, token = _tokens(batch)
-        n = np.bincount(token, minlength=len(distinct))
-        return distinct[n > 0], n[n > 0]
+def _count_words(texts: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Count all tokens and store the counts at ``path``, a row per bucket."""
+    block = "bucket int, keys binary, counts binary"
 
-    words = _count(texts, f"{root}/words", word_counts, lambda k: (k % np.uint64(buckets)).astype(np.int64), "<u8")
-    sums = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in words.columns[3:])).first()
-    total, distinct, *kinds = sums
-    discount = good_turing(kinds)
-    left = sum(n * r * (1 - discount[r]) for r, n in enumerate(kinds[:DISCOUNTED], 1))
-    divisor = total if left > 0 else total + 1
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            distinct, _, token = _tokens(batch.column("text"))
+            n = np.bincount(token, minlength=len(distinct))
+            keys, n = distinct[n > 0], n[n > 0]
+            home = (keys % np.uint64(buckets)).astype(np.int64)
+            yield _rows([(b, k.tobytes(), c.tobytes()) for b, k, c in _split(keys, home, n)], block)
 
-    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = defaultdict(list)
         for batch in batches:
             for row in batch.to_pylist():
-                keys, n = np.frombuffer(row["keys"], "<u8"), np.frombuffer(row["counts"], "<i8")
-                kept = (n >= total * PAIR_SHARE) | (keys == _END)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[kept].view(np.int64)), pa.array(n[kept])], ["key", "n"])
-
-    found = words.select("keys", "counts").mapInArrow(often, "key long, n long").toArrow()
-    keys, n = found["key"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(keys)
-    model = Model(words, None, buckets, total, distinct, discount, divisor, (left if left > 0 else 1) / divisor, keys[order], n[order])
+                found[row["bucket"]].append((np.frombuffer(row["keys"], "<u8"), np.frombuffer(row["counts"], "<i8")))
+        for b, parts in found.items():
+            keys, n, _ = _sum(*map(np.concatenate, zip(*parts)))
+            yield _rows([(b, keys.tobytes(), n.tobytes(), int(n.sum()), *_kinds(n))], _WORD_TABLE)
+
+    texts.mapInArrow(count, block).repartition("bucket").mapInArrow(merge, _WORD_TABLE).write.option("compression", "zstd").parquet(path)
+    return texts.sparkSession.read.schema(_WORD_TABLE).parquet(path)
+
+
+def _count_pairs(texts: DataFrame, path: str, model: Model) -> DataFrame:
+    """Count all pairs and store them at ``path``, a row per bucket, with the second tokens' own probabilities."""
+    spark = texts.sparkSession
     shipped = spark.sparkContext.broadcast(model.for_tasks())
+    block = "bucket int, before binary, keys binary, counts binary"
 
-    def pair_counts(batch: pa.Array):
-        pairs = np.sort(shipped.value.pairs_of(batch)[-1])
-        return np.unique(pairs[pairs < np.uint32(_RARE << 16)], return_counts=True)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            before, after, home, sizes, _, _ = shipped.value.pairs_of(batch.column("text"))
+            parts = _split(before, home, after, sizes.astype("<i4"))
+            yield _rows([(b, *(x.tobytes() for x in part)) for b, *part in parts], block)
 
-    model.pairs = _count(texts, f"{root}/pairs", pair_counts, lambda k: _pair_bucket(k, buckets), "<u4", _RARE)
-    kinds = model.pairs.agg(*(F.coalesce(F.sum(f"n{r}"), F.lit(0)) for r in range(1, DISCOUNTED + 2))).first()
-    model.pair_discount = pair_discount = good_turing(list(kinds))
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, words, found = shipped.value, {}, defaultdict(list)
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys = np.frombuffer(row["keys"], "<u8")
+                if row["before"] is None:
+                    words[row["bucket"]] = keys, np.frombuffer(row["counts"], "<i8")
+                else:
+                    found[row["bucket"]].append((np.frombuffer(row["before"], "<u8"), keys, np.frombuffer(row["counts"], "<i4")))
+        for b in list(found):
+            before, after, n = map(np.concatenate, zip(*found.pop(b)))
+            _, n, at = _sum(_pair(before, after), n.astype(np.int64))
+            order = np.argsort(after[at], kind="stable")  # equal tokens together take little room
+            before, after, n = before[at][order], after[at][order], n[order]
+            keys, counts = words.get(b, (np.empty(0, np.uint64), np.empty(0, np.int64)))
+            keys, counts = known.tokens(keys, (counts, known.spread_counts))
+            own = known.word_probability(counts)[_places(keys, after)]
+            yield _rows([(b, before.tobytes(), after.tobytes(), n.tobytes(), own.tobytes(), *_kinds(n))], _PAIR_TABLE)
+
+    words = model.words.select("bucket", F.lit(None).cast("binary").alias("before"), "keys", "counts")
+    blocks = texts.mapInArrow(count, block).unionByName(words).repartition("bucket")
+    blocks.mapInArrow(merge, _PAIR_TABLE).write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(_PAIR_TABLE).parquet(path)
+
+
+def _weigh(path: str, model: Model) -> DataFrame:
+    """Store at ``path`` each token's weight for backing off.
+
+    ``_WORDS`` rows have it, as a logarithm, by the token's own bucket.
+    ``_LINKS`` rows have, by bucket of pairs, what a pair's discounted count
+    is to be multiplied by for its first token, as a logarithm too: a row for
+    each bucket (``home``) that first tokens are from, in order of the tokens.
+    """
+    spark = model.words.sparkSession
+    shipped = spark.sparkContext.broadcast(model.for_tasks())
+    block = "bucket int, asked int, keys binary, kept binary, own binary"
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shipped.value
         for batch in batches:
             for row in batch.to_pylist():
-                pairs, n = np.frombuffer(row["keys"], "<u4"), np.frombuffer(row["counts"], "<i8")
-                second, seen = pairs & np.uint32(_RARE), (pairs & np.uint32(_RARE)) != _RARE
-                place, at = np.unique(pairs >> np.uint32(16), return_inverse=True)
-                own = known.word_probability(known.frequent_counts[np.where(seen, second, 0)])
-                sums = [np.bincount(at, x) for x in (n, n * seen * pair_discount[np.minimum(n, DISCOUNTED + 1)], own * seen)]
-                yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int64)), *map(pa.array, sums)], ["place", "n", "kept", "own"])
-
-    rows = model.pairs.select("keys", "counts").mapInArrow(contexts, "place long, n double, kept double, own double")
-    rows = rows.groupBy("place").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("own").alias("own")).toArrow()
-    place, n, kept, own = (rows[c].to_numpy() for c in ("place", "n", "kept", "own"))
-    n = np.where(n - kept > 1e-9 * n, n, n + 1)  # leave something for unseen pairs
-    model.context_total, model.backoff = np.ones(len(model.frequent)), np.ones(len(model.frequent))
-    model.context_total[place], model.backoff[place] = n, (1 - kept / n) / (1 - own)
+                keys, at = np.unique(np.frombuffer(row["before"], "<u8"), return_inverse=True)
+                kept = np.bincount(at, known.discounted(np.frombuffer(row["counts"], "<i8")))
+                own = np.bincount(at, np.frombuffer(row["own"], "<f8"))
+                parts = _split(keys, (keys % np.uint64(known.buckets)).astype(np.int64), kept, own)
+                yield _rows([(b, row["bucket"], *(x.tobytes() for x in part)) for b, *part in parts], block)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, found = {}, defaultdict(list)
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys = np.frombuffer(row["keys"], "<u8")
+                if row["own"] is None:
+                    words[row["bucket"]] = keys, np.frombuffer(row["kept"], "<i8")
+                else:
+                    found[row["bucket"]].append((row["asked"], keys, np.frombuffer(row["kept"]), np.frombuffer(row["own"])))
+        for b, (keys, n) in words.items():
+            places = [np.searchsorted(keys, k) for _, k, _, _ in found[b]]  # every token comes before another
+            at = np.concatenate(places)
+            kept, own = (np.bincount(at, np.concatenate([part[c] for part in found[b]]), len(keys)) for c in (2, 3))
+            total = np.where(n - kept > 1e-9 * n, n, n + 1)  # leave something for unseen pairs
+            weight = np.log10((1 - kept / total) / (1 - own))
+            link = -np.log10(total) - weight
+            yield _rows([(_WORDS, b, b, keys.tobytes(), n.tobytes(), weight.astype("<f4").tobytes())], _LINK_TABLE)
+            links = [(_LINKS, part[0], b, b"", b"", link[place].astype("<f4").tobytes()) for part, place in zip(found[b], places)]
+            yield _rows(links, _LINK_TABLE)
+
+    none = F.lit(None)
+    words = model.words.select("bucket", none.cast("int").alias("asked"), "keys", F.col("counts").alias("kept"), none.cast("binary").alias("own"))
+    blocks = model.pairs.select("bucket", "before", "counts", "own").mapInArrow(contexts, block).unionByName(words)
+    blocks.repartition("bucket").mapInArrow(weigh, _LINK_TABLE).write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(_LINK_TABLE).parquet(path)
+
+
+def train(spark: SparkSession, texts: DataFrame) -> Model:
+    """Count all words and pairs of column ``text`` and store them in the session's shared folder."""
+    texts, root = texts.select(F.col("text").cast("string").alias("text")), shared_dir(spark, "language-model")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 8 + size // (5 * _BUCKET_TOKENS)
+
+    def often(values: str):
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    n, x = np.frombuffer(row["counts"], "<i8"), np.frombuffer(row[values], "<i8" if values == "counts" else "<f4")
+                    kept = n * buckets >= total
+                    keys = np.frombuffer(row["keys"], "<u8")[kept].view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(x[kept].astype(float))], ["key", "value"])
+        return pick
+
+    def spread(table: DataFrame, values: str) -> tuple[np.ndarray, np.ndarray]:
+        found = table.mapInArrow(often(values), "key long, value double").toArrow()
+        keys, x = found["key"].to_numpy().view(np.uint64), found["value"].to_numpy()
+        order = np.argsort(keys)
+        return keys[order], x[order]
+
+    with _shuffles_dropped(spark):
+        words = _count_words(texts, f"{root}/words", buckets)
+        total, distinct, *kinds = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in words.columns[3:])).first()
+        discount = good_turing(kinds)
+        left = sum(n * r * (1 - discount[r]) for r, n in enumerate(kinds[:DISCOUNTED], 1))
+        divisor = total if left > 0 else total + 1
+        keys, n = spread(words.select("keys", "counts"), "counts")
+        model = Model(words, None, None, buckets, total, distinct, discount, divisor, (left if left > 0 else 1) / divisor, keys, n.astype(np.int64))
+        model.pairs = _count_pairs(texts, f"{root}/pairs", model)
+        kinds = model.pairs.agg(*(F.coalesce(F.sum(f"n{r}"), F.lit(0)) for r in range(1, DISCOUNTED + 2))).first()
+        model.pair_discount = good_turing(list(kinds))
+        model.links = _weigh(f"{root}/links", model)
+        _, model.spread_weights = spread(model.links.filter(F.col("kind") == _WORDS).select("keys", "counts", "weights"), "weights")
     return model
 
 
@@ -246,104 +359,92 @@ def score(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
     rows are scored each.
     """
     shipped = spark.sparkContext.broadcast(model.for_tasks())
-    columns = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
-    names = ["kind", "bucket", "first", "keys", "vals"]
+    block = "kind int, bucket int, first long, before binary, keys binary, vals binary, who binary"
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What each text needs to look up, as arrays of keys with the text's place in its batch."""
+        """The pairs of each text, by bucket, with the texts' places in their batch."""
         from pyspark import TaskContext
 
         known, first = shipped.value, TaskContext.get().partitionId() << 36
         for batch in _slices(batches):
-            distinct, owner, token, place, pairs = known.pairs_of(batch.column("text"))
+            before, after, home, sizes, who, n = known.pairs_of(batch.column("text"))
             texts = np.zeros(len(batch), _TEXT)
-            texts["doc_id"] = batch.column("doc_id").fill_null(_NO_ID).to_numpy()
-            texts["n"] = np.bincount(owner, minlength=len(batch))
-            often, after_rare = place != _RARE, pairs >= np.uint32(_RARE << 16)
-            counts = known.frequent_counts[place[often]] if often.any() else np.empty(0, np.int64)
-            texts["known"] = np.bincount(owner[often], minlength=len(batch))
-            texts["base"] = np.bincount(owner[often], known.base(counts), len(batch))
-            own = np.log10(known.word_probability(counts)) * after_rare[often]  # a rare word has no pairs to look up
-            texts["score"] = np.bincount(owner[often], own, len(batch))
-            rows = [(_TEXTS, first // _SLICE % known.buckets, first, b"", texts.tobytes())]
-            at, rare = owner.astype("<u2"), distinct[token[~often]]
-            for b, keys, who in _split(rare, (rare % np.uint64(known.buckets)).astype(np.int64), at[~often]):
-                rows.append((_WORD_USES, b, first, keys.tobytes(), who.tobytes()))
-            paired = pairs[~after_rare]
-            for b, keys, who in _split(paired, _pair_bucket(paired, known.buckets), at[~after_rare]):
-                rows.append((_PAIR_USES, b, first, keys.tobytes(), who.tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), columns)], names)
+            texts["doc_id"], texts["n"] = batch.column("doc_id").fill_null(_NO_ID).to_numpy(), n
+            rows = [(_TEXTS, first // _SLICE % known.buckets, first, b"", b"", texts.tobytes(), b"")]
+            users = _split(who.astype("<u2"), np.repeat(home, sizes))
+            for (b, *pairs), (_, at) in zip(_split(before, home, after, sizes.astype("<i4")), users):
+                rows.append((_USES, b, first, *(x.tobytes() for x in pairs), at.tobytes()))
+            yield _rows(rows, block)
             first += _SLICE
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shipped.value
-        tables, waiting = {}, defaultdict(list)
+        known, out = shipped.value, "kind int, first long, sums binary"
+        tables, links, waiting, ready = {}, defaultdict(list), defaultdict(list), {}
         for batch in batches:
-            for kind, bucket, first, keys, vals in zip(*(c.to_pylist() for c in batch.columns)):
-                if kind in (_WORDS, _PAIRS):
-                    tables[kind, bucket] = np.frombuffer(keys, "<u8" if kind == _WORDS else "<u4"), np.frombuffer(vals, "<i8")
-                else:
-                    waiting[first].append((kind, bucket, keys, vals))
-        for first, parts in waiting.items():
-            sums = {_WORD_USES: np.zeros(_SLICE, _TEXT), _PAIR_USES: np.zeros(_SLICE, _TEXT)}
-            rows = []
-            for kind, bucket, keys, vals in parts:
+            for kind, bucket, first, *parts in zip(*(c.to_pylist() for c in batch.columns)):
                 if kind == _TEXTS:
-                    rows.append((_TEXTS, first, vals))
-                    continue
-                who, total = np.frombuffer(vals, "<u2"), sums[kind]
-                if kind == _WORD_USES:
-                    counts = _find(tables.get((_WORDS, bucket)), np.frombuffer(keys, "<u8"))
-                    total["known"] += np.bincount(who, counts > 0, _SLICE).astype(np.int64)
-                    total["base"] += np.bincount(who, known.base(counts), _SLICE)
-                    total["score"] += np.bincount(who, np.log10(known.word_probability(counts)), _SLICE)
+                    yield _rows([(_TEXTS, first, parts[2])], out)
+                elif kind == _USES:
+                    waiting[first].append((bucket, *parts))
+                elif kind == _LINKS:
+                    links[bucket].append((first, np.frombuffer(parts[2], "<f4")))
                 else:
-                    pairs = np.frombuffer(keys, "<u4")
-                    before, second = pairs >> np.uint32(16), pairs & np.uint32(_RARE)
-                    rare = second == _RARE
-                    counts = np.where(rare, 0, _find(tables.get((_PAIRS, bucket)), pairs))
-                    seen = known.pair_discount[np.minimum(counts, DISCOUNTED + 1)] * counts / known.context_total[before]
-                    own = np.where(rare, 1.0, known.word_probability(known.frequent_counts[np.where(rare, 0, second)]))
-                    total["score"] += np.bincount(who, np.log10(np.where(counts > 0, seen, known.backoff[before] * own)), _SLICE)
-                total["n"] += np.bincount(who, minlength=_SLICE)
-            for kind, layout in ((_WORD_USES, _WORD_SUM), (_PAIR_USES, _PAIR_SUM)):
-                at = np.flatnonzero(sums[kind]["n"])
-                found = np.empty(len(at), layout)
-                found["text"] = at
-                for c in layout.names[1:]:
-                    found[c] = sums[kind][c][at]
-                rows.append((kind, first, found.tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary()))],
-                                             ["kind", "first", "sums"])
+                    tables[kind, bucket] = parts
+        for bucket in {part[0] for parts in waiting.values() for part in parts}:
+            _, keys, counts, weights = tables.pop((_WORDS, bucket), [b""] * 4)
+            keys, counts, weights = np.frombuffer(keys, "<u8"), np.frombuffer(counts, "<i8"), np.frombuffer(weights, "<f4")
+            keys, counts, weights = known.tokens(keys, (counts, known.spread_counts), (weights, known.spread_weights))
+            own = known.word_probability(counts)
+            pairs, gains = np.empty(0, np.uint64), np.empty(0)
+            if (_PAIRS, bucket) in tables:
+                before, after, n, _ = tables.pop((_PAIRS, bucket))
+                before, after, n = np.frombuffer(before, "<u8"), np.frombuffer(after, "<u8"), np.frombuffer(n, "<i8")
+                firsts, at = np.unique(before, return_inverse=True)
+                link = np.empty(len(firsts))
+                link[np.argsort(firsts % np.uint64(known.buckets), kind="stable")] = np.concatenate([x for _, x in sorted(links.pop(bucket), key=lambda x: x[0])])
+                gains = np.log10(known.discounted(n) / own[_places(keys, after)]) + link[at]
+                pairs = _pair(before, after)
+                order = np.argsort(pairs)
+                pairs, gains = pairs[order], gains[order]
+            ready[bucket] = keys, (counts > 0, known.base(counts), np.log10(own) + weights), pairs, gains
+        for first in list(waiting):
+            total = np.zeros((4, _SLICE))
+            for bucket, before, after, sizes, who in waiting.pop(first):
+                keys, values, pairs, gains = ready[bucket]
+                before, after, who = np.frombuffer(before, "<u8"), np.frombuffer(after, "<u8"), np.frombuffer(who, "<u2")
+                at, sizes = _places(keys, after), np.frombuffer(sizes, "<i4")
+                seen, base, value = (x[at] for x in values)
+                value = value + _find(pairs, gains, _pair(before, after))
+                total[0] += np.bincount(who, minlength=_SLICE)
+                for k, x in enumerate((seen, base, value), 1):
+                    total[k] += np.bincount(who, np.repeat(x, sizes), _SLICE)
+            at = np.flatnonzero(total[0])
+            found = np.empty(len(at), _SUM)
+            found["text"], found["known"], found["base"], found["score"] = at, *total[1:, at]
+            yield _rows([(_USES, first, found.tobytes())], out)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, texts = defaultdict(lambda: np.zeros(_SLICE, _TEXT)), {}
+        sums, texts = defaultdict(lambda: np.zeros((3, _SLICE))), {}
         for batch in batches:
             for kind, first, found in zip(*(c.to_pylist() for c in batch.columns)):
-                part, total = np.frombuffer(found, (_WORD_SUM, _PAIR_SUM, _TEXT)[(_WORD_USES, _PAIR_USES, _TEXTS).index(kind)]), sums[first]
                 if kind == _TEXTS:
-                    texts[first] = part["doc_id"]
-                at = slice(len(part)) if kind == _TEXTS else part["text"]
-                for c in ("n", "known", "base", "score"):
-                    if c in part.dtype.names:
-                        total[c][at] += part[c]
-        for first, ids in texts.items():
+                    texts[first] = np.frombuffer(found, _TEXT)
+                else:
+                    part = np.frombuffer(found, _SUM)
+                    for k, c in enumerate(("known", "base", "score")):
+                        sums[first][k][part["text"]] += part[c]
+        for first, text in texts.items():
+            ids, (known, base, value) = text["doc_id"].copy(), sums.pop(first)[:, :len(text)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, mask=ids == _NO_ID), *(pa.array(sums[first][c][:len(ids)]) for c in ("n", "known", "base", "score"))],
+                [pa.array(ids, mask=ids == _NO_ID), pa.array(text["n"].copy()), pa.array(known.astype(np.int64)), pa.array(base), pa.array(value)],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    tables = [t.select(F.lit(k).alias("kind"), "bucket", F.lit(0).cast("long").alias("first"), "keys", F.col("counts").alias("vals"))
-              for k, t in ((_WORDS, model.words), (_PAIRS, model.pairs))]
-    blocks = texts.mapInArrow(uses, _BLOCK).unionByName(tables[0]).unionByName(tables[1])
-    found = blocks.repartition(model.buckets, "bucket").mapInArrow(look_up, "kind int, first long, sums binary")
+    none, first = F.lit(b""), F.lit(0).cast("long").alias("first")
+    pairs = model.pairs.select(F.lit(_PAIRS).alias("kind"), "bucket", first, "before", "keys", F.col("counts").alias("vals"), none.alias("who"))
+    links = model.links.select("kind", "bucket", F.col("home").alias("first"), none.alias("before"), "keys", F.when(F.col("kind") == _WORDS, F.col("counts"))
+                               .otherwise(F.col("weights")).alias("vals"), F.when(F.col("kind") == _WORDS, F.col("weights")).otherwise(none).alias("who"))
+    blocks = texts.mapInArrow(uses, block).unionByName(pairs).unionByName(links)
+    found = blocks.repartitionById(model.buckets, F.col("bucket")).mapInArrow(look_up, "kind int, first long, sums binary")
     return found.repartition("first").mapInArrow(
         add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-
-
-def _find(table: tuple | None, keys: np.ndarray) -> np.ndarray:
-    """The counts of ``keys`` in a sorted table; 0 for those that it lacks."""
-    if table is None or not len(table[0]):
-        return np.zeros(len(keys), np.int64)
-    at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
-    return np.where(table[0][at] == keys, table[1][at], 0)

@@ -204,19 +204,60 @@ def test_language_model_sums_to_one(spark, docs, nothing):
     assert (model.total, model.kinds) == (sum(counts.values()), len(counts))
     words = np.concatenate([np.frombuffer(r["counts"], "<i8") for r in model.words.collect()])
     assert math.isclose(model.word_probability(words).sum() + model.unseen, 1)
-    # After each context, what its pairs have and what backing off gives to all other words sum to one.
-    given, others = np.zeros(len(model.frequent)), np.ones(len(model.frequent))
-    for row in model.pairs.collect():
-        for pair, n in zip(np.frombuffer(row["keys"], "<u4").tolist(), np.frombuffer(row["counts"], "<i8").tolist()):
-            first, second = pair >> 16, pair & 0xFFFF
-            given[first] += model.pair_discount[min(n, katz.DISCOUNTED + 1)] * n / model.context_total[first]
-            others[first] -= model.word_probability(model.frequent_counts[[second]])[0]
-    assert np.allclose(given + model.backoff * others, 1)
+    # After each word, all words, the end mark and the unseen ones have probabilities that sum to one.
+    # Text "x y" is P(x) P(y after x) P(end after y), so longer texts are compared with their beginnings.
+    known = [w for w in counts if w]
+    asked = ["", *known, "zzz", *(f"{x} {y}" for x in known for y in [*known, "zzz"])]
+    table = spark.createDataFrame([(k, t) for k, t in enumerate(asked)], "doc_id long, text string")
+    found = {asked[r.doc_id]: 10**r.score for r in katz.score(spark, table, model).collect()}
+    ends = plain_ends(texts, model)
+    start = {x: found[x] / ends[x] for x in [*known, "zzz"]}
+    assert math.isclose(found[""] + sum(start.values()), 1, rel_tol=1e-5)
+    for x in known:
+        assert math.isclose(ends[x] + sum(found[f"{x} {y}"] / start[x] / ends[y] for y in [*known, "zzz"]), 1, rel_tol=1e-5)
     found = katz.score(spark, docs, model).toPandas()
     assert len(found) == len(TEXTS) and np.isfinite(found.score).all()
     assert katz.score(spark, docs, katz.train(spark, nothing)).count() == len(TEXTS)
 
 
+def plain_model(texts, model):
+    """Probability of a token after another, by the definition and with the model's discounts."""
+    tokens = [[None, *(t or "").split(), None] for t in texts]
+    words, pairs = Counter(w for t in tokens for w in t[1:]), Counter(p for t in tokens for p in zip(t, t[1:]))
+    after = {}
+    for (x, y), n in pairs.items():
+        after.setdefault(x, {})[y] = n * model.pair_discount[min(n, katz.DISCOUNTED + 1)]
+
+    def own(y):
+        return model.word_probability(np.array([words[y]]))[0]
+
+    def probability(x, y):
+        if x not in after:
+            return own(y)
+        seen, n = after[x], words[x]
+        n += n - sum(seen.values()) <= 1e-9 * n
+        return seen[y] / n if y in seen else own(y) * (1 - sum(seen.values()) / n) / (1 - sum(map(own, seen)))
+
+    return probability
+
+
+def plain_ends(texts, model):
+    probability = plain_model(texts, model)
+    return {w: probability(w, None) for w in [*{w for t in texts for w in (t or "").split()}, "zzz"]}
+
+
+def test_language_model_counts_pairs_of_rare_words(spark):
+    # Made-up text of over 60,000 tokens, in which "rare" and "pair" are used twice each.
+    texts = [" ".join(f"w{(k * n) % 97}" for n in range(1000)) for k in range(130)] + ["rare pair w1", "w2 rare pair"]
+    model = katz.train(spark, spark.createDataFrame([(t,) for t in texts], "text string"))
+    asked = ["rare pair", "pair rare", "w1 rare pair w5", "new rare", texts[5], ""]
+    found = katz.score(spark, spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).collect()
+    probability = plain_model(texts, model)
+    for row in found:
+        tokens = [None, *asked[row.doc_id].split(), None]
+        assert math.isclose(row.score, sum(math.log10(probability(x, y)) for x, y in zip(tokens, tokens[1:])), rel_tol=1e-5)
+
+
 def test_fold_matches_crc32(spark):
     row = spark.range(5).select(F.crc32(F.col("id").cast("string").cast("binary")).alias("c")).collect()
     assert [r.c for r in row] == [zlib.crc32(str(k).encode()) for k in range(5)]
