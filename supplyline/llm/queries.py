@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyline.llm import katz, language, mixing, packing, quality, simhash, token_counts, toxicity, warc
+from supplyline.llm import collocations, katz, language, lines, mixing, packing, quality, simhash, token_counts, toxicity, warc
 from supplyline.session import shared_dir
 
 
@@ -84,3 +84,14 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return katz.score(spark, docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that three or more share."""
+    kept = lines.drop_shared_lines(spark, _table(spark, folder, "documents"), min_chars=20, min_docs=3)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose two to four words most often come together."""
+    return collocations.find_collocations(spark, _table(spark, folder, "documents"), max_words=4, min_count=30, absorbed_pct=80, top=2000)

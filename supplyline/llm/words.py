@@ -54,3 +54,11 @@ def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def bare_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """As ``plain_words``, but in lower case of any script and without ASCII punctuation around them."""
     return _coded(pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, ""))), lambda w: pc.utf8_trim(w, _MARKS))
+
+
+def phrase_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """As ``plain_words``, with the piece that each word is in after its text. Punctuation and line ends separate pieces."""
+    split = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), "[.,;:!?\n-\r]")
+    text = pc.list_parent_indices(split).to_numpy().astype(np.int64)
+    words, piece, word = _coded(pc.ascii_split_whitespace(pc.list_flatten(split)))
+    return words, text[piece], piece, word
