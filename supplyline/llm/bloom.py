@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SEGMENT = 1 << 23  # bits of a segment
+MOST = (1 << 64) // SEGMENT**2 - 1  # the largest count that goes with a hash
 BLOCK = "segment long, bits binary"
 
 
@@ -28,9 +29,11 @@ def segment_of(hashes: np.ndarray, segments: int) -> np.ndarray:
     return (hashes >> np.uint64(40)).astype(np.int64) % segments
 
 
-def by_segment(hashes: np.ndarray, segments: int) -> pa.RecordBatch:
-    """A row for each segment with its hashes, in the order given."""
+def by_segment(hashes: np.ndarray, segments: int, counts: np.ndarray | None = None) -> pa.RecordBatch:
+    """A row for each segment with its hashes, in the order given. With ``counts``, each takes the place of its hash's upper bits."""
     segment = segment_of(hashes, segments)
+    if counts is not None:
+        hashes = hashes % np.uint64(SEGMENT**2) + np.minimum(counts, MOST).astype(np.uint64) * np.uint64(SEGMENT**2)
     order = np.argsort(segment, kind="stable")
     found, starts = np.unique(segment[order], return_index=True)
     return block([(s, part.tobytes()) for s, part in zip(found.tolist(), np.split(hashes[order], starts[1:]))])
@@ -76,17 +79,3 @@ def gather(built: DataFrame, segments: int, max_mb: int) -> Filter:
     for row in built.toLocalIterator():
         bits[row.segment] = np.frombuffer(row.bits, np.uint8)
     return Filter(segments, bits)
-
-
-def filter_of(hashed: DataFrame, segments: int, max_mb: int) -> Filter:
-    """A filter of all hashes in rows made by ``by_segment``."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment, parts in parts_by_segment(batches):
-            bits = np.zeros(SEGMENT, bool)
-            for part in parts:
-                for place in places(np.frombuffer(part, "<u8")):
-                    bits[place] = True
-            yield block([(segment, np.packbits(bits).tobytes())])
-
-    return gather(dealt(hashed).mapInArrow(build, BLOCK), segments, max_mb)

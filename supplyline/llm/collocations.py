@@ -1,9 +1,10 @@
 """Phrases whose words belong together, by language.
 
-Counting goes from short phrases to long ones. A phrase is frequent only if all
-its parts are, so each pass counts the phrases whose parts the pass before
-found; a filter of fixed largest size tells which those are. What it lets
-through by mistake is counted and then left out.
+A phrase can be frequent only if all pairs of words in it are. So a first pass
+adds up the pairs in counters that several of them may share, and keeps a filter
+of the counters that got high enough. A second pass counts words, and phrases
+all of whose pairs the filter holds; what it lets through by mistake is counted
+exactly and then left out. The filter has a fixed largest size.
 
 The counts then lie in two sorted streams: by their words from first to last,
 where each phrase follows its beginnings, and from last to first, where it
@@ -22,93 +23,84 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from supplyline.llm.bloom import BLOCK, SEGMENT, Filter, by_segment, filter_of
+from supplyline.llm.bloom import BLOCK, MOST, SEGMENT, Filter, block, by_segment, dealt, gather, parts_by_segment, places
 from supplyline.llm.words import hashes, mix, phrase_words
 from supplyline.session import shared_dir
 
-_SLICE = 1 << 12  # texts handled at once
+_SLICE = 1 << 11  # texts handled at once
+_BYTES_A_CELL = 8  # a counter for so many bytes of text
 _HOT_SHARE = 1000  # words that make up this part of all are hot; so there are at most as many
 _SPREAD = 64  # tasks that the phrases beginning or ending with a hot word go to
-_COUNTS = "lang string, phrase string, count long"
 
 
-def _hash(lang: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
-    """Hashes of phrases from those of their language and words."""
-    for word in words:
-        lang = mix(lang * np.uint64(3) + word)
-    return lang
+class _Tokens:
+    """The words of some texts as numbers, in order, with the piece of text and the language of each."""
 
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        self.words, text, self.piece, self.word = phrase_words(batch.column("text"))
+        coded = batch.column("lang").dictionary_encode()
+        self.langs, self.lang = coded.dictionary, coded.indices.to_numpy().astype(np.int64)[text]
 
-def _lang_hashes(langs: pa.Array) -> np.ndarray:
-    return hashes(pc.binary_join_element_wise("lang", langs, " "))
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where words begin that have another after them, and hashes of the two with their language."""
+        at = np.flatnonzero(self.piece[:-1] == self.piece[1:])
+        lang = hashes(pc.binary_join_element_wise("lang", self.langs, " "))[self.lang[at]]
+        word = hashes(self.words)[self.word]
+        return at, mix(mix(lang * np.uint64(3) + word[at]) * np.uint64(3) + word[at + 1])
 
 
-def _count(texts: DataFrame, sizes: range, known: Filter | None = None, part: int = 0) -> DataFrame:
-    """Count the phrases of the given numbers of words, if ``known`` holds all their parts of ``part`` words."""
-    shipped = known and texts.sparkSession.sparkContext.broadcast(known)
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
+    return (_Tokens(batch.slice(k, _SLICE)) for batch in batches for k in range(0, len(batch), _SLICE))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(k, _SLICE) for b in batches for k in range(0, len(b), _SLICE)):
-            words, text, piece, word = phrase_words(batch.column("text"))
-            coded = batch.column("lang").dictionary_encode()
-            lang = coded.indices.to_numpy().astype(np.int64)[text]
-            if known:
-                of_lang, of_word = _lang_hashes(coded.dictionary)[lang], hashes(words)[word]
-                held = shipped.value.holds(_hash(of_lang, [np.roll(of_word, -k) for k in range(part)]))
-            at, code = np.arange(len(word)), lang * len(words) + word  # where phrases of some size begin, and which they are
-            for size in range(1, sizes.stop):
-                if size > 1:
-                    at = at[:np.searchsorted(at, len(word) - size + 1)]
-                    joined = np.flatnonzero(piece[at] == piece[at + size - 1])
-                    at, code = at[joined], code[joined] * len(words) + word[at[joined] + size - 1]
-                if known and size >= part:
-                    kept = held[at + size - part]
-                    at, code = at[kept], code[kept]
-                if size > 1 or size in sizes:
-                    _, first, code, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
-                if size in sizes:
-                    first = at[first]
-                    phrase = pc.binary_join_element_wise(*(words.take(pa.array(word[first + k])) for k in range(size)), " ")
-                    yield pa.RecordBatch.from_arrays([coded.dictionary.take(pa.array(lang[first])), phrase, pa.array(n)], ["lang", "phrase", "count"])
 
-    return texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+def _frequent_pairs(texts: DataFrame, min_count: int, max_filter_mb: int) -> Filter:
+    """A filter that holds all pairs of words found ``min_count`` times, and few others."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    segments, enough = 1 + size // (_BYTES_A_CELL * SEGMENT), min(min_count, MOST)
 
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _tokens(batches):
+            pairs, n = np.unique(tokens.pairs()[1], return_counts=True)
+            yield by_segment(pairs, segments, n)
 
-def _filter_of(phrases: DataFrame, size: int, max_mb: int) -> Filter:
-    """A filter of phrases of ``size`` words."""
-    segments = 1 + 10 * phrases.count() // SEGMENT
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment, parts in parts_by_segment(batches):
+            counts = np.zeros(SEGMENT)
+            for part in parts:
+                pairs = np.frombuffer(part, "<u8")
+                for place in places(pairs):
+                    np.add.at(counts, place, pairs // np.uint64(SEGMENT**2))
+            yield block([(segment, np.packbits(counts >= enough).tobytes())])
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = hashes(pc.list_flatten(pc.split_pattern(batch.column("phrase"), " "))).reshape(-1, size)
-            yield by_segment(_hash(_lang_hashes(batch.column("lang")), list(words.T)), segments)
+    return gather(dealt(texts.select("lang", "text").mapInArrow(seen, BLOCK)).mapInArrow(build, BLOCK), segments, max_filter_mb)
 
-    return filter_of(phrases.select("lang", "phrase").mapInArrow(hashed, BLOCK), segments, max_mb)
 
+def count_phrases(spark: SparkSession, docs: DataFrame, max_words: int = 4, min_count: int = 30, max_filter_mb: int = 32) -> DataFrame:
+    """How often each language has each word, and each phrase of up to ``max_words`` words found ``min_count`` times.
 
-def count_phrases(spark: SparkSession, docs: DataFrame, max_words: int = 4, min_count: int = 30, max_filter_mb: int = 32) -> tuple[DataFrame, DataFrame]:
-    """All words of each language (``lang``, ``n``), and the phrases found ``min_count`` times (``lang``, ``phrase``, ``count``).
-
-    Phrases are words joined by blanks; single words count as phrases too.
-    Each pass is stored in the session's shared folder.
+    ``phrase`` has words joined by blanks. Rarer phrases may be there too.
     """
-    place = shared_dir(spark, "phrases")
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
+    frequent = spark.sparkContext.broadcast(_frequent_pairs(texts, min_count, max_filter_mb))
 
-    def stored(counted: DataFrame, name: str) -> DataFrame:
-        counted.write.parquet(f"{place}/{name}")
-        return spark.read.parquet(f"{place}/{name}")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _tokens(batches):
+            word, distinct = tokens.word, len(tokens.words)
+            pairs, hashed = tokens.pairs()
+            goes_on = np.zeros(len(word) + max_words, bool)  # whether a word and the next are a frequent pair
+            goes_on[pairs[frequent.value.holds(hashed)]] = True
+            at, code = np.arange(len(word)), tokens.lang * distinct + word  # where phrases of one size begin, and which they are
+            for size in range(1, max_words + 1):
+                if size > 1:
+                    longer = goes_on[at + size - 2]
+                    at = at[longer]
+                    code = code[longer] * distinct + word[at + size - 1]
+                _, first, code, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
+                first = at[first]
+                phrase = pc.binary_join_element_wise(*(tokens.words.take(pa.array(word[first + k])) for k in range(size)), " ")
+                yield pa.RecordBatch.from_arrays([tokens.langs.take(pa.array(tokens.lang[first])), phrase, pa.array(n)], ["lang", "phrase", "count"])
 
-    words = stored(_count(texts, range(1, 2)), "words")
-    found, known = [words.filter(F.col("count") >= min_count)], None
-    for part, sizes in ((1, range(2, 3)), (2, range(3, max_words + 1))):
-        if sizes.stop <= max_words + 1 and len(sizes):
-            known = _filter_of(found[-1], part, max_filter_mb)
-            found.append(stored(_count(texts, sizes, known, part).filter(F.col("count") >= min_count), f"{sizes.start}-words"))
-    phrases = found[0]
-    for more in found[1:]:
-        phrases = phrases.unionByName(more)
-    return words.groupBy("lang").agg(F.sum("count").alias("n")), phrases
+    return texts.mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 
 def _read_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +177,11 @@ def find_collocations(spark: SparkSession, docs: DataFrame, max_words: int = 4,
     line ends. A null language is ``und``; null texts have no words. Repeated
     rows count each. Ties go by count, then by phrase.
     """
-    totals, phrases = count_phrases(spark, docs, max_words, min_count)
+    place = shared_dir(spark, "phrases")
+    count_phrases(spark, docs, max_words, min_count).write.parquet(place)
+    counted = spark.read.parquet(place)
+    totals = counted.filter("NOT contains(phrase, ' ')").groupBy("lang").agg(F.sum("count").alias("n"))
+    phrases = counted.filter(F.col("count") >= min_count)
     forward = _parts(phrases, totals, reverse=False).withColumnsRenamed({"parts": "beginnings", "longer": "longer_after"})
     backward = _parts(phrases, totals, reverse=True).select("lang", "phrase", F.col("parts").alias("ends"), F.col("longer").alias("longer_before"))
     both = forward.join(backward.hint("merge"), ["lang", "phrase"])

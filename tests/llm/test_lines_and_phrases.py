@@ -50,8 +50,13 @@ def test_no_documents_have_no_lines(spark):
 
 def test_a_filter_laid_over_itself_loses_nothing(spark):
     hashes = np.random.default_rng(1).integers(0, 1 << 63, 5000, np.uint64)
-    rows = [tuple(row.values()) for part in np.split(hashes, 5) for row in bloom.by_segment(part, 7).to_pylist()]
-    found = bloom.filter_of(spark.createDataFrame([(s, bytearray(b)) for s, b in rows], bloom.BLOCK), 7, max_mb=3)
+    segments = []
+    for row in bloom.by_segment(hashes, 7).to_pylist():
+        bits = np.zeros(bloom.SEGMENT, bool)
+        for place in bloom.places(np.frombuffer(row["bits"], "<u8")):
+            bits[place] = True
+        segments.append((row["segment"], bytearray(np.packbits(bits).tobytes())))
+    found = bloom.gather(spark.createDataFrame(segments, bloom.BLOCK), 7, max_mb=3)
     assert len(found.bits) == 3 and found.holds(hashes).all()
     assert found.holds(hashes + np.uint64(1 << 20)).mean() < 0.01
 
