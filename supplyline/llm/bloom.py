@@ -76,6 +76,6 @@ def gather(built: DataFrame, segments: int, max_mb: int) -> Filter:
     if segments > kept:
         built = dealt(built.selectExpr(f"segment % {kept} AS segment", "bits")).mapInArrow(lay_over, BLOCK)
     bits = np.zeros((kept, SEGMENT // 8), np.uint8)
-    for row in built.toLocalIterator():
+    for row in built.collect():
         bits[row.segment] = np.frombuffer(row.bits, np.uint8)
     return Filter(segments, bits)

@@ -27,7 +27,7 @@ from supplyline.llm.bloom import BLOCK, MOST, SEGMENT, Filter, block, by_segment
 from supplyline.llm.words import hashes, mix, phrase_words
 from supplyline.session import shared_dir
 
-_SLICE = 1 << 11  # texts handled at once
+_SLICE = 1 << 10  # texts handled at once
 _BYTES_A_CELL = 8  # a counter for so many bytes of text
 _HOT_SHARE = 1000  # words that make up this part of all are hot; so there are at most as many
 _SPREAD = 64  # tasks that the phrases beginning or ending with a hot word go to
