@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplyline.llm.bloom import BLOCK, MOST, SEGMENT, Filter, block, by_segment, dealt, gather, parts_by_segment, places
-from supplyline.llm.words import hashes, mix, phrase_words, small_batches
+from supplyline.llm.settings import shuffles_dropped, small_batches
+from supplyline.llm.words import hashes, mix, phrase_words
 from supplyline.session import shared_dir
 
 _SLICE = 1 << 10  # texts handled at once
@@ -178,7 +179,7 @@ def find_collocations(spark: SparkSession, docs: DataFrame, max_words: int = 4,
     rows count each. Ties go by count, then by phrase.
     """
     place = shared_dir(spark, "phrases")
-    with small_batches(spark):
+    with small_batches(spark), shuffles_dropped(spark):
         count_phrases(spark, docs, max_words, min_count).write.parquet(place)
     counted = spark.read.parquet(place)
     totals = counted.filter("NOT contains(phrase, ' ')").groupBy("lang").agg(F.sum("count").alias("n"))

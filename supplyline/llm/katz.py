@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -33,12 +32,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyline.llm.settings import shuffles_dropped, small_batches
 from supplyline.llm.words import hashes, mix, plain_words
 from supplyline.session import shared_dir
 
 DISCOUNTED = 5  # counts up to this one are discounted
 _END = np.uint64(0x9E3779B97F4A7C15)  # the end mark, in place of a word's hash
-_BUCKET_TOKENS = 4_000_000
+_BUCKET_BYTES = 20_000_000  # training text per bucket of the tables
 _NO_ID = np.iinfo(np.int64).min
 _WORDS, _PAIRS, _LINKS, _USES, _TEXTS = range(5)
 _SLICE = 1 << 11  # texts handled at once
@@ -47,6 +47,7 @@ _SUM = np.dtype([("text", "<u2"), ("known", "<i4"), ("base", "<f8"), ("score", "
 _KINDS = ", ".join(f"n{r} long" for r in range(DISCOUNTED + 2))
 _WORD_TABLE = f"bucket int, keys binary, counts binary, total long, {_KINDS}"
 _PAIR_TABLE = f"bucket int, before binary, keys binary, counts binary, own binary, {_KINDS}"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _LINK_TABLE = "kind int, bucket int, home long, keys binary, counts binary, weights binary"
 
 
@@ -119,18 +120,6 @@ def _pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(3) + token)
 
 
-@contextmanager
-def _shuffles_dropped(spark: SparkSession):
-    """Let Spark delete the shuffle files of each query that ends in here; its result is stored."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
-
-
 def good_turing(kinds: list[int]) -> np.ndarray:
     """Discount factors by count (the last stands for all larger ones) from the numbers of keys seen 1, 2, ... times.
 
@@ -316,7 +305,7 @@ def train(spark: SparkSession, texts: DataFrame) -> Model:
     """Count all words and pairs of column ``text`` and store them in the session's shared folder."""
     texts, root = texts.select(F.col("text").cast("string").alias("text")), shared_dir(spark, "language-model")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 8 + size // (5 * _BUCKET_TOKENS)
+    buckets = 8 + size // _BUCKET_BYTES
 
     def often(values: str):
         def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -334,7 +323,7 @@ def train(spark: SparkSession, texts: DataFrame) -> Model:
         order = np.argsort(keys)
         return keys[order], x[order]
 
-    with _shuffles_dropped(spark):
+    with shuffles_dropped(spark), small_batches(spark):
         words = _count_words(texts, f"{root}/words", buckets)
         total, distinct, *kinds = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in words.columns[3:])).first()
         discount = good_turing(kinds)
@@ -357,7 +346,22 @@ def score(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
     model, ``base_score`` by word counts plus one half. Needs ``doc_id``
     (integer) and ``text``. A null or empty text is one end mark. Repeated
     rows are scored each.
+
+    Texts are scored in rounds, so that what they look up in a bucket at once
+    stays small however many there are. Each round's result is stored.
     """
+    place = shared_dir(spark, "text-scores")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rounds = 1 + 2 * size // (model.buckets * _BUCKET_BYTES)
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds))
+    with shuffles_dropped(spark), small_batches(spark):
+        for k in range(rounds):
+            _score_at_once(spark, texts.filter(drawn == k), model).write.parquet(f"{place}/round={k}")
+    return spark.read.schema(_SCORES).parquet(*(f"{place}/round={k}" for k in range(rounds)))
+
+
+def _score_at_once(spark: SparkSession, texts: DataFrame, model: Model) -> DataFrame:
     shipped = spark.sparkContext.broadcast(model.for_tasks())
     block = "kind int, bucket int, first long, before binary, keys binary, vals binary, who binary"
 
@@ -439,12 +443,10 @@ def score(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
                 [pa.array(ids, mask=ids == _NO_ID), pa.array(text["n"].copy()), pa.array(known.astype(np.int64)), pa.array(base), pa.array(value)],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     none, first = F.lit(b""), F.lit(0).cast("long").alias("first")
     pairs = model.pairs.select(F.lit(_PAIRS).alias("kind"), "bucket", first, "before", "keys", F.col("counts").alias("vals"), none.alias("who"))
     links = model.links.select("kind", "bucket", F.col("home").alias("first"), none.alias("before"), "keys", F.when(F.col("kind") == _WORDS, F.col("counts"))
                                .otherwise(F.col("weights")).alias("vals"), F.when(F.col("kind") == _WORDS, F.col("weights")).otherwise(none).alias("who"))
     blocks = texts.mapInArrow(uses, block).unionByName(pairs).unionByName(links)
     found = blocks.repartitionById(model.buckets, F.col("bucket")).mapInArrow(look_up, "kind int, first long, sums binary")
-    return found.repartition("first").mapInArrow(
-        add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return found.repartition("first").mapInArrow(add_up, _SCORES)

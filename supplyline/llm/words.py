@@ -2,30 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
 _PRIME = np.uint64(1099511628211)
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
 
-@contextmanager
-def small_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
-    """Hand rows to Python in smaller batches in the queries that run in here: Spark holds several batches outside its heap."""
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, size)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit numbers so that any of their bits can be used on its own."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -258,6 +258,22 @@ def test_language_model_counts_pairs_of_rare_words(spark):
         assert math.isclose(row.score, sum(math.log10(probability(x, y)) for x, y in zip(tokens, tokens[1:])), rel_tol=1e-5)
 
 
+def test_plain_counts_of_the_language_model(spark, docs, monkeypatch):
+    texts = [*TEXTS, "One two TWO", "a a\tb", None]
+    seen = Counter(w for t in texts for w in [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None])
+    model = katz.train(spark, spark.createDataFrame([(t,) for t in texts], "text string"))
+    asked = [*TEXTS, "two new words", "TWO\ntwo"]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(asked)] + [(None, "one")], "doc_id long, text string")
+    monkeypatch.setattr(katz, "_BUCKET_BYTES", 1000)  # so that texts are scored in several rounds
+    found = {row.doc_id: row for row in katz.score(spark, rows, model).collect()}
+    assert len(found) == len(asked) + 1 and found[None].n_tokens == 2
+    for k, text in enumerate(asked):
+        tokens = [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()), None]
+        base = sum(math.log10((seen[w] + 0.5) / (seen.total() + 0.5 * (len(seen) + 1))) for w in tokens)
+        assert (found[k].n_tokens, found[k].n_known) == (len(tokens), sum(w in seen for w in tokens))
+        assert math.isclose(found[k].base_score, base, rel_tol=1e-9)
+
+
 def test_fold_matches_crc32(spark):
     row = spark.range(5).select(F.crc32(F.col("id").cast("string").cast("binary")).alias("c")).collect()
     assert [r.c for r in row] == [zlib.crc32(str(k).encode()) for k in range(5)]
