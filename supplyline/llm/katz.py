@@ -211,7 +211,7 @@ def _count_words(texts: DataFrame, path: str, buckets: int) -> DataFrame:
             keys, n, _ = _sum(*map(np.concatenate, zip(*parts)))
             yield _rows([(b, keys.tobytes(), n.tobytes(), int(n.sum()), *_kinds(n))], _WORD_TABLE)
 
-    texts.mapInArrow(count, block).repartition("bucket").mapInArrow(merge, _WORD_TABLE).write.option("compression", "zstd").parquet(path)
+    texts.mapInArrow(count, block).repartitionById(buckets, F.col("bucket")).mapInArrow(merge, _WORD_TABLE).write.option("compression", "zstd").parquet(path)
     return texts.sparkSession.read.schema(_WORD_TABLE).parquet(path)
 
 
@@ -297,7 +297,7 @@ def _weigh(path: str, model: Model) -> DataFrame:
     none = F.lit(None)
     words = model.words.select("bucket", none.cast("int").alias("asked"), "keys", F.col("counts").alias("kept"), none.cast("binary").alias("own"))
     blocks = model.pairs.select("bucket", "before", "counts", "own").mapInArrow(contexts, block).unionByName(words)
-    blocks.repartition("bucket").mapInArrow(weigh, _LINK_TABLE).write.option("compression", "zstd").parquet(path)
+    blocks.repartitionById(model.buckets, F.col("bucket")).mapInArrow(weigh, _LINK_TABLE).write.option("compression", "zstd").parquet(path)
     return spark.read.schema(_LINK_TABLE).parquet(path)
 
 
