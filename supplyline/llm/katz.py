@@ -38,10 +38,10 @@ from supplyline.session import shared_dir
 
 DISCOUNTED = 5  # counts up to this one are discounted
 _END = np.uint64(0x9E3779B97F4A7C15)  # the end mark, in place of a word's hash
-_BUCKET_BYTES = 20_000_000  # training text per bucket of the tables
+_BUCKET_BYTES = 12_000_000  # training text per bucket of the tables
 _NO_ID = np.iinfo(np.int64).min
 _WORDS, _PAIRS, _LINKS, _USES, _TEXTS = range(5)
-_SLICE = 1 << 11  # texts handled at once
+_SLICE = 1 << 10  # texts handled at once
 _TEXT = np.dtype([("doc_id", "<i8"), ("n", "<i8")])
 _SUM = np.dtype([("text", "<u2"), ("known", "<i4"), ("base", "<f8"), ("score", "<f4")])  # what a task adds to a text
 _KINDS = ", ".join(f"n{r} long" for r in range(DISCOUNTED + 2))
@@ -247,7 +247,7 @@ def _count_pairs(texts: DataFrame, path: str, model: Model) -> DataFrame:
             yield _rows([(b, before.tobytes(), after.tobytes(), n.tobytes(), own.tobytes(), *_kinds(n))], _PAIR_TABLE)
 
     words = model.words.select("bucket", F.lit(None).cast("binary").alias("before"), "keys", "counts")
-    blocks = texts.mapInArrow(count, block).unionByName(words).repartition("bucket")
+    blocks = texts.mapInArrow(count, block).unionByName(words).repartitionById(model.buckets, F.col("bucket"))
     blocks.mapInArrow(merge, _PAIR_TABLE).write.option("compression", "zstd").parquet(path)
     return spark.read.schema(_PAIR_TABLE).parquet(path)
 
