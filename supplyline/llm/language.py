@@ -10,8 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from supplyline.session import ensure_lineage_checkpoints
+
 UNKNOWN = "und"
 _SPACE = 32
+_BROADCAST_LANGUAGES = 100_000  # more are joined by a shuffle
 
 
 @lru_cache(maxsize=1)
@@ -50,13 +53,19 @@ def top_ranks(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
 def learn_profiles(labelled: DataFrame, profile_size: int = 400, sample_docs: int = 4000) -> dict[str, np.ndarray]:
     """Per language its most frequent n-grams, in order, from columns ``text`` and ``lang``.
 
-    Learns from about ``sample_docs`` documents of each language, drawn by a
-    hash of the text, so that training costs the same at any size.
+    Learns from about ``sample_docs`` different texts of each language, drawn by
+    their hashes, so that training costs the same at any size. Copies of a text
+    count once, so they can't crowd out the others of their language.
     """
-    known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
-    per_language = known.groupBy("lang").agg(F.count("*").alias("n")).withColumnRenamed("lang", "_lang")
-    share = F.col("n") * (F.xxhash64("text", F.lit(1)).bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30))
-    sample = known.join(F.broadcast(per_language.limit(10_000)), F.col("lang") == F.col("_lang")).filter(share < sample_docs)
+    spark = labelled.sparkSession
+    ensure_lineage_checkpoints(spark)
+    key = F.xxhash64("text", F.lit(1))
+    known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", key.alias("key"))
+    languages = known.groupBy(F.col("lang").alias("_lang")).agg(F.count_distinct("key").alias("n")).checkpoint()
+    if languages.count() <= _BROADCAST_LANGUAGES:
+        languages = F.broadcast(languages)
+    share = F.col("n") * (F.col("key").bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30))
+    sample = known.join(languages, F.col("lang") == F.col("_lang")).filter(share < sample_docs).dropDuplicates(["lang", "key"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, list] = {}

@@ -45,7 +45,14 @@ def _repeated_words(tokens: Column) -> Column:
             repeated = F.filter(ordered, lambda x, k: same(x, k + 1) | same(x, k - 1))
             return F.transform(repeated, lambda x: x.bitwiseAND(low))
 
-        at = _let(F.sort_array(windows), positions)
+        def confirmed(at: Column) -> Column:
+            """Those of the positions found whose windows have equal hashes of full length too."""
+            whole = F.transform(at, lambda i: F.struct(F.xxhash64(F.lit(1), F.get(hashes, i), F.get(hashes, i + 1), F.get(hashes, i + 2)).alias("h"), i.alias("i")))
+            same = lambda x, other: F.coalesce(x["h"] == other["h"], F.lit(False))
+            return _let(F.sort_array(whole), lambda w: F.transform(
+                F.filter(w, lambda x, k: same(x, F.get(w, k + 1)) | same(x, F.get(w, k - 1))), lambda x: x["i"]))
+
+        at = _let(_let(F.sort_array(windows), positions), confirmed)
         return F.size(F.array_distinct(F.flatten(F.transform(at, lambda i: F.array(i, i + 1, i + 2)))))
 
     return _let(F.transform(tokens, lambda w: F.xxhash64(w)), covered)
@@ -90,7 +97,10 @@ def chi2_quantile(p: float, dof: int) -> float:
 
 
 def _cholesky(estimates: DataFrame, scale: float) -> DataFrame:
-    """From means ``m<i>`` and covariances ``c<i>_<j>``: the lower triangle ``l<i>_<j>`` that whitens a vector."""
+    """From means ``m<i>`` and covariances ``c<i>_<j>``: the lower triangle ``l<i>_<j>`` that whitens a vector.
+
+    ``determinant`` is half the logarithm of the covariances' determinant.
+    """
     out = estimates
     for j, (_, least) in enumerate(FEATURES.values()):
         for i in range(j, len(FEATURES)):
@@ -98,7 +108,8 @@ def _cholesky(estimates: DataFrame, scale: float) -> DataFrame:
             for k in range(j):
                 rest = rest - F.col(f"l{i}_{k}") * F.col(f"l{j}_{k}")
             out = out.withColumn(f"l{i}_{j}", F.sqrt(rest + least**2) if i == j else rest / F.col(f"l{j}_{j}"))
-    return out.select("pool", *(c for c in out.columns if c[0] in "ml"))
+    size = sum((F.ln(f"l{i}_{i}") for i in range(1, len(FEATURES))), F.ln("l0_0"))
+    return out.select("pool", "start", size.alias("determinant"), *(c for c in out.columns if c[0] in "ml"))
 
 
 def _squared_distance() -> Column:
@@ -115,10 +126,10 @@ def _squared_distance() -> Column:
 SLICES = 16  # over so many tasks a join spreads the rows of one group
 
 
-def _join_spread(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join one row of ``facts`` per ``key`` to ``rows``, whose ``slice`` keeps a large group from meeting in one task."""
+def _join_spread(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join the few rows of ``facts`` per key to ``rows``, whose ``slice`` keeps a large group from meeting in one task."""
     copies = facts.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
-    return rows.join(copies, [key, "slice"], how)
+    return rows.join(copies, [*keys, "slice"], how)
 
 
 def _pools(rows: DataFrame, min_rows: int) -> DataFrame:
@@ -134,33 +145,39 @@ def _pools(rows: DataFrame, min_rows: int) -> DataFrame:
     return own.join(small, F.col("lang").eqNullSafe(F.col("_lang")), "left").select("own", pool.alias("pool"))
 
 
-def _minimum_covariance(rows: DataFrame, coverage: float, steps: int) -> DataFrame:
-    """Per ``pool``: mean and whitening triangle of the ``coverage`` share of rows that lie closest together.
+def _minimum_covariance(rows: DataFrame, coverage: float, max_steps: int) -> DataFrame:
+    """Per ``pool``: mean and whitening triangle of the ``coverage`` share of rows with the smallest covariance determinant.
 
-    Starts from medians and quartile spreads, then repeatedly takes the rows
-    closest to the last estimate and estimates from them; each step can only
-    shrink the covariance. All steps are aggregates, so no group meets in one task.
+    Takes the rows closest to an estimate and estimates from them anew, until no
+    determinant falls any more. That is done from two starts, medians with
+    quartile spreads and plain means with covariances; the smaller determinant
+    counts. All steps are aggregates, so no group meets in one task.
     """
     names, n = list(FEATURES), len(FEATURES)
+    pairs = [(i, j) for i in range(n) for j in range(i + 1)]
+    moments = [*(F.avg(c).alias(f"m{i}") for i, c in enumerate(names)), *(F.covar_pop(names[i], names[j]).alias(f"c{i}_{j}") for i, j in pairs)]
     middle = [F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, c in enumerate(names)]
     spread = lambda i: F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2)
-    start = rows.groupBy("pool").agg(*middle).select(
-        "pool", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in range(n)),
-        *((spread(i) if i == j else F.lit(0.0)).alias(f"c{i}_{j}") for i in range(n) for j in range(i + 1)))
-    estimate = _cholesky(start, 1.0).checkpoint()
+    medians = rows.groupBy("pool").agg(*middle).select(
+        "pool", F.lit(0).alias("start"), *(F.col(f"q{i}")[1].alias(f"m{i}") for i in range(n)),
+        *((spread(i) if i == j else F.lit(0.0)).alias(f"c{i}_{j}") for i, j in pairs))
+    means = rows.groupBy("pool").agg(F.lit(1).alias("start"), *moments)
+    estimate = _cholesky(medians.unionByName(means), 1.0).checkpoint()
     scale = coverage / _chi2_cdf(chi2_quantile(coverage, n), n + 2)  # what is cut off would widen a normal sample so much
-    for _ in range(steps):
-        near = _join_spread(rows, estimate, "pool").select("pool", "slice", *names, _squared_distance().alias("d"))
-        limit = near.groupBy("pool").agg(F.percentile_approx("d", coverage, 1000).alias("limit"))
-        subset = _join_spread(near, limit, "pool").filter("d <= limit").groupBy("pool").agg(
-            *(F.avg(c).alias(f"m{i}") for i, c in enumerate(names)),
-            *(F.covar_pop(names[i], names[j]).alias(f"c{i}_{j}") for i in range(n) for j in range(i + 1)))
-        estimate = _cholesky(subset, scale).checkpoint()
-    return estimate
-
-
-def judge(spark: SparkSession, docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, min_rows: int = 100,
-          coverage: float = 0.75, steps: int = 4, outliers: float = 1e-4) -> DataFrame:
+    for step in range(max_steps):
+        near = _join_spread(rows, estimate, "pool").select("pool", "start", "slice", *names, _squared_distance().alias("d"))
+        limit = near.groupBy("pool", "start").agg(F.percentile_approx("d", coverage, 1000).alias("limit"))
+        subset = _join_spread(near, limit, "pool", "start").filter("d <= limit").groupBy("pool", "start").agg(*moments)
+        before, estimate = estimate.select("pool", "start", F.col("determinant").alias("before")), _cholesky(subset, scale).checkpoint()
+        # The starts aren't estimates from a share of the rows, so the first determinants can't be compared with theirs.
+        if step and not estimate.join(before, ["pool", "start"]).filter("determinant < before - 0.001").head(1):
+            break
+    best = F.min_by(F.struct(*estimate.columns[3:]), F.struct("determinant", "start"))
+    return estimate.groupBy("pool").agg(best.alias("best")).select("pool", "best.*")
+
+
+def judge(spark: SparkSession, docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, min_rows: int = 20,
+          coverage: float = 0.75, max_steps: int = 30, outliers: float = 1e-4) -> DataFrame:
     """Per document: ``doc_id``, its word statistics, ``base_failed``, ``distance`` and ``kept``.
 
     A document fails the base rule with fewer than ``min_words`` words or more
@@ -184,12 +201,12 @@ def judge(spark: SparkSession, docs: DataFrame, min_words: int = 50, max_repeat_
     pools = _pools(learnt, min_rows).checkpoint()
     features = {name: F.expr(value) for name, (value, _) in FEATURES.items()}
     rows = _join_spread(learnt, pools, "own").select("pool", "slice", *(v.alias(k) for k, v in features.items()))
-    estimate = _minimum_covariance(rows, coverage, steps)
+    estimate = _minimum_covariance(rows, coverage, max_steps)
     limits = pools.join(estimate, "pool").drop("pool")
     distance = F.when(~F.col("base_failed"), _squared_distance())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= chi2_quantile(1 - outliers, len(FEATURES)))
     return (
-        _join_spread(judged, limits, "own", "left")
+        _join_spread(judged, limits, "own", how="left")
         .withColumns({k: F.when(~F.col("base_failed"), v) for k, v in features.items()})
         .withColumn("distance", distance).withColumn("kept", kept)
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept")

@@ -274,6 +274,30 @@ def test_plain_counts_of_the_language_model(spark, docs, monkeypatch):
         assert math.isclose(found[k].base_score, base, rel_tol=1e-9)
 
 
+def test_copies_of_a_text_hide_no_language(spark):
+    german, english = "Der schnelle Fuchs springt über den faulen Hund", "The quick fox number {} jumps over the lazy dog and then sleeps"
+    copies = spark.range(30_000).select(F.lit(german).alias("text"), F.lit("de").alias("lang"))
+    others = spark.createDataFrame([(english.format("x" * k), "en") for k in range(50)], "text string, lang string")
+    profiles = language.learn_profiles(copies.union(others), sample_docs=100)
+    asked = spark.createDataFrame([(1, "Ein Hund und der Fuchs"), (2, "the dog and the fox")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify(spark, asked, profiles).collect()} == {1: "de", 2: "en"}
+
+
+def test_long_texts_have_no_false_repeats(spark):
+    numbers = F.array_join(F.sequence(F.lit(1), F.col("id") + 6_000_000), " ")
+    rows = spark.range(1).select(F.lit(1).alias("doc_id"), F.concat(numbers, F.lit(" 7 8 9")).alias("text"))
+    row = quality.with_statistics(rows).first()
+    assert (row.n_words, row.n_repeat_words) == (6_000_003, 6)
+
+
+def test_robust_estimate_has_the_smallest_determinant(spark):
+    draw = np.random.default_rng(2)
+    values = np.vstack([draw.normal(0, 1, (150, 4)), draw.normal(9, 0.3, (50, 4))])  # a quarter are outliers
+    rows = spark.createDataFrame([("all", k % quality.SLICES, *map(float, v)) for k, v in enumerate(values)], ["pool", "slice", *quality.FEATURES])
+    found = quality._minimum_covariance(rows, 0.75, 30).first()
+    assert np.allclose([found[f"m{i}"] for i in range(4)], values[:150].mean(axis=0), atol=0.02)
+
+
 def test_fold_matches_crc32(spark):
     row = spark.range(5).select(F.crc32(F.col("id").cast("string").cast("binary")).alias("c")).collect()
     assert [r.c for r in row] == [zlib.crc32(str(k).encode()) for k in range(5)]
