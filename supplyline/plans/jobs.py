@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from ..functions import expressions
 from ..models import delivery, demand, fraud, segments
-from ..operators import analysis, changes, filters, graph, marts, metrics, quality, sketches, staging, windows
+from ..operators import analysis, baskets, changes, filters, graph, marts, metrics, periods, quality, sketches, staging, temporal, windows
+from ..operators import delivery as delivery_times
 from ..sources import sinks
 from ..sources.tables import read_table
 from ..session import shared_dir
-from . import dashboard, pipeline
+from . import dashboard, incremental, pipeline
 from .models import Models
 
 # Date range and statuses of the sample dashboard filter.
@@ -285,6 +286,51 @@ def rolling_late_share_7d(spark: SparkSession, folder: str) -> DataFrame:
     return windows.rolling_late_share_7d(Models(spark, folder).fulfillment)
 
 
+# Delivery times, histories and periods ------------------------------------------
+
+
+def _latest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.latest_order_versions(Models(spark, folder).raw("orders", with_position=True))
+
+
+def delivery_time_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of orders still undelivered n days after purchase, open orders included."""
+    return delivery_times.delivery_time_survival(_latest_orders(spark, folder))
+
+
+def late_order_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stage in which late orders lose their time, by month."""
+    raw = Models(spark, folder).raw("orders", with_position=True)
+    return delivery_times.late_order_causes(incremental.latest_per_key(raw, "order_id"))
+
+
+def late_share_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller, the day on which its share of late orders changed most."""
+    return delivery_times.late_share_changes(Models(spark, folder).raw("items"), _latest_orders(spark, folder))
+
+
+def last_fraud_before(spark: SparkSession, folder: str) -> DataFrame:
+    """Every card transaction with the same card's latest earlier fraud."""
+    return temporal.last_fraud_before(Models(spark, folder).raw("fraud"))
+
+
+def overlapping_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters of one patient that overlap in time, to check them for double billing."""
+    return temporal.overlapping_encounters(Models(spark, folder).raw("encounters"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of products that are often ordered together."""
+    return baskets.products_bought_together(Models(spark, folder).raw("items"))
+
+
+def customers_in_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers of every run of months, from stored summaries of single days."""
+    place = shared_dir(spark, "customer-days")
+    periods.store_customer_days(Models(spark, folder).stg_orders, place)
+    return periods.customers_between_months(spark, place)
+
+
 # Loading and publishing -------------------------------------------------------
 
 
