@@ -91,12 +91,12 @@ def compare(spark: SparkSession, rows: DataFrame, lexicon: np.ndarray, others: S
     """Add ``fingerprint`` of ``text``, and for each column in ``others`` its fingerprint and its likeness to ``text``.
 
     For a column ``x`` these are ``x_fingerprint`` and ``x_likeness``. The text
-    columns are dropped, all others kept. Null texts count as empty; equal
+    columns are dropped, all others kept, but for those with the added names. Null texts count as empty; equal
     texts have equal fingerprints.
     """
     shipped = spark.sparkContext.broadcast(lexicon)
-    kept = [f for f in rows.schema if f.name not in ("text", *others)]
     added = ["fingerprint", *(f"{c}_{x}" for c in others for x in ("fingerprint", "likeness"))]
+    kept = [f for f in rows.schema if f.name not in ("text", *others, *added)]
     types = ["string", *("string", "double") * len(others)]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"{n} {t}" for n, t in zip(added, types)])
 

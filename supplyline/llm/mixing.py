@@ -105,11 +105,10 @@ def mix(spark: SparkSession, docs: DataFrame, weights: Sequence[float] = (5, 2,
         F.col("draw") == F.col("last_draw"), F.floor(F.try_divide(F.col("last_words") * F.col("size"), F.col("last_size")))
     )
     taken = F.col("whole") * F.col("size") + F.coalesce(partial, F.lit(0))
-    rows = _sized(docs.drop("size", "source_size", "target", "taken"), seed)
-    return (
-        rows.join(places, F.col("source").eqNullSafe(F.col("_source"))).withColumn("taken", taken.cast("long"))
-        .drop("_source", "draw", "whole", "last_draw", "last_words", "last_size")
-    )
+    added = ["size", "source_size", "target"]
+    own = F.struct(*(c for c in docs.columns if c not in (*added, "taken"))).alias("_own")  # apart, as any names may be among them
+    rows = _sized(docs.select("doc_id", "source", "text", own), seed)
+    return rows.join(places, F.col("source").eqNullSafe(F.col("_source"))).select("_own.*", *added, taken.cast("long").alias("taken"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
@@ -118,5 +117,5 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, **options) -> DataFram
     The last document of a partial repetition counts if at least half of it is due.
     """
     copies = F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(0)).cast("int")
-    mixed = mix(spark, docs, **options)
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(docs.columns)
+    mixed = mix(spark, docs.select("doc_id", "source", "text", F.struct("*").alias("own")), **options)
+    return mixed.select("own", F.explode(F.array_repeat(F.lit(1), copies))).select("own.*")

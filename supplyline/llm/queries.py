@@ -28,10 +28,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it exceeds 1024 tokens."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    counted = token_counts.count_tokens(spark, docs, _tokenizer(), shared_dir(spark, "token-counts"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", n_bytes.alias("n_bytes"))
+    counted = token_counts.count_tokens(spark, docs, _tokenizer(), shared_dir(spark, "token-counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,9 +62,16 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(logit, -60, 60)))
 
 
-def train(texts: pa.Array, labels: np.ndarray, buckets: int = 1 << 17, size: int = 4, min_share: float = 0.005,
-          steps: int = 120, rate: float = 3.0, output_rate: float = 0.1, decay: float = 1e-4, seed: int = 7) -> Model:
-    """Fit embeddings and output layer together on the cross-entropy, by Adam over all texts at once.
+def word_counts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, and for each word of each text: the text, the word's place, and how often it is there."""
+    words, text, word = bare_words(texts)
+    pairs, counts = np.unique(text * len(words) + word, return_counts=True)
+    return words, pairs // max(len(words), 1), pairs % max(len(words), 1), counts
+
+
+def train(counted: tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray], labels: np.ndarray, buckets: int = 1 << 17, size: int = 4,
+          min_share: float = 0.005, steps: int = 120, rate: float = 3.0, output_rate: float = 0.1, decay: float = 1e-4, seed: int = 7) -> Model:
+    """Fit embeddings and output layer together on the cross-entropy, by Adam over the ``word_counts`` of all texts at once.
 
     A text is the mean of its words' vectors, and a word the mean of its
     subwords'. Words in under ``min_share`` of the texts, or under three, are
@@ -76,9 +83,7 @@ def train(texts: pa.Array, labels: np.ndarray, buckets: int = 1 << 17, size: int
     if not len(labels) or labels.min() == labels.max():  # one class only: its share is all there is to learn
         share = (labels.sum() + 1) / (len(labels) + 2)
         return Model(np.zeros(buckets), float(np.log(share / (1 - share))))
-    words, text, word = bare_words(texts)
-    pairs, counts = np.unique(text * len(words) + word, return_counts=True)
-    text, word = pairs // len(words), pairs % len(words)
+    words, text, word, counts = counted
     common = np.bincount(word, minlength=len(words)) >= max(3, min_share * len(labels))
     total = np.maximum(np.bincount(text, counts, len(labels)), 1)
     kept = common[word]
@@ -123,17 +128,31 @@ def learn(labelled: DataFrame, docs: DataFrame, toxic_docs: int = 1500, clean_do
     """Train on a bounded sample of labelled documents.
 
     ``labelled`` has ``doc_id`` and ``toxic`` (0 or 1). About ``toxic_docs`` and
-    ``clean_docs`` of them are drawn by a hash of their id, and only their
-    texts are fetched from ``docs``.
+    ``clean_docs`` of them are drawn by a hash of their id. Their words are counted
+    in the tasks that read ``docs``, so no text is fetched.
     """
     known = labelled.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     n = {row.toxic: row.n for row in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     draw = F.xxhash64("doc_id", F.lit(3)).bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)
     share = F.when(F.col("toxic") == 1, toxic_docs / max(n.get(1, 0), 1)).otherwise(clean_docs / max(n.get(0, 0), 1))
     sample = known.filter(draw < share)  # a few thousand rows whatever the number of labels
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic").toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks()
-    return train(pa.array(rows["text"].to_pylist(), pa.string()), rows["toxic"].to_numpy(), **options)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, text, word, counts = word_counts(batch.column("text"))
+            ends = pa.array(np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("toxic"), pa.ListArray.from_arrays(ends, words.take(pa.array(word))),
+                 pa.ListArray.from_arrays(ends, pa.array(counts.astype(np.int64)))], ["doc_id", "toxic", "words", "counts"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    drawn = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(sample), "doc_id")
+    rows = drawn.select("doc_id", "toxic", "text").mapInArrow(count, f"doc_id {id_type}, toxic int, words array<string>, counts array<long>").toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+    coded = pc.list_flatten(rows["words"]).combine_chunks().dictionary_encode()
+    text = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["words"]).to_numpy())
+    counted = coded.dictionary, text, coded.indices.to_numpy().astype(np.int64), pc.list_flatten(rows["counts"]).to_numpy()
+    return train(counted, rows["toxic"].to_numpy(), **options)
 
 
 def score(spark: SparkSession, docs: DataFrame, model: Model, threshold: float = 0.7) -> DataFrame:
@@ -156,6 +175,11 @@ def score(spark: SparkSession, docs: DataFrame, model: Model, threshold: float =
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, model: Model, threshold: float = 0.7) -> DataFrame:
-    """The documents that score below ``threshold``, whole and with their columns. Documents without id are kept."""
-    toxic = score(spark, docs.filter("doc_id IS NOT NULL"), model, threshold).filter("predicted = 1").select("doc_id")
-    return docs.join(toxic.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that score below ``threshold``, whole and with their columns."""
+    shipped = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array(shipped.value.score(texts) < threshold)
+
+    return docs.filter(clean(F.col("text").cast("string")))

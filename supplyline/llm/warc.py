@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -181,12 +182,18 @@ def read_archives(spark: SparkSession, folder: str, paths: list[str]) -> DataFra
     return listed.repartition(max(1, len(paths))).mapInArrow(read, RECORD)
 
 
+def _with_file_system(spark: SparkSession, folder: str) -> str:
+    """A folder as a URI; without a scheme it lies on the cluster's default file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return re.sub("^file:/+", "file:///", uri)
+
+
 def archived_pages(spark: SparkSession, pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """Archive ``pages`` in the session's shared folder and list the records read back: ``page_id``, ``payload_bytes``,
     ``payload_digest``, ``record_type`` and, for revisits, the page whose record has the payload (``refers_to``)."""
-    folder = shared_dir(spark, "archives")
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
-    page = lambda c: F.substring_index(c, ":", -1).cast("long")
+    folder = _with_file_system(spark, shared_dir(spark, "archives"))
+    page = lambda c: F.substring_index(c, ":", -1).try_cast("long")  # a page without an id has none here either
     return read_archives(spark, folder, write_archives(spark, pages, folder, least_bytes)).select(
         page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))

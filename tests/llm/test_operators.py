@@ -1,5 +1,7 @@
 """Each operator against a brute-force version, a round trip or held-out accuracy, on small rows that include odd ones."""
 
+import base64
+import hashlib
 import io
 import math
 import os
@@ -161,10 +163,10 @@ def test_toxicity_generalises_to_misspellings():
     words = ["house", "garden", "river", "window", "yellow", "planet", "silver", "morning"]
     # Made-up labelled texts: the second half contains an insult.
     texts = [" ".join(draw.choice(words, 12)) + (" stupidest" if k >= 100 else "") for k in range(200)]
-    model = toxicity.train(pa.array(texts), np.arange(200) >= 100)
+    model = toxicity.train(toxicity.word_counts(pa.array(texts)), np.arange(200) >= 100)
     clean, toxic, empty = model.score(pa.array(["river garden yellow house", "river garden stupidestt house", None]))
     assert clean < 0.3 < 0.7 < toxic and 0 <= empty <= 1
-    assert 0 < toxicity.train(pa.array([], pa.string()), np.array([])).score(pa.array(["a"]))[0] < 1
+    assert 0 < toxicity.train(toxicity.word_counts(pa.array([], pa.string())), np.array([])).score(pa.array(["a"]))[0] < 1
 
 
 def test_imatch_likeness(spark, docs):
@@ -174,7 +176,8 @@ def test_imatch_likeness(spark, docs):
     prints = imatch.fingerprints(pa.array([a, a, b, "other words", ""]), lexicon)
     same, half, none = imatch.likeness(prints[[0, 0, 0]], prints[[1, 2, 3]])
     assert same == 1 and 0.05 < half < 0.8 and none == 0
-    assert imatch.compare(spark, docs, lexicon).columns == ["doc_id", "lang", "source", "n_chars", "fingerprint"]
+    marked = imatch.compare(spark, docs.withColumn("fingerprint", F.lit(1)), lexicon)
+    assert marked.columns == ["doc_id", "lang", "source", "n_chars", "fingerprint"]
 
 
 def test_archives_round_trip(spark, scratch_dir):
@@ -183,7 +186,9 @@ def test_archives_round_trip(spark, scratch_dir):
     rows = {r.page_id: r for r in warc.archived_pages(spark, table).collect()}
     assert len(rows) == len(pages)
     assert {k: r.refers_to for k, r in rows.items() if r.record_type == "revisit"} == {1: 0, 3: 2}
-    assert all(rows[k].payload_digest == warc.payload_digest((h or "").encode()) for k, _, h in pages)
+    assert all(rows[k].payload_digest == base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode() for k, _, h in pages)
+    without_id = spark.createDataFrame([(None, None, "<p>"), (5, "u", "<p>")], "page_id long, url string, html string")
+    assert {(r.page_id, r.refers_to) for r in warc.archived_pages(spark, without_id).collect()} == {(None, 5), (5, None)}
     assert warc.archived_pages(spark, table.limit(0)).count() == 0
 
 
@@ -284,10 +289,10 @@ def test_copies_of_a_text_hide_no_language(spark):
 
 
 def test_long_texts_have_no_false_repeats(spark):
-    numbers = F.array_join(F.sequence(F.lit(1), F.col("id") + 6_000_000), " ")
-    rows = spark.range(1).select(F.lit(1).alias("doc_id"), F.concat(numbers, F.lit(" 7 8 9")).alias("text"))
-    row = quality.with_statistics(rows).first()
-    assert (row.n_words, row.n_repeat_words) == (6_000_003, 6)
+    # In these three million numbers, two windows of three share the upper bits of their hashes.
+    numbers = F.array_join(F.sequence(F.lit(10_000_000), F.col("id") + 13_000_000), " ")
+    row = quality.with_statistics(spark.range(1).select(F.lit(1).alias("doc_id"), numbers.alias("text"))).first()
+    assert (row.n_words, row.n_repeat_words) == (3_000_001, 0)
 
 
 def test_robust_estimate_has_the_smallest_determinant(spark):
@@ -298,6 +303,33 @@ def test_robust_estimate_has_the_smallest_determinant(spark):
     assert np.allclose([found[f"m{i}"] for i in range(4)], values[:150].mean(axis=0), atol=0.02)
 
 
+def test_toxic_documents_go_whatever_their_id(spark):
+    # Made-up texts; every third has an insult.
+    texts = [f"garden river {k % 7} yellow house" + " stupidest" * (k % 3 == 0) for k in range(120)]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(120)], "doc_id long, toxic long")
+    model = toxicity.learn(labels, docs)
+    asked = docs.limit(0).union(spark.createDataFrame([(None, "the stupidest garden", "a"), (None, "yellow river", "b"), (None, None, "c")], docs.schema))
+    assert {r.score for r in toxicity.keep_clean(spark, asked, model).collect()} == {"b", "c"}
+
+
+def test_columns_of_any_name_come_through_the_mix(spark):
+    names = ["doc_id", "source", "text", "size", "source_size", "target", "taken", "draw", "whole", "_own", "own", "last_draw"]
+    rows = spark.createDataFrame([(k, "s", "one two", *"abcdefghi") for k in range(9)], names)
+    mixed = mixing.mixed_documents(spark, rows, weights=(1,))
+    assert mixed.columns == names and {tuple(r)[3:] for r in mixed.collect()} == {tuple("abcdefghi")}
+    table = mixing.mix(spark, rows.drop("size", "source_size", "target", "taken"))
+    assert {(r.draw, r.whole, r.last_draw, r["size"]) for r in table.collect()} == {("e", "f", "i", 2)}
+
+
+def test_counted_tokens_equal_the_library(spark, docs, scratch_dir):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer_path())
+    found = token_counts.count_tokens(spark, docs, tokenizer_path(), f"{scratch_dir}/cache").collect()
+    assert {r.doc_id: r.n_tokens for r in found} == {k: len(library.encode(t or "", add_special_tokens=False).ids) for k, t in enumerate(TEXTS)}
+
+
 def test_fold_matches_crc32(spark):
     row = spark.range(5).select(F.crc32(F.col("id").cast("string").cast("binary")).alias("c")).collect()
     assert [r.c for r in row] == [zlib.crc32(str(k).encode()) for k in range(5)]
