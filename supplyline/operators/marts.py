@@ -54,7 +54,11 @@ def join_order_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def mart_order_fulfillment(stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
     """The central fact table: order x payment rows with delivery status and days late."""
-    joined = join_order_payments(stg_orders, stg_payments)
+    return with_delivery(join_order_payments(stg_orders, stg_payments))
+
+
+def with_delivery(joined: DataFrame) -> DataFrame:
+    """Fulfillment columns of joined order and payment rows, delivery status and days late included."""
     return joined.select(
         *STG_ORDERS_COLUMNS,
         "payment_amount",

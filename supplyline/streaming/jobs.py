@@ -225,13 +225,19 @@ def append_writer(path: str):
 
 def start_order_fulfillment(raw_orders_stream: DataFrame, raw_payments_stream: DataFrame, sink: str,
                             checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Store staged orders and staged payments as they arrive, one query each.
+    """Write fulfillment rows as orders and payments arrive, in two queries.
 
-    A payment may come long before or after its order, so a join inside the
-    stream would have to remember every row for ever. Here neither query keeps
-    state; ``order_fulfillment_view`` joins what has arrived.
+    One query writes every order at once, still without a payment. The other
+    joins the two streams and writes a row as soon as both its order and its
+    payment are there, whichever came first and however long ago. It has to
+    remember the rows of both streams, so use the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``) for long streams.
     """
-    sides = {"orders": staging.stg_orders(raw_orders_stream), "payments": staging.stg_payments(raw_payments_stream)}
+    orders, payments = staging.stg_orders(raw_orders_stream), staging.stg_payments(raw_payments_stream)
+    payments = payments.select("order_id", "payment_amount", "payment_type")
+    no_payment = [F.lit(None).cast(payments.schema[c].dataType).alias(c) for c in payments.columns[1:]]
+    sides = {"orders": marts.with_delivery(orders.select("*", *no_payment)),
+             "paid": marts.with_delivery(orders.join(payments, "order_id"))}
     for name, rows in sides.items():
         _write_empty(rows, f"{sink}/{name}")
     return [_start(rows, f"{checkpoint}/{name}", append_writer(f"{sink}/{name}"), "append", available_now)
@@ -239,9 +245,9 @@ def start_order_fulfillment(raw_orders_stream: DataFrame, raw_payments_stream: D
 
 
 def order_fulfillment_view(spark: SparkSession, sink: str) -> DataFrame:
-    """The fulfillment mart over all orders and payments that have arrived, unpaid orders included."""
-    orders, payments = (spark.read.parquet(f"{sink}/{name}").drop(BATCH_COL) for name in ("orders", "payments"))
-    return marts.mart_order_fulfillment(orders, payments)
+    """The fulfillment mart so far: the joined rows, and the orders that no payment has reached yet."""
+    orders, paid = (spark.read.parquet(f"{sink}/{name}").drop(BATCH_COL) for name in ("orders", "paid"))
+    return paid.unionByName(orders.join(paid.select("order_id"), "order_id", "left_anti"))
 
 
 # Weekly volume with a lateness bound -------------------------------------------
@@ -299,45 +305,63 @@ def late_order_rows(spark: SparkSession, sink: str) -> DataFrame:
 # Unpaid orders ----------------------------------------------------------------
 
 
-def time_range_writer(time: str, path: str):
-    """foreachBatch function storing each order's first and last ``time`` within the batch."""
+def closed_orders_writer(sink: str, window: str):
+    """foreachBatch function reporting the orders whose payment window has closed since the batch before.
+
+    Takes the changed orders of a batch with their first order time and their
+    first and last payment times. They are stored in order of time, so that
+    each batch reads only the stored orders whose windows it closes. Each
+    batch also stores the clock for the next: a replayed batch decides as it
+    did before.
+    """
+    length = F.expr(f"INTERVAL {window}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        times = batch.groupBy("order_id").agg(F.min(time).alias("first"), F.max(time).alias("last"))
-        _write_batch(times, batch_id, path)
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            before = spark.read.parquet(f"{sink}/clock/{BATCH_COL}={batch_id - 1}").first()["clock"]
+            newest = F.greatest(F.max("last_paid_at"), F.lit(before).cast("timestamp_ntz"))
+            _write_batch(batch.agg(newest.alias("clock")), batch_id, f"{sink}/clock")
+            clock = spark.read.parquet(f"{sink}/clock/{BATCH_COL}={batch_id}").first()["clock"]
+            known = batch.filter("order_date IS NOT NULL").select("order_id", "order_date", "first_paid_at")
+            _write_batch(known.orderBy("order_date"), batch_id, f"{sink}/orders")
+        finally:
+            batch.unpersist()
+        closing = F.lit(True) if before is None else (
+            (F.col(BATCH_COL) == batch_id) | (F.col("order_date") >= F.lit(before).cast("timestamp_ntz") - length))
+        closed = spark.read.parquet(f"{sink}/orders").filter(
+            closing & (F.col("order_date") < F.lit(clock).cast("timestamp_ntz") - length))
+        unpaid = F.col("first_paid_at").isNull() | (F.col("first_paid_at") > F.col("order_date") + length)
+        _write_batch(closed.withColumnRenamed(BATCH_COL, "version").withColumn("unpaid", unpaid), batch_id,
+                     f"{sink}/closed")
 
     return write
 
 
 def start_unpaid_orders(raw_orders_stream: DataFrame, payment_events_stream: DataFrame, sink: str, checkpoint: str,
-                        available_now: bool = True) -> list[StreamingQuery]:
-    """Store order and payment times as they arrive, one query each, for ``unpaid_orders_view``.
+                        window: str = "7 days", available_now: bool = True) -> StreamingQuery:
+    """Report the orders without a payment within ``window`` of their first order time, once that window has closed.
 
-    Each batch leaves one small row per order, and a replayed batch replaces
-    its own, so restarts and repeated records change nothing.
+    The clock is the latest payment time so far. The state holds three times
+    per order, however many records it has. A late order or payment changes
+    its order's times, and the changed order is reported anew. ``window`` is a
+    fixed length, such as days or hours.
     """
+    paid_at = parse_timestamp("paid_at")
+    no_time = F.lit(None).cast("timestamp_ntz")
+    orders = staging.stg_orders(raw_orders_stream).select("order_id", "order_date", no_time.alias("paid_at"))
     paid = staging.drop_null_keys(payment_events_stream, "order_id").select(
-        "order_id", parse_timestamp("paid_at").alias("paid_at"))
-    sides = {"orders": (staging.stg_orders(raw_orders_stream).select("order_id", "order_date"), "order_date"),
-             "payments": (paid, "paid_at")}
-    nothing_yet = raw_orders_stream.sparkSession.createDataFrame(
-        [], "order_id string, first timestamp_ntz, last timestamp_ntz")
-    for name in sides:
-        _write_batch(nothing_yet, -1, f"{sink}/{name}")
-    return [_start(rows, f"{checkpoint}/{name}", time_range_writer(time, f"{sink}/{name}"), "append", available_now)
-            for name, (rows, time) in sides.items()]
-
-
-def unpaid_orders_view(spark: SparkSession, sink: str, window: str = "7 days") -> DataFrame:
-    """Orders without a payment within ``window`` of their first order time, once that window has closed.
-
-    The clock is the latest payment time so far. Late orders and payments
-    correct the report at the next read, whatever their delay.
-    """
-    orders, payments = (spark.read.parquet(f"{sink}/{name}").groupBy("order_id") for name in ("orders", "payments"))
-    clock = spark.read.parquet(f"{sink}/payments").agg(F.max("last")).first()[0]
-    deadline = F.col("order_date") + F.expr(f"INTERVAL {window}")
-    closed = orders.agg(F.min("first").alias("order_date")).filter(deadline < F.lit(clock).cast("timestamp_ntz"))
-    paid = payments.agg(F.min("first").alias("first_paid_at"))
-    return closed.join(paid, "order_id", "left").filter(
-        F.col("first_paid_at").isNull() | (F.col("first_paid_at") > deadline))
+        "order_id", no_time.alias("order_date"), paid_at.alias("paid_at"))
+    times = orders.unionByName(paid).groupBy("order_id").agg(
+        F.min("order_date").alias("order_date"), F.min("paid_at").alias("first_paid_at"),
+        F.max("paid_at").alias("last_paid_at"))
+    _write_batch(raw_orders_stream.sparkSession.sql("SELECT CAST(NULL AS TIMESTAMP_NTZ) AS clock"), -1, f"{sink}/clock")
+    return _start(times, checkpoint, closed_orders_writer(sink, window), "update", available_now)
+
+
+def unpaid_orders_view(spark: SparkSession, sink: str) -> DataFrame:
+    """The orders last reported as unpaid: ``order_id``, ``order_date``, ``first_paid_at``."""
+    record = F.struct("order_date", "first_paid_at", "unpaid")
+    last = spark.read.parquet(f"{sink}/closed").groupBy("order_id").agg(F.max_by(record, "version").alias("_r"))
+    return last.filter("_r.unpaid").select("order_id", "_r.order_date", "_r.first_paid_at")

@@ -28,8 +28,8 @@ def test_append_new_keys_keeps_first_and_survives_resend(spark, odd, scratch_dir
 
 def test_merge_by_key_equals_latest_versions_and_is_idempotent(spark, odd, scratch_dir):
     first, second = _pieces(spark, odd, "supply_orders", 2)
-    incremental.write_table_version(spark, "orders_probe", staging.latest_order_versions(first),
-                                    f"{scratch_dir}/t")
+    incremental.write_merged_table(spark, "orders_probe", staging.latest_order_versions(first), "order_id",
+                                   f"{scratch_dir}/t", buckets=8)
 
     def prepare(df):
         return df.select(*staging.typed_order_columns())
@@ -42,6 +42,27 @@ def test_merge_by_key_equals_latest_versions_and_is_idempotent(spark, odd, scrat
     assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
 
 
+def test_merge_writes_only_the_batch_until_the_table_is_rewritten(spark, scratch_dir):
+    def rows(*pairs):
+        return spark.createDataFrame([(k, v, "f", i) for i, (k, v) in enumerate(pairs)],
+                                     "k string, v int, _source_file string, _source_row long")
+
+    def merged():
+        return {r.k: r.v for r in spark.table("merge_probe").collect()}
+
+    def stored():
+        name = spark.sql("SHOW TBLPROPERTIES merge_probe ('changes')").first()["value"]
+        return spark.table(name).count()
+
+    initial = rows(("a", 1), ("b", 1), ("c", 1)).select("k", "v")
+    incremental.write_merged_table(spark, "merge_probe", initial, "k", scratch_dir, buckets=2)
+    incremental.merge_by_key(spark, "merge_probe", rows(("b", 2), ("b", 3), (None, 9), ("d", None)), "k", scratch_dir,
+                             rewrite_after=2)
+    assert merged() == {"a": 1, "b": 3, "c": 1, "d": None} and stored() == 5
+    incremental.merge_by_key(spark, "merge_probe", rows(("b", None)), "k", scratch_dir, rewrite_after=2)
+    assert merged() == {"a": 1, "b": None, "c": 1, "d": None} and stored() == 4
+
+
 def test_quarantine_partitions_input(spark, odd):
     raw = read_table(spark, odd, "supply_orders")
     clean, rejected = staging.split_valid_orders(raw)

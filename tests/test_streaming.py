@@ -170,8 +170,7 @@ def test_unpaid_orders_equal_batch_report_after_restart(spark, odd, scratch_dir)
             part = rows.filter((F.col("_source_row") < middle) == F.lit(half == 1))
             part.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{name}")
             streams.append(streaming.stream_files(spark, f"{scratch_dir}/{name}", part.schema))
-        for query in streaming.start_unpaid_orders(*streams, f"{scratch_dir}/sink", f"{scratch_dir}/ck"):
-            streaming.run_to_completion(query)
+        streaming.run_to_completion(streaming.start_unpaid_orders(*streams, f"{scratch_dir}/sink", f"{scratch_dir}/ck"))
     got = streaming.unpaid_orders_view(spark, f"{scratch_dir}/sink")
 
     orders.createOrReplaceTempView("unpaid_orders_input")
