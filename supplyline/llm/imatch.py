@@ -60,7 +60,11 @@ def fingerprints(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
         drawn = mix(term + np.uint64(k + 1))
         subset = (drawn % np.uint64(parts)).astype(np.int64)
         taken = subset < SUBSETS
-        np.add.at(out[:, k], (text[taken], subset[taken]), mix(drawn[taken]) | np.uint64(1))
+        cell = text[taken] * SUBSETS + subset[taken]
+        order = np.argsort(cell, kind="stable")
+        start = np.flatnonzero(np.diff(cell[order], prepend=-1))
+        place = np.arange(len(order)) - np.repeat(start, np.diff(start, append=len(order)))  # in its subset's sorted terms
+        np.add.at(out[:, k], np.divmod(cell[order], SUBSETS), mix(drawn[taken][order] + mix(place.astype(np.uint64))) | np.uint64(1))
     short = (mix(out) >> np.uint64(48)).astype(np.uint16)
     return np.where(out == 0, 0, np.maximum(short, 1)).astype(np.uint16)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -16,7 +16,7 @@ from supplyline.session import ensure_lineage_checkpoints
 
 BITS = 64
 SEED = 42
-_CHUNK = 1 << 19  # node pairs handled at once
+_CHUNK = 1 << 14, 1 << 19  # least and most node pairs handled at once
 
 
 def fingerprint(text: str, shingle_words: int = 4) -> int:
@@ -59,13 +59,15 @@ def _rotations(max_bits: int) -> list[tuple[int, list[int], list[int]]]:
     ]
 
 
-def trie_pairs(values: np.ndarray, ends: list[int], budgets: list[int], max_bits: int) -> Iterator[tuple]:
+def trie_pairs(values: np.ndarray, ends: list[int], budgets: list[int], max_bits: int,
+               settled: Callable | None = None) -> Iterator[tuple]:
     """Self-join of sorted distinct 64-bit values: arrays of positions (i, j) that differ in at most ``max_bits`` bits.
 
     A trie node is a range of the sorted values with a common prefix. Pairs of
     nodes descend together, bit by bit, and carry the number of differing bits;
     a pair is dropped once that exceeds the budget of its depth. Only pairs
-    that agree in the whole first block are searched.
+    that agree in the whole first block are searched. ``settled`` may tell for
+    arrays of node pairs, given as their ranges, which need no further search.
     """
     first = values >> np.uint64(BITS - ends[0])
     cuts = np.flatnonzero(np.diff(first)) + 1
@@ -73,12 +75,16 @@ def trie_pairs(values: np.ndarray, ends: list[int], budgets: list[int], max_bits
     roots = hi - lo > 1
     stack = [(ends[0], lo[roots], hi[roots], lo[roots], hi[roots], np.zeros(roots.sum(), np.int64))]
     ones: dict[int, np.ndarray] = {}
+    chunk = min(max(len(values), _CHUNK[0]), _CHUNK[1])
     while stack:
         depth, alo, ahi, blo, bhi, errors = stack.pop()
-        if len(alo) > _CHUNK:  # bounds the pairs held at once: descend with one half first
+        if len(alo) > chunk:  # bounds the pairs held at once: descend with one half first
             half = len(alo) // 2
             stack += [(depth, *(x[s] for x in (alo, ahi, blo, bhi, errors))) for s in (slice(half, None), slice(half))]
             continue
+        if settled:
+            open_ = ~settled(alo, ahi, blo, bhi)
+            alo, ahi, blo, bhi, errors = (x[open_] for x in (alo, ahi, blo, bhi, errors))
         single = (ahi - alo == 1) & (bhi - blo == 1)
         if single.any():
             i, j = alo[single], blo[single]
@@ -108,6 +114,24 @@ class _Forest:
 
     def __init__(self, n: int):
         self.root = np.arange(n)
+        self.group, self.changes = self.root, self.root  # as of the last look: groups, and how often they change up to a position
+        self.asked, self.linked = n, False  # so that the first question looks
+
+    def joined(self, alo: np.ndarray, ahi: np.ndarray, blo: np.ndarray, bhi: np.ndarray) -> np.ndarray:
+        """Which pairs of ranges lie in one group as a whole. Looks anew once per as many pairs as there are members."""
+        if not self.linked:
+            return np.zeros(len(alo), bool)
+        self.asked += len(alo)
+        if self.asked > len(self.root):
+            self._flatten()
+            self.asked, self.group = 0, self.root.copy()
+            self.changes = np.concatenate([[0], np.cumsum(self.group[1:] != self.group[:-1])])
+        group, changes = self.group, self.changes
+        return (group[alo] == group[blo]) & (changes[alo] == changes[ahi - 1]) & (changes[blo] == changes[bhi - 1])
+
+    def _flatten(self) -> None:
+        while not np.array_equal(flat := self.root[self.root], self.root):
+            self.root = flat
 
     def _find(self, i: int) -> int:
         root = self.root
@@ -116,8 +140,7 @@ class _Forest:
         return i
 
     def add(self, i: np.ndarray, j: np.ndarray) -> list[tuple[int, int]]:
-        while not np.array_equal(flat := self.root[self.root], self.root):
-            self.root = flat
+        self._flatten()
         new = self.root[i] != self.root[j]
         links = []
         for a, b in zip(i[new].tolist(), j[new].tolist()):
@@ -125,9 +148,26 @@ class _Forest:
             if x != y:
                 self.root[max(x, y)] = min(x, y)
                 links.append((a, b))
+        self.linked |= bool(links)
         return links
 
 
+def spanning_links(values: np.ndarray, ends: list[int], budgets: list[int], max_bits: int) -> Iterator[tuple]:
+    """Links that join the same groups as all pairs of ``trie_pairs``, without visiting most pairs of a large group.
+
+    Near neighbours in sorted order are linked first. That turns most nodes
+    within a large group into parts of one group, which need no search among
+    themselves.
+    """
+    forest = _Forest(len(values))
+    at = np.flatnonzero(np.bitwise_count(values[1:] ^ values[:-1]) <= max_bits)
+    if links := forest.add(at, at + 1):
+        yield tuple(np.array(links).T)
+    for i, j in trie_pairs(values, ends, budgets, max_bits, forest.joined):
+        if links := forest.add(i, j):
+            yield tuple(np.array(links).T)
+
+
 def near_links(classes: DataFrame, max_bits: int = 4) -> DataFrame:
     """Links ``a``, ``b`` (ids) that connect all fingerprints at ``max_bits`` or fewer differing bits.
 
@@ -156,11 +196,8 @@ def near_links(classes: DataFrame, max_bits: int = 4) -> DataFrame:
         for r, (_, ends, budgets) in enumerate(rotations):
             own = np.flatnonzero(rotation == r)
             own = own[np.argsort(bits[own])]
-            forest = _Forest(len(own))
-            for i, j in trie_pairs(bits[own], ends, budgets, max_bits):
-                if links := forest.add(i, j):
-                    a, b = np.array(links).T
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[own[a]]), pa.array(ids[own[b]])], ["a", "b"])
+            for a, b in spanning_links(bits[own], ends, budgets, max_bits):
+                yield pa.RecordBatch.from_arrays([pa.array(ids[own[a]]), pa.array(ids[own[b]])], ["a", "b"])
 
     return rows.repartition("rotation", block).mapInArrow(join, "a long, b long")
 

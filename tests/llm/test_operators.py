@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from supplyline.llm import imatch, katz, language, mixing, packing, quality, simhash, token_counts, toxicity, warc
 from supplyline.llm.tokenizer import Encoder, TokenizerFile
+from supplyline.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # Made-up texts: null, empty, blank, short, odd white space, repeated and long ones.
@@ -111,6 +112,55 @@ def test_trie_join_finds_all_near_pairs():
     assert found == want
 
 
+def test_large_group_of_near_fingerprints_is_found_whole(spark):
+    draw = np.random.default_rng(3)
+    near = np.zeros(3000, np.uint64)  # made-up fingerprints: each differs from zero in up to three bits
+    for _ in range(3):
+        near ^= np.uint64(1) << draw.integers(0, 64, len(near)).astype(np.uint64)
+    values = np.unique(np.concatenate([near, draw.integers(1 << 62, 1 << 63, 500).astype(np.uint64)]))
+    root = list(range(len(values)))
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i in range(len(values)):
+        for j in np.flatnonzero(np.bitwise_count(values[:i] ^ values[i]) <= 4).tolist():
+            a, b = find(i), find(j)
+            root[max(a, b)] = min(a, b)
+    want = [find(i) for i in range(len(values))]
+    table = spark.createDataFrame([(k, v) for k, v in enumerate(values.view(np.int64).tolist())], "id long, fingerprint long")
+    found = connected_components(simhash.near_links(table)).collect()
+    groups = {r.node: r.component for r in found}
+    assert [groups.get(k, k) for k in range(len(values))] == want
+
+
+def test_work_on_a_group_of_near_fingerprints_grows_with_its_size_not_its_pairs(monkeypatch):
+    draw = np.random.default_rng(4)
+    search, seen = simhash.trie_pairs, []
+
+    def counted(*args):
+        for i, j in search(*args):
+            seen.append(len(i))
+            yield i, j
+
+    monkeypatch.setattr(simhash, "trie_pairs", counted)
+
+    def visited(n):
+        values = np.zeros(n, np.uint64)  # made-up fingerprints near zero
+        for _ in range(3):
+            values ^= np.uint64(1) << draw.integers(0, 50, n).astype(np.uint64)
+        values = np.unique(values)
+        seen.clear()
+        links = sum(len(a) for a, _ in simhash.spanning_links(values, [12, 64], [0, 4], 4))
+        assert 0 < links < len(values)
+        return sum(seen) / len(values)
+
+    small, large = visited(10_000), visited(40_000)
+    assert large < 1.5 * small + 1
+
+
 def plain_statistics(text):
     words = [w for w in re.split("[\x20\x09-\x0D]+", text or "") if w]
     windows = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
@@ -176,6 +226,8 @@ def test_imatch_likeness(spark, docs):
     prints = imatch.fingerprints(pa.array([a, a, b, "other words", ""]), lexicon)
     same, half, none = imatch.likeness(prints[[0, 0, 0]], prints[[1, 2, 3]])
     assert same == 1 and 0.05 < half < 0.8 and none == 0
+    shuffled = " ".join(sorted(a.split(), reverse=True)) + " term7"
+    assert (imatch.fingerprints(pa.array([shuffled]), lexicon) == prints[0]).all()
     marked = imatch.compare(spark, docs.withColumn("fingerprint", F.lit(1)), lexicon)
     assert marked.columns == ["doc_id", "lang", "source", "n_chars", "fingerprint"]
 
