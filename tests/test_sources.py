@@ -73,3 +73,26 @@ def test_jdbc_round_trip_embedded_database(spark):
     assert sorted((r[0], r[1], r[2]) for r in back.collect()) == [(1, "a", 104997.88), (2, "b", None)]
     with pytest.raises(Exception):
         sinks.jdbc_scan(spark, url, "NO_SUCH_TABLE").collect()
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_tasks_share_a_file_whose_values_hold_line_breaks(spark, scratch_dir, end):
+    """Values, quotes and line breaks made up for the test, in files cut into many parts."""
+    values = ["plain", "", f'"two{end}lines"', f'"a ""b"",{end}{end}""c"""', '5" pipe', '""', f'"{"long " * 300}{end}{"x," * 900}"', '"q"x', "NA",
+              f'"{end}"']
+    rows = [f"{i},{values[i * i % 11 % len(values)]},{values[i % len(values)]}" for i in range(3000)]
+    for k in (0, 1):
+        _write_text(spark, f"{scratch_dir}/{k}", [end.join(["id,a,b", *rows[k::2]]) + end.removesuffix("\n")])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for folder in (f"{scratch_dir}/0", f"{scratch_dir}/[01]"):
+        want = spark.read.options(**csv.csv_options(True)).csv(folder)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "90000")
+        try:
+            got = csv.read_texts(spark, folder, multi_line=True)
+            assert got.rdd.getNumPartitions() > 5
+            assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+            head = csv.csv_scan_head(spark, folder, 1700, {"id": "int"}, multi_line=True)
+            first = [*range(0, 3000, 2), *(range(1, 3000, 2) if "[" in folder else [])][:1700]
+            assert sorted(r.id for r in head.collect()) == sorted(first)
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", old)
