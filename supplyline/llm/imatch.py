@@ -15,6 +15,7 @@ from supplyline.llm.words import bare_words, hashes, mix
 # text is compared on a fine level, where a subset holds about one of its terms, and a short one on a coarse one.
 LEVELS = (16, 64, 256, 1024, 4096)
 SUBSETS = 16
+_AT_ONCE = 500  # texts whose words a task holds at the same time
 
 
 def learn_lexicon(docs: DataFrame, least_share: float = 0.0005, most_share: float = 0.1) -> np.ndarray:
@@ -26,8 +27,8 @@ def learn_lexicon(docs: DataFrame, least_share: float = 0.0005, most_share: floa
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, text, word = bare_words(batch.column("text"))
+        for texts in (b.column("text").slice(k, _AT_ONCE) for b in batches for k in range(0, len(b), _AT_ONCE)):
+            words, text, word = bare_words(texts)
             once = np.unique(text * len(words) + word) % max(len(words), 1)
             n = np.bincount(once, minlength=len(words))
             yield pa.RecordBatch.from_arrays([pa.array(hashes(words).view(np.int64)), pa.array(n)], ["term", "n"])
@@ -106,8 +107,8 @@ def compare(spark: SparkSession, rows: DataFrame, lexicon: np.ndarray, others: S
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for k in range(0, len(whole), 2000):
-                batch = whole.slice(k, 2000)
+            for k in range(0, len(whole), _AT_ONCE):
+                batch = whole.slice(k, _AT_ONCE)
                 own = fingerprints(batch.column("text"), shipped.value)
                 columns = [*(batch.column(f.name) for f in kept), as_text(own)]
                 for name in others:
