@@ -18,6 +18,15 @@ def test_csv_quotes_newlines_and_null_tokens(spark, scratch_dir):
     assert dict(df.dtypes) == {"id": "bigint", "txt": "string", "num": "double"}
 
 
+def test_null_tokens_in_a_wide_table(spark):
+    """The code that tests for tokens doesn't grow with the columns, whose types and order stay."""
+    names = [f"c{i}" for i in range(40)]
+    df = spark.createDataFrame([(7, *["NA", "x"] * 20)], ["n", *names]).select(*names[:20], "n", *names[20:])
+    got = csv.null_tokens_to_null(df)
+    assert got.dtypes == df.dtypes and tuple(got.first()) == (*[None, "x"] * 10, 7, *[None, "x"] * 10)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("NaN") <= 1
+
+
 def test_csv_head_keeps_first_records_across_splits(spark, scratch_dir):
     path = f"{scratch_dir}/numbers"
     spark.range(200000).select(F.col("id").alias("n"), (F.col("id") % 7).alias("m")) \
