@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import fraud_flag
 
+# k-means keeps its rows in memory, some 230 bytes each, and a task reads all rows of its part in every round.
+ROWS_PER_TASK = 500_000
+
 SEGMENT_FEATURES = ["log_amount", "hour_sin", "hour_cos", "log_c1", "log_c2", "log_d1"]
 
 
@@ -44,10 +47,18 @@ def segment_pipeline(k: int = 5, seed: int = 3) -> Pipeline:
     ])
 
 
+def spread_rows(features: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Deal a large table evenly over tasks, however many rows its files pack into one part."""
+    tasks = -(-features.count() // rows_per_task)
+    if tasks <= 1:
+        return features
+    return features.repartition(max(tasks, features.sparkSession.sparkContext.defaultParallelism))
+
+
 def transaction_segments(raw_fraud: DataFrame, model_path: str, k: int = 5) -> DataFrame:
     """Fit k-means segments, save the model, and assign each transaction (id, segment, amount, hour)."""
     feats = segment_features(raw_fraud)
-    segment_pipeline(k).fit(feats).write().overwrite().save(model_path)
+    segment_pipeline(k).fit(spread_rows(feats.select(*SEGMENT_FEATURES))).write().overwrite().save(model_path)
     assigned = PipelineModel.load(model_path).transform(feats)
     return assigned.select(
         F.col("TransactionID").alias("transaction_id"),

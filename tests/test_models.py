@@ -47,6 +47,13 @@ def test_segments_cover_every_transaction(spark, sf01, scratch_dir):
     assert abs(frauds - assigned.filter("is_fraud").count()) < 1e-6
 
 
+def test_segments_learn_from_evenly_dealt_rows(spark):
+    rows = spark.range(0, 4000, 1, 1)
+    dealt = segments.spread_rows(rows, rows_per_task=100)
+    sizes = [r["n"] for r in dealt.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 110
+
+
 def test_demand_forecast_beats_last_quarter_and_ignores_holdout(spark, sf1, scratch_dir):
     items = spark.read.parquet(f"{sf1}/order_items.parquet")
     got = {r["product_id"]: r for r in demand.product_demand_forecast(items, f"{scratch_dir}/demand").collect()}
