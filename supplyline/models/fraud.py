@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import fraud_flag
 from ..operators.analysis import normalized_domain
+from .segments import spread_rows
 
 # Transaction time that separates training rows from the held-out period.
 HOLDOUT_START_DT = 86400 * 121
@@ -68,9 +69,17 @@ def split_periods(raw_fraud: DataFrame, holdout_start: int = HOLDOUT_START_DT) -
 
 
 def train_fraud_model(train: DataFrame, model_path: str, **params) -> PipelineModel:
-    """Fit on the training period and save the fitted pipeline to ``model_path``."""
+    """Fit on the training period and save the fitted pipeline to ``model_path``.
+
+    The trees pass over the rows some hundred times, and each pass takes as
+    long as its largest task. Files hold rows in order of time, so some have
+    few training rows or none: the finished features are dealt anew.
+    """
     labelled = transaction_features(train).withColumn("label", F.col("isFraud").cast("double"))
-    model = fraud_pipeline(**params).fit(labelled)
+    *preparation, trees = fraud_pipeline(**params).getStages()
+    prepared = Pipeline(stages=preparation).fit(labelled)
+    features = prepared.transform(labelled).select("TransactionID", "label", "features")
+    model = PipelineModel([*prepared.stages, trees.fit(spread_rows(features, order_by="TransactionID"))])
     model.write().overwrite().save(model_path)
     return model
 

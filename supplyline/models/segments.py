@@ -47,12 +47,19 @@ def segment_pipeline(k: int = 5, seed: int = 3) -> Pipeline:
     ])
 
 
-def spread_rows(features: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Deal a large table evenly over tasks, however many rows its files pack into one part."""
+def spread_rows(features: DataFrame, rows_per_task: int = ROWS_PER_TASK, order_by: str | None = None) -> DataFrame:
+    """Deal a large table evenly over tasks, however many rows its files pack into one part.
+
+    The number of tasks is a multiple of the cores, so that none idles while
+    the last tasks run. With ``order_by``, each task has its rows in that
+    order, so that a seeded draw from them can be repeated.
+    """
     tasks = -(-features.count() // rows_per_task)
     if tasks <= 1:
         return features
-    return features.repartition(max(tasks, features.sparkSession.sparkContext.defaultParallelism))
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    dealt = features.repartition(-(-tasks // cores) * cores)
+    return dealt.sortWithinPartitions(order_by) if order_by else dealt
 
 
 def transaction_segments(raw_fraud: DataFrame, model_path: str, k: int = 5) -> DataFrame:

@@ -54,6 +54,32 @@ def test_segments_learn_from_evenly_dealt_rows(spark):
     assert sum(sizes) == 4000 and max(sizes) <= 110
 
 
+def test_fraud_trees_learn_from_evenly_dealt_rows(spark, scratch_dir, monkeypatch):
+    """All training rows lie in one of two parts, as in files stored by time."""
+    day = F.when(F.col("id") < 2000, 10).otherwise(150)
+    text = {c: F.lit("x") for c in ("ProductCD", "card4", "card6", "M4", "M6", "P_emaildomain", "R_emaildomain")}
+    numbers = {c: (F.col("id") % 7).cast("double") for c in fraud.NUMERIC_FEATURES}
+    raw = spark.range(0, 4000, 1, 2).withColumns({
+        "TransactionID": F.col("id"), "TransactionDT": day * 86400, "isFraud": (F.col("id") % 7 == 3).cast("bigint"),
+        **text, **numbers})
+    dealt = []
+
+    def spread(rows, **options):
+        dealt.append(segments.spread_rows(rows, rows_per_task=100, **options))
+        return dealt[-1]
+
+    monkeypatch.setattr(fraud, "spread_rows", spread, raising=False)
+    train, holdout = fraud.split_periods(raw)
+    model = fraud.train_fraud_model(train, f"{scratch_dir}/model", max_iter=2, max_depth=2)
+    parts = dealt[0].select("TransactionID", F.spark_partition_id().alias("part")).collect()
+    sizes = [sum(r.part == p for r in parts) for p in {r.part for r in parts}]
+    assert sum(sizes) == 2000 and max(sizes) <= 110
+    assert len(sizes) % spark.sparkContext.defaultParallelism == 0
+    assert all(a.part != b.part or a.TransactionID < b.TransactionID for a, b in zip(parts, parts[1:]))
+    scores = fraud.score_transactions(model, holdout)
+    assert scores.filter("is_fraud = (fraud_score > 0.5)").count() == 2000
+
+
 def test_demand_forecast_beats_last_quarter_and_ignores_holdout(spark, sf1, scratch_dir):
     items = spark.read.parquet(f"{sf1}/order_items.parquet")
     got = {r["product_id"]: r for r in demand.product_demand_forecast(items, f"{scratch_dir}/demand").collect()}
