@@ -214,39 +214,52 @@ def start_critical_delay_alerts(spark: SparkSession, raw_orders_stream: DataFram
 # Fulfillment from streams ----------------------------------------------------
 
 
-def append_writer(path: str):
-    """foreachBatch function writing each batch to its own folder (idempotent on replay)."""
+def payments_joiner(sink: str):
+    """foreachBatch function storing a batch's orders and payments, and joining them to all that came before.
+
+    A batch writes the pairs that it completes: its payments with all orders
+    so far, and its orders with the payments of earlier batches. A replay
+    overwrites them. Of the stored rows, only their files grow with time; no
+    task keeps any between batches.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, batch_id, path)
+        _write_batch(batch, batch_id, f"{sink}/arrived")
+        arrived = batch.sparkSession.read.parquet(f"{sink}/arrived")
+        is_new = F.col(BATCH_COL) == batch_id
+        orders = arrived.filter("is_order").drop("payment_amount", "payment_type")
+        payments = arrived.filter("NOT is_order").select("order_id", "payment_amount", "payment_type", BATCH_COL)
+        pairs = [(orders.filter(F.col(BATCH_COL) <= batch_id), payments.filter(is_new)),
+                 (orders.filter(is_new), payments.filter(F.col(BATCH_COL) < batch_id))]
+        with_new, with_stored = (o.join(p.drop(BATCH_COL), "order_id").select(*marts.FULFILLMENT_COLUMNS) for o, p in pairs)
+        _write_batch(with_new.unionByName(with_stored), batch_id, f"{sink}/paid")
 
     return write
 
 
 def start_order_fulfillment(raw_orders_stream: DataFrame, raw_payments_stream: DataFrame, sink: str,
                             checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Write fulfillment rows as orders and payments arrive, in two queries.
+    """Write fulfillment rows as orders and payments arrive.
 
-    One query writes every order at once, still without a payment. The other
-    joins the two streams and writes a row as soon as both its order and its
-    payment are there, whichever came first and however long ago. It has to
-    remember the rows of both streams, so use the RocksDB state store
-    (``spark.sql.streaming.stateStore.providerClass``) for long streams.
+    Every order is written at once, still without a payment, and again with
+    each of its payments as soon as both are there, whichever came first and
+    however long ago.
     """
     orders, payments = staging.stg_orders(raw_orders_stream), staging.stg_payments(raw_payments_stream)
     payments = payments.select("order_id", "payment_amount", "payment_type")
     no_payment = [F.lit(None).cast(payments.schema[c].dataType).alias(c) for c in payments.columns[1:]]
-    sides = {"orders": marts.with_delivery(orders.select("*", *no_payment)),
-             "paid": marts.with_delivery(orders.join(payments, "order_id"))}
-    for name, rows in sides.items():
-        _write_empty(rows, f"{sink}/{name}")
-    return [_start(rows, f"{checkpoint}/{name}", append_writer(f"{sink}/{name}"), "append", available_now)
-            for name, rows in sides.items()]
+    unpaid = marts.with_delivery(orders.select("*", *no_payment))
+    arriving = unpaid.withColumn("is_order", F.lit(True)).unionByName(
+        payments.withColumn("is_order", F.lit(False)), allowMissingColumns=True)
+    _write_empty(arriving, f"{sink}/arrived")
+    _write_empty(unpaid, f"{sink}/paid")
+    return [_start(arriving, checkpoint, payments_joiner(sink), "append", available_now)]
 
 
 def order_fulfillment_view(spark: SparkSession, sink: str) -> DataFrame:
     """The fulfillment mart so far: the joined rows, and the orders that no payment has reached yet."""
-    orders, paid = (spark.read.parquet(f"{sink}/{name}").drop(BATCH_COL) for name in ("orders", "paid"))
+    orders = spark.read.parquet(f"{sink}/arrived").filter("is_order").select(*marts.FULFILLMENT_COLUMNS)
+    paid = spark.read.parquet(f"{sink}/paid").drop(BATCH_COL)
     return paid.unionByName(orders.join(paid.select("order_id"), "order_id", "left_anti"))
 
 

@@ -1,5 +1,7 @@
 """Streaming jobs fed from a landing folder in two runs (a stop and a restart) equal their batch twins."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from supplyline.operators import analysis, marts, staging
@@ -115,6 +117,30 @@ def test_stream_fulfillment_holds_unpaid_orders_and_early_payments(spark, odd, s
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
+def test_stream_fulfillment_joins_stored_rows_and_replays(spark, scratch_dir):
+    """Each batch writes the pairs it completes, from stored rows and not from state that a restart has to load."""
+    orders = "order_id string, customer_id string, order_status string, order_purchase_timestamp string, " \
+        "order_delivered_customer_date string, order_estimated_delivery_date string"
+    payments = "order_id string, payment_type string, payment_installments bigint, payment_value double"
+    arrivals = [(["a", "b"], ["c"]), (["c"], ["a", "a"]), (["a", None], ["a", "x", None])]
+    for ordered, paid in arrivals:
+        order_rows = [(i, "k", "shipped", "2024-01-01 00:00:00", None, None) for i in ordered]
+        spark.createDataFrame(order_rows, orders).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/o")
+        spark.createDataFrame([(i, "voucher", 1, 2.5) for i in paid], payments).coalesce(1).write.mode("append").parquet(
+            f"{scratch_dir}/p")
+        streams = [streaming.stream_files(spark, f"{scratch_dir}/{n}", s) for n, s in (("o", orders), ("p", payments))]
+        for query in streaming.start_order_fulfillment(*streams, f"{scratch_dir}/sink", f"{scratch_dir}/ck"):
+            streaming.run_to_completion(query)
+    written = spark.read.parquet(f"{scratch_dir}/sink/paid").groupBy("batch_id", "order_id").count()
+    expected = {(1, "a", 2), (1, "c", 1), (2, "a", 4)}
+    assert {tuple(r) for r in written.collect()} == expected
+    arrived = spark.read.parquet(f"{scratch_dir}/sink/arrived").filter("batch_id = 1").drop("batch_id")
+    streaming.payments_joiner(f"{scratch_dir}/sink")(arrived.localCheckpoint(), 1)
+    assert {tuple(r) for r in written.collect()} == expected
+    assert streaming.order_fulfillment_view(spark, f"{scratch_dir}/sink").count() == 8
+    assert not list(Path(f"{scratch_dir}/ck").rglob("state"))
+
+
 def test_replayed_batches_are_written_once(spark, odd, scratch_dir):
     """A batch that fails after its sink write is replayed on restart without duplicates."""
     df = read_table(spark, odd, "card_transactions", with_position=True)
