@@ -1,15 +1,16 @@
 """Structured Streaming jobs over the order and card-transaction streams.
 
 Every job reads a streaming DataFrame of raw rows (for example
-``spark.readStream.parquet`` over a landing folder), keeps its state in the
+``spark.readStream.parquet`` over a landing folder), keeps its place in the
 query's checkpoint, and writes through ``foreachBatch`` in a way that makes a
 replayed micro-batch harmless:
 
-* Aggregates run as Spark stateful aggregations in update mode. Each batch's
-  updated groups are written to ``{sink}/batch_id={n}/``, overwriting that
-  folder on a replay; the current result is, per key, the row of the highest
-  batch id (``current_groups``). The sink is append-only, so no batch
-  rewrites history.
+* Aggregates write each batch's updated groups to ``{sink}/batch_id={n}/``,
+  overwriting that folder on a replay; the current result is, per key, the row
+  of the highest batch id (``current_groups``). The sink is append-only, so no
+  batch rewrites history. Few groups are Spark stateful aggregations in update
+  mode; many, such as card hours, add to the totals stored in the sink, so
+  that a restart has no state to load.
 * First-occurrence sinks (alerts, deduplicated transactions) reduce each batch
   to the first row per key in stored order and anti-join it against the keys
   already in the keyed sink table, so a replay appends nothing twice.
@@ -82,9 +83,11 @@ def upsert_log_writer(sink: str):
     return write
 
 
-def current_groups(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """Latest version of every group in an upsert-log sink (NULL keys are ordinary groups)."""
+def current_groups(spark: SparkSession, sink: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """Latest version of every group in an upsert-log sink, or of those ``before`` a batch (NULL keys are ordinary groups)."""
     log = spark.read.parquet(sink)
+    if before is not None:
+        log = log.filter(F.col(BATCH_COL) < before)
     values = [c for c in log.columns if c not in (*keys, BATCH_COL)]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
@@ -148,10 +151,36 @@ def hourly_card_sums(raw_fraud_stream: DataFrame) -> DataFrame:
     )
 
 
+def hourly_totals_writer(sink: str):
+    """foreachBatch function adding a batch to the stored totals of the cards and hours that it touches.
+
+    Stored totals are read only within the batch's range of hours, so a stream
+    in order of time skips its history, while late rows still find their hour.
+    """
+    keys = ["card1", "window_start"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        added = hourly_card_sums(batch).persist()
+        try:
+            hours = added.agg(F.min("window_start"), F.max("window_start")).first()
+            hour = F.col("window_start")
+            stored = current_groups(batch.sparkSession, sink, keys, batch_id).filter(hour.isNull() | hour.between(*hours))
+            both = added.withColumn("touched", F.lit(True)).unionByName(stored.withColumn("touched", F.lit(False)))
+            totals = both.groupBy(*keys).agg(F.bool_or("touched").alias("touched"), *[
+                F.sum(c).alias(c) for c in ("txn_count", "amount_sum", "fraud_count")])
+            _write_batch(totals.filter("touched").drop("touched"), batch_id, sink)
+        finally:
+            added.unpersist()
+
+    return write
+
+
 def start_hourly_card_activity(raw_fraud_stream: DataFrame, sink: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
     """Per card and hour: running counts; late rows update their own hour, never dropped."""
-    return _start(hourly_card_sums(raw_fraud_stream), checkpoint, upsert_log_writer(sink), "update", available_now)
+    _write_empty(hourly_card_sums(raw_fraud_stream), sink)
+    rows = raw_fraud_stream.select("TransactionID", "TransactionDT", "TransactionAmt", "card1", "isFraud")
+    return _start(rows, checkpoint, hourly_totals_writer(sink), "append", available_now)
 
 
 def hourly_card_activity_view(spark: SparkSession, sink: str) -> DataFrame:

@@ -44,6 +44,23 @@ def test_stream_hourly_activity_equals_batch(spark, odd, scratch_dir):
     assert bad.count() == 0
 
 
+def test_stream_hourly_activity_adds_to_stored_totals_and_replays(spark, scratch_dir):
+    """Each batch writes the new totals of its own hours, from stored totals and not from state that a restart has to load."""
+    schema = "TransactionID bigint, isFraud bigint, TransactionDT bigint, TransactionAmt double, card1 bigint"
+    batches = [[(1, 0, 10, 1.0, 7), (2, 1, 3700, 2.0, 7)], [(3, 1, 3800, 4.0, 7), (4, 0, 3900, 8.0, None)],
+               [(5, 0, 20, 16.0, 7), (None, 0, 20, 1.0, 7)]]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+        stream = streaming.stream_files(spark, f"{scratch_dir}/in", schema)
+        streaming.run_to_completion(streaming.start_hourly_card_activity(stream, f"{scratch_dir}/sink", f"{scratch_dir}/ck"))
+    streaming.hourly_totals_writer(f"{scratch_dir}/sink")(spark.createDataFrame(batches[1], schema), 1)
+    columns = ["batch_id", "card1", "window_start", "txn_count", "amount_sum", "fraud_count"]
+    written = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/sink").select(*columns).collect()}
+    assert written == {(0, 7, 0, 1, 1.0, 0), (0, 7, 3600, 1, 2.0, 1), (1, 7, 3600, 2, 6.0, 2), (1, None, 3600, 1, 8.0, 0),
+                       (2, 7, 0, 2, 17.0, 0)}
+    assert not list(Path(f"{scratch_dir}/ck").rglob("state"))
+
+
 def test_stream_dedup_keeps_first_row_per_id(spark, odd, scratch_dir):
     _land_and_run(spark, odd, "card_transactions", scratch_dir,
                   lambda s: streaming.start_transaction_dedup(spark, s, "dedup_probe", f"{scratch_dir}/t",
