@@ -350,33 +350,32 @@ def late_order_rows(spark: SparkSession, sink: str) -> DataFrame:
 def closed_orders_writer(sink: str, window: str):
     """foreachBatch function reporting the orders whose payment window has closed since the batch before.
 
-    Takes the changed orders of a batch with their first order time and their
-    first and last payment times. They are stored in order of time, so that
-    each batch reads only the stored orders whose windows it closes. Each
-    batch also stores the clock for the next: a replayed batch decides as it
-    did before.
+    Stores each order's first order time and first and last payment time in
+    the batch, and reports from the stored times of all batches: the orders
+    that changed, and those whose windows the clock has passed. Each batch
+    also stores the clock for the next: a replayed batch decides as it did
+    before.
     """
     length = F.expr(f"INTERVAL {window}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            before = spark.read.parquet(f"{sink}/clock/{BATCH_COL}={batch_id - 1}").first()["clock"]
-            newest = F.greatest(F.max("last_paid_at"), F.lit(before).cast("timestamp_ntz"))
-            _write_batch(batch.agg(newest.alias("clock")), batch_id, f"{sink}/clock")
-            clock = spark.read.parquet(f"{sink}/clock/{BATCH_COL}={batch_id}").first()["clock"]
-            known = batch.filter("order_date IS NOT NULL").select("order_id", "order_date", "first_paid_at")
-            _write_batch(known.orderBy("order_date"), batch_id, f"{sink}/orders")
-        finally:
-            batch.unpersist()
+        before = spark.read.parquet(f"{sink}/clock/{BATCH_COL}={batch_id - 1}").first()["clock"]
+        _write_batch(batch.groupBy("order_id").agg(
+            F.min("order_date").alias("order_date"), F.min("paid_at").alias("first_paid_at"),
+            F.max("paid_at").alias("last_paid_at")), batch_id, f"{sink}/times")
+        times = spark.read.parquet(f"{sink}/times").filter(F.col(BATCH_COL) <= batch_id)
+        newest = F.greatest(F.max("last_paid_at"), F.lit(before).cast("timestamp_ntz"))
+        clock = times.filter(F.col(BATCH_COL) == batch_id).agg(newest.alias("clock")).first()["clock"]
+        _write_batch(spark.range(1).select(F.lit(clock).cast("timestamp_ntz").alias("clock")), batch_id, f"{sink}/clock")
+        orders = times.groupBy("order_id").agg(
+            F.min("order_date").alias("order_date"), F.min("first_paid_at").alias("first_paid_at"),
+            F.max(BATCH_COL).alias("changed"))
         closing = F.lit(True) if before is None else (
-            (F.col(BATCH_COL) == batch_id) | (F.col("order_date") >= F.lit(before).cast("timestamp_ntz") - length))
-        closed = spark.read.parquet(f"{sink}/orders").filter(
-            closing & (F.col("order_date") < F.lit(clock).cast("timestamp_ntz") - length))
+            (F.col("changed") == batch_id) | (F.col("order_date") >= F.lit(before).cast("timestamp_ntz") - length))
+        closed = orders.filter(closing & (F.col("order_date") < F.lit(clock).cast("timestamp_ntz") - length))
         unpaid = F.col("first_paid_at").isNull() | (F.col("first_paid_at") > F.col("order_date") + length)
-        _write_batch(closed.withColumnRenamed(BATCH_COL, "version").withColumn("unpaid", unpaid), batch_id,
-                     f"{sink}/closed")
+        _write_batch(closed.drop("changed").withColumn("unpaid", unpaid), batch_id, f"{sink}/closed")
 
     return write
 
@@ -385,25 +384,22 @@ def start_unpaid_orders(raw_orders_stream: DataFrame, payment_events_stream: Dat
                         window: str = "7 days", available_now: bool = True) -> StreamingQuery:
     """Report the orders without a payment within ``window`` of their first order time, once that window has closed.
 
-    The clock is the latest payment time so far. The state holds three times
-    per order, however many records it has. A late order or payment changes
-    its order's times, and the changed order is reported anew. ``window`` is a
-    fixed length, such as days or hours.
+    The clock is the latest payment time so far. Three times are stored per
+    order and batch, however many records it has. A late order or payment
+    changes its order's times, and the changed order is reported anew.
+    ``window`` is a fixed length, such as days or hours.
     """
     paid_at = parse_timestamp("paid_at")
     no_time = F.lit(None).cast("timestamp_ntz")
     orders = staging.stg_orders(raw_orders_stream).select("order_id", "order_date", no_time.alias("paid_at"))
     paid = staging.drop_null_keys(payment_events_stream, "order_id").select(
         "order_id", no_time.alias("order_date"), paid_at.alias("paid_at"))
-    times = orders.unionByName(paid).groupBy("order_id").agg(
-        F.min("order_date").alias("order_date"), F.min("paid_at").alias("first_paid_at"),
-        F.max("paid_at").alias("last_paid_at"))
     _write_batch(raw_orders_stream.sparkSession.sql("SELECT CAST(NULL AS TIMESTAMP_NTZ) AS clock"), -1, f"{sink}/clock")
-    return _start(times, checkpoint, closed_orders_writer(sink, window), "update", available_now)
+    return _start(orders.unionByName(paid), checkpoint, closed_orders_writer(sink, window), "append", available_now)
 
 
 def unpaid_orders_view(spark: SparkSession, sink: str) -> DataFrame:
     """The orders last reported as unpaid: ``order_id``, ``order_date``, ``first_paid_at``."""
     record = F.struct("order_date", "first_paid_at", "unpaid")
-    last = spark.read.parquet(f"{sink}/closed").groupBy("order_id").agg(F.max_by(record, "version").alias("_r"))
+    last = spark.read.parquet(f"{sink}/closed").groupBy("order_id").agg(F.max_by(record, BATCH_COL).alias("_r"))
     return last.filter("_r.unpaid").select("order_id", "_r.order_date", "_r.first_paid_at")

@@ -230,3 +230,23 @@ def test_unpaid_orders_equal_batch_report_after_restart(spark, odd, scratch_dir)
         HAVING count_if(paid_at <= order_date + INTERVAL 7 DAYS) = 0""")
     assert expected.count() > 0
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_unpaid_orders_are_reported_by_batch_from_stored_times(spark, scratch_dir):
+    """A batch reports the orders whose windows it closes or that it changes, and no restart has to load state."""
+    orders = "order_id string, customer_id string, order_status string, order_purchase_timestamp string, " \
+        "order_delivered_customer_date string, order_estimated_delivery_date string"
+    events = "order_id string, paid_at string"
+    arrivals = [([("a", "2024-01-01"), ("b", "2024-01-05")], [("x", "2024-01-09")]),
+                ([("c", "2024-01-30")], [("x", "2024-01-20"), ("c", "2024-01-31")]), ([], [("a", "2024-01-02")])]
+    for ordered, paid in arrivals:
+        rows = [(i, "k", "shipped", f"{day} 00:00:00", None, None) for i, day in ordered]
+        spark.createDataFrame(rows, orders).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/o")
+        spark.createDataFrame([(i, f"{day} 00:00:00") for i, day in paid], events).coalesce(1).write.mode("append").parquet(
+            f"{scratch_dir}/p")
+        streams = [streaming.stream_files(spark, f"{scratch_dir}/{n}", s) for n, s in (("o", orders), ("p", events))]
+        streaming.run_to_completion(streaming.start_unpaid_orders(*streams, f"{scratch_dir}/sink", f"{scratch_dir}/ck"))
+    closed = spark.read.parquet(f"{scratch_dir}/sink/closed").select("batch_id", "order_id", "unpaid")
+    assert {tuple(r) for r in closed.collect()} == {(0, "a", True), (1, "b", True), (2, "a", False)}
+    assert [r.order_id for r in streaming.unpaid_orders_view(spark, f"{scratch_dir}/sink").collect()] == ["b"]
+    assert not list(Path(f"{scratch_dir}/ck").rglob("state"))
